@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.plans import audits, dimensions, reports
 from ledgerline.plans.warehouse import Warehouse
 
 
@@ -97,3 +98,156 @@ def fct_daily_transactions(spark: SparkSession, folder: str, as_of=None) -> Data
 def fct_user_metrics(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Monthly metrics per user with behaviour classes."""
     return Warehouse(spark, folder, as_of).fct_user_metrics
+
+
+# ---------------------------------------------------------------- reports
+
+def cross_source_dedup(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """One row per tx_id across both sources."""
+    return reports.cross_source_dedup(Warehouse(spark, folder, as_of))
+
+def cross_source_users(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Users with both batch and stream transactions, with counts and amounts per source."""
+    return reports.cross_source_users(Warehouse(spark, folder, as_of))
+
+def source_spending_comparison(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Volume, value and category-group mix per source."""
+    return reports.source_spending_comparison(Warehouse(spark, folder, as_of))
+
+def source_value_by_user(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Which source contributes most of each known user's value."""
+    return reports.source_value_by_user(Warehouse(spark, folder, as_of))
+
+def user_source_journey(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """First source, first time per source and source switches per user."""
+    return reports.user_source_journey(Warehouse(spark, folder, as_of))
+
+def stream_vs_batch_by_tier(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Stream versus batch transactions by customer tier."""
+    return reports.stream_vs_batch_by_tier(Warehouse(spark, folder, as_of))
+
+def segment_category_revenue(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Spend per customer segment within each category group, ranked."""
+    return reports.segment_category_revenue(Warehouse(spark, folder, as_of))
+
+def spending_by_demographics(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Spend by age group, income bracket and region."""
+    return reports.spending_by_demographics(Warehouse(spark, folder, as_of))
+
+def lifetime_value_by_risk_profile(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Customer lifetime value summarised by risk profile."""
+    return reports.lifetime_value_by_risk_profile(Warehouse(spark, folder, as_of))
+
+def segment_growth_rates(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Month-over-month spend growth per customer tier."""
+    return reports.segment_growth_rates(Warehouse(spark, folder, as_of))
+
+def category_trend_by_region(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Monthly spend per region and category group with change from the month before."""
+    return reports.category_trend_by_region(Warehouse(spark, folder, as_of))
+
+def volume_by_hour_and_region(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Transaction volume by hour of day and user region."""
+    return reports.volume_by_hour_and_region(Warehouse(spark, folder, as_of))
+
+def risk_profile_by_merchant_type(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Spend by user risk profile and merchant business type."""
+    return reports.risk_profile_by_merchant_type(Warehouse(spark, folder, as_of))
+
+def high_risk_geography(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """High-value payments at medium-risk merchants by user state."""
+    return reports.high_risk_geography(Warehouse(spark, folder, as_of))
+
+def fiscal_quarter_revenue(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Spend per fiscal quarter and category group."""
+    return reports.fiscal_quarter_revenue(Warehouse(spark, folder, as_of))
+
+def day_type_spend(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Spend on holidays, weekends and weekdays per source."""
+    return reports.day_type_spend(Warehouse(spark, folder, as_of))
+
+def registration_cohort_retention(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Monthly retention by registration-month cohort."""
+    return reports.registration_cohort_retention(Warehouse(spark, folder, as_of))
+
+def top_risk_merchants(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """The 100 highest-risk merchants by money passing through them."""
+    return reports.top_risk_merchants(Warehouse(spark, folder, as_of))
+
+def unusual_spending_users(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """User-months far from the user's usual spending."""
+    return reports.unusual_spending_users(Warehouse(spark, folder, as_of))
+
+def usd_normalized_daily_totals(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Daily totals per currency converted to US dollars."""
+    return reports.usd_normalized_daily_totals(Warehouse(spark, folder, as_of))
+
+def daily_metrics_approx(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Daily metrics with approximate distinct counts."""
+    return reports.daily_metrics_approx(Warehouse(spark, folder, as_of))
+
+def amount_quantiles_by_category(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Approximate amount quantiles per category group."""
+    return reports.amount_quantiles_by_category(Warehouse(spark, folder, as_of))
+
+
+# ---------------------------------------------------------------- audits and checks
+
+def raw_duplicate_report(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Repeated keys and exact duplicates per raw table against the 0.5 % target."""
+    return audits.raw_duplicate_report(Warehouse(spark, folder, as_of))
+
+def quality_report(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Failures of the declared not-null and unique checks."""
+    return audits.quality_report(Warehouse(spark, folder, as_of))
+
+def referential_integrity_checks(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Fact rows whose natural key finds no dimension member."""
+    return audits.referential_integrity_checks(Warehouse(spark, folder, as_of))
+
+def value_range_checks(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Amount, category, currency, date and age plausibility checks."""
+    return audits.value_range_checks(Warehouse(spark, folder, as_of))
+
+def freshness_check(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Freshness of each source against its target."""
+    return audits.freshness_check(Warehouse(spark, folder, as_of))
+
+def late_arrival_report(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Rows that arrived after the nightly build closed their day."""
+    return audits.late_arrival_report(Warehouse(spark, folder, as_of))
+
+def dispute_facts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Chargeback reports joined to the transactions they dispute."""
+    return audits.dispute_facts(Warehouse(spark, folder, as_of))
+
+def fraud_rate_by_merchant_type(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Confirmed fraud rates by merchant business type."""
+    return audits.fraud_rate_by_merchant_type(Warehouse(spark, folder, as_of))
+
+def extract_run_audit(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Per stream extract run: rows, new transactions and repeats."""
+    return audits.extract_run_audit(Warehouse(spark, folder, as_of).raw("raw_stream_tx"))
+
+
+def batch_load_audit(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Per batch file load: rows, transactions seen before and changed amounts."""
+    return audits.batch_load_audit(Warehouse(spark, folder, as_of).raw("raw_batch_tx"))
+
+
+# ---------------------------------------------------------------- derived dimensions
+
+def dim_locations(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Location dimension from current user addresses."""
+    w = Warehouse(spark, folder, as_of)
+    return dimensions.dim_locations(w.dim_users)
+
+def dim_user_segments(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """User segment dimension with current and active members."""
+    w = Warehouse(spark, folder, as_of)
+    return dimensions.dim_user_segments(w.dim_users)
+
+def user_category_bridge(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Bridge from users to their preferred categories."""
+    w = Warehouse(spark, folder, as_of)
+    return dimensions.user_category_bridge(w.dim_users)

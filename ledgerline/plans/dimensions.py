@@ -217,7 +217,7 @@ def user_category_bridge(users: DataFrame) -> DataFrame:
     items = users.select(
         "user_key", "user_id",
         F.posexplode(F.split(F.col("preferred_categories"), ",")).alias("__pos", "__item"))
-    items = items.select("user_key", "user_id", F.trim(F.col("__item"), " ").alias("category"),
+    items = items.select("user_key", "user_id", F.trim(F.col("__item")).alias("category"),
                          "__pos").filter(F.col("category") != "")
     w_all = Window.partitionBy("user_key", "user_id")
     w_item = Window.partitionBy("user_key", "category").orderBy("__pos")

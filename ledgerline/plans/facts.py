@@ -21,9 +21,9 @@ from ledgerline.plans.core import METRIC_GROUP, exact_average
 from ledgerline.settings import ts_literal
 
 
-def fct_transactions(int_tx: DataFrame, users: DataFrame, merchants: DataFrame,
-                     categories: DataFrame, currencies: DataFrame, dates: DataFrame,
-                     as_of=None) -> DataFrame:
+def attach_keys(int_tx: DataFrame, users: DataFrame, merchants: DataFrame,
+                categories: DataFrame, currencies: DataFrame, dates: DataFrame) -> DataFrame:
+    """Core rows with their natural values and all dimension keys."""
     t = int_tx.select("tx_id", "user_id", "merchant", "category", "currency", "amount",
                       "timestamp", "source_system", "ingested_at", "processed_at")
     u = users.filter(F.col("is_current")).select(F.col("user_id").alias("__u"), "user_key")
@@ -36,7 +36,12 @@ def fct_transactions(int_tx: DataFrame, users: DataFrame, merchants: DataFrame,
           .join(c, t.category == c.__c, "left")
           .join(x, t.currency == x.__x, "left")
           .join(d, F.to_date(t.timestamp) == d.__d, "left"))
-    return j.select(
+    return j
+
+
+def fct_transactions(keyed: DataFrame, as_of=None) -> DataFrame:
+    """The transaction fact from ``attach_keys`` output."""
+    return keyed.select(
         "tx_id", "user_id", "user_key", "merchant_key", "category_key", "currency_key", "date_key",
         "amount", F.lit(1).alias("transaction_count"), "timestamp", "source_system",
         "ingested_at", "processed_at", ts_literal(as_of).alias("built_at"),

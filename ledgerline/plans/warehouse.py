@@ -84,10 +84,15 @@ class Warehouse:
 
     # facts
     @cached_property
-    def fct_transactions(self) -> DataFrame:
-        return facts.fct_transactions(
+    def keyed_transactions(self) -> DataFrame:
+        """Core rows with natural values and dimension keys side by side."""
+        return facts.attach_keys(
             self.int_transactions, self.dim_users, self.dim_merchants, self.dim_categories,
-            self.dim_currencies, self.dim_dates, self.as_of)
+            self.dim_currencies, self.dim_dates)
+
+    @cached_property
+    def fct_transactions(self) -> DataFrame:
+        return facts.fct_transactions(self.keyed_transactions, self.as_of)
 
     @cached_property
     def fct_daily_transactions(self) -> DataFrame:

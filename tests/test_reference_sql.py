@@ -5,12 +5,20 @@ import pytest
 from ledgerline import jobs
 from ledgerline.operators.history import ConflictingSourceRows
 from ledgerline.plans.reference_sql import REFERENCE_SQL
+from ledgerline.plans.reports_sql import REPORT_SQL
 from tests.compare import assert_same, duck
 
 # Jobs that read the user history. The odd tables hold two differing rows of
 # one user at one load time, which the history must refuse.
-READS_USER_HISTORY = {"user_snapshot_history", "dim_users_history", "dim_users",
-                      "fct_transactions", "fct_user_metrics"}
+READS_USER_HISTORY = {
+    "user_snapshot_history", "dim_users_history", "dim_users", "fct_transactions", "fct_user_metrics",
+    "source_value_by_user", "stream_vs_batch_by_tier", "segment_category_revenue", "spending_by_demographics",
+    "lifetime_value_by_risk_profile", "segment_growth_rates", "category_trend_by_region",
+    "volume_by_hour_and_region", "risk_profile_by_merchant_type", "high_risk_geography",
+    "fiscal_quarter_revenue", "day_type_spend", "registration_cohort_retention", "top_risk_merchants",
+    "unusual_spending_users", "dim_locations", "dim_user_segments", "user_category_bridge",
+    "quality_report", "referential_integrity_checks"}
+ALL_SQL = {**REFERENCE_SQL, **REPORT_SQL}
 
 
 def _has_user_conflict(con) -> bool:
@@ -20,7 +28,7 @@ def _has_user_conflict(con) -> bool:
 
 
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(ALL_SQL))
 def test_job_matches_reference(spark, request, which, name):
     folder = request.getfixturevalue(which)
     con = duck(folder)
@@ -29,4 +37,4 @@ def test_job_matches_reference(spark, request, which, name):
             getattr(jobs, name)(spark, folder).collect()
         return
     df = getattr(jobs, name)(spark, folder)
-    assert_same(df, con, REFERENCE_SQL[name])
+    assert_same(df, con, ALL_SQL[name])
