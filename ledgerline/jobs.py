@@ -251,3 +251,12 @@ def user_category_bridge(spark: SparkSession, folder: str, as_of=None) -> DataFr
     """Bridge from users to their preferred categories."""
     w = Warehouse(spark, folder, as_of)
     return dimensions.user_category_bridge(w.dim_users)
+
+
+# ---------------------------------------------------------------- incoming files
+
+def csv_route(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Users or transactions target of each incoming '.csv' file."""
+    from ledgerline.sources import csv_files
+
+    return csv_files.route(Warehouse(spark, folder, as_of).raw("incoming_lines"))
