@@ -260,3 +260,145 @@ def csv_route(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     from ledgerline.sources import csv_files
 
     return csv_files.route(Warehouse(spark, folder, as_of).raw("incoming_lines"))
+
+
+# ---------------------------------------------------------------- landing table
+
+def landing_row_count(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Number of rows in the landing table."""
+    from ledgerline.sources import landing
+
+    return landing.row_count(Warehouse(spark, folder, as_of).raw("tx_landing"))
+
+
+def landing_extract_in_arrival_order(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Landing rows ranked by arrival (ingested_at, then tx_id)."""
+    from ledgerline.sources import landing
+
+    w = Warehouse(spark, folder, as_of)
+    from ledgerline.settings import shared_folder
+
+    shared_folder(spark)
+    return landing.arrival_order(w.raw("tx_landing"))
+
+
+def landing_extract_to_raw(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """The rows one extract run appends to the raw stream table."""
+    from ledgerline.sources import landing
+
+    return landing.extract_to_raw(Warehouse(spark, folder, as_of).raw("tx_landing"), as_of)
+
+
+def insert_if_absent(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """The landing table after inserting raw stream transactions it lacks."""
+    from ledgerline.sources import landing
+
+    w = Warehouse(spark, folder, as_of)
+    return landing.insert_if_absent(w.raw("tx_landing"), w.raw("raw_stream_tx"), w.as_of)
+
+
+def kafka_json_publish(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Landing rows as keyed JSON messages for the transaction topic."""
+    from ledgerline.sources import landing
+
+    return landing.to_messages(Warehouse(spark, folder, as_of).raw("tx_landing"))
+
+
+# ---------------------------------------------------------------- the transaction topic
+
+TOPIC_TABLE = "tx_messages.parquet"
+
+
+def _topic(spark: SparkSession, folder: str):
+    from ledgerline.streaming.consumer import topic_stream
+
+    return topic_stream(spark, folder=folder, file_glob=TOPIC_TABLE)
+
+
+def _stream_folder(spark: SparkSession, purpose: str) -> str:
+    from ledgerline.settings import new_work_folder
+
+    return new_work_folder(spark, purpose)
+
+
+def stream_decode_events(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Every topic record whose value is a JSON object, decoded into the transaction fields."""
+    from ledgerline.streaming import decode as dec
+
+    d = dec.decode(Warehouse(spark, folder, as_of).raw("tx_messages")).filter("processed")
+    return d.select("partition", "offset", "tx_id", "user_id", "amount", "currency", "merchant", "category",
+                    "raw_timestamp", "has_all_keys")
+
+
+def stream_reject_events(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Topic records the consumer refuses, with the first reason that applies."""
+    from ledgerline.streaming import decode as dec
+
+    return dec.rejected(dec.decode(Warehouse(spark, folder, as_of).raw("tx_messages")))
+
+
+def stream_repair_timestamp(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Accepted records' timestamp text and the stored wall-clock time made from it."""
+    from pyspark.sql import functions as F
+
+    from ledgerline.streaming import decode as dec
+
+    w = Warehouse(spark, folder, as_of)
+    a = dec.accepted(dec.decode(w.raw("tx_messages")))
+    return a.select("partition", "offset", "raw_timestamp",
+                    dec.repair_timestamp(F.col("raw_timestamp"), w.as_of).alias("timestamp"))
+
+
+def stream_ingest(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Consume the whole topic as a stream into a copy of the landing table and return it."""
+    from ledgerline.streaming.consumer import LandingIngest
+
+    w = Warehouse(spark, folder, as_of)
+    ingest = LandingIngest(spark, _stream_folder(spark, "landing-ingest"), w.as_of)
+    ingest.seed_landing(w.raw("tx_landing"))
+    ingest.run(_topic(spark, folder))
+    return spark.read.parquet(ingest.landing)
+
+
+def stream_counters(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Processed, written, duplicate and rejected counts of one consumer run over the topic."""
+    from ledgerline.streaming.consumer import LandingIngest
+
+    w = Warehouse(spark, folder, as_of)
+    ingest = LandingIngest(spark, _stream_folder(spark, "landing-counters"), w.as_of)
+    ingest.seed_landing(w.raw("tx_landing"))
+    ingest.run(_topic(spark, folder))
+    return ingest.totals()
+
+
+def stream_dedup_first(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """The first accepted record per tx_id over the whole topic, and its number of copies."""
+    from ledgerline.streaming.consumer import FirstRecords, dedup_first
+
+    Warehouse(spark, folder, as_of)
+    state = FirstRecords(spark, _stream_folder(spark, "first-records"))
+    state.run(_topic(spark, folder))
+    return dedup_first(state.current())
+
+
+def stream_daily_metrics(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Daily transactions, amount and users per currency, each tx_id counted once."""
+    from ledgerline.streaming.consumer import FirstRecords, daily_currency_metrics
+
+    w = Warehouse(spark, folder, as_of)
+    state = FirstRecords(spark, _stream_folder(spark, "daily-metrics"))
+    state.run(_topic(spark, folder))
+    return daily_currency_metrics(state.current(), w.as_of)
+
+
+def stream_dedup_within_watermark(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Topic records without repeats that arrive within an hour of a tx_id's first record."""
+    import os
+
+    from ledgerline.streaming.consumer import dedup_within_watermark, run_to_table
+
+    Warehouse(spark, folder, as_of)
+    work = _stream_folder(spark, "dedup-watermark")
+    out = os.path.join(work, "records")
+    run_to_table(dedup_within_watermark(_topic(spark, folder)), out, os.path.join(work, "checkpoint"))
+    return spark.read.parquet(out)
