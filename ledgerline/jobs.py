@@ -402,3 +402,40 @@ def stream_dedup_within_watermark(spark: SparkSession, folder: str, as_of=None)
     out = os.path.join(work, "records")
     run_to_table(dedup_within_watermark(_topic(spark, folder)), out, os.path.join(work, "checkpoint"))
     return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- replays of nightly builds
+
+def int_transactions_load_replay(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """The incremental transaction table as one build per day at 19:00 would leave it."""
+    from ledgerline.plans import replay
+
+    return replay.load_replay(Warehouse(spark, folder, as_of))
+
+
+def merchant_history_scd2(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Type-2 history of merchant attributes over nightly builds."""
+    from ledgerline.plans import replay
+
+    return replay.merchant_history(Warehouse(spark, folder, as_of))
+
+
+def daily_metrics_refresh(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Daily metrics after a second build that recomputes dates touched by late rows."""
+    from ledgerline.plans import replay
+    from ledgerline.settings import prepare_session
+
+    prepare_session(spark)
+    return replay.refresh_metrics(spark, folder, as_of2=as_of)
+
+
+# ---------------------------------------------------------------- the nightly build
+
+def warehouse_build(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Run the nightly build into a fresh output folder; one summary row per published table."""
+    from ledgerline.plans import build
+    from ledgerline.settings import new_work_folder
+
+    w = Warehouse(spark, folder, as_of)
+    out = new_work_folder(spark, "warehouse")
+    return build.summary_frame(spark, build.build(spark, folder, out, w.as_of))

@@ -47,9 +47,18 @@ def append_unseen(spark: SparkSession, source: DataFrame, path: str, key: str,
     return spark.read.parquet(path).count() - before
 
 
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Overwrite the table at ``path``, one file per partition value."""
+    df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; others stay as they are."""
-    (df.write.mode("overwrite")
+    """Overwrite only the partitions present in ``df``; others stay as they are.
+
+    Rows are clustered by partition value first so that each replaced
+    partition is written as one file instead of one file per task.
+    """
+    (df.repartition(*partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
