@@ -439,3 +439,23 @@ def warehouse_build(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     w = Warehouse(spark, folder, as_of)
     out = new_work_folder(spark, "warehouse")
     return build.summary_frame(spark, build.build(spark, folder, out, w.as_of))
+
+
+# ---------------------------------------------------------------- models
+
+def fraud_classifier(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """A fraud score in [0, 1] for every transaction, learned from reviewed chargebacks."""
+    from ledgerline.plans import learning
+    from ledgerline.settings import shared_folder
+
+    shared_folder(spark)
+    return learning.fraud_scores(Warehouse(spark, folder, as_of))
+
+
+def user_spend_clustering(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Behavioural spending segment of every user from their monthly metrics."""
+    from ledgerline.plans import learning
+    from ledgerline.settings import shared_folder
+
+    shared_folder(spark)
+    return learning.spend_segments(Warehouse(spark, folder, as_of))

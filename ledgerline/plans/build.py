@@ -87,45 +87,43 @@ def build(spark: SparkSession, raw_folder: str, out_folder: str, as_of=None, str
     state: dict = {}
     source = w
     for layer, names in [("raw", RAW)] + LAYERS:
-        built = []
+        ok = []
         for name in names:
             if any(status.get(u) != PUBLISHED for u in UPSTREAM.get(name, [])):
                 status[name] = BLOCKED
                 continue
-            if layer != "raw":
+            if layer == "raw":
+                table = w.raw(name)
+            else:
                 if name in INCREMENTAL:
                     paths[name] = _update_incremental(spark, source, name, out_folder, state)
                 else:
                     path = os.path.join(build_dir, layer, name)
                     getattr(source, name).write.mode("overwrite").parquet(path)
                     paths[name] = path
-            built.append(name)
-        tables = {n: (w.raw(n) if layer == "raw" else spark.read.parquet(paths[n])) for n in built}
-        checks = [c for c in audits.DECLARED_CHECKS if c[0] in tables]
-        report = run_checks(spark, tables, checks) if checks else None
-        failing = report.filter(F.col("failures") > 0).collect() if report is not None else []
-        if strict and failing:
-            raise_on_failures(report)
-        for r in failing:
-            failures[r.table_name] = (failures.get(r.table_name, "") + f"{r.column_name} {r.check_name} "
-                                      f"({r.failures}); ")
-        ok = [n for n in built if n not in failures]
-        for n in built:
-            status[n] = PUBLISHED if n in ok else FAILED
+                table = spark.read.parquet(paths[name])
+                # Dependents read the written table instead of recomputing it.
+                source.__dict__[name] = table
+            checks = [c for c in audits.DECLARED_CHECKS if c[0] == name]
+            report = run_checks(spark, {name: table}, checks) if checks else None
+            failing = report.filter(F.col("failures") > 0).collect() if report is not None else []
+            if strict and failing:
+                raise_on_failures(report)
+            if failing:
+                failures[name] = "; ".join(f"{r.column_name} {r.check_name} ({r.failures})" for r in failing)
+                status[name] = FAILED
+            else:
+                status[name] = PUBLISHED
+                ok.append(name)
         if layer != "raw" and ok:
             _publish(spark, published_dir, layer, {n: paths[n] for n in ok}, w.as_of)
-        # Later layers read what this layer wrote instead of recomputing it:
-        # a fresh warehouse whose built layers are preset to the written tables.
-        source = Warehouse(spark, raw_folder, w.as_of)
-        for name, path in paths.items():
-            source.__dict__[name] = spark.read.parquet(path)
     summary = []
     for layer, names in [("raw", RAW)] + LAYERS:
         for n in names:
             rows = (w.raw(n) if layer == "raw" else spark.read.parquet(paths[n])).count() \
                 if status[n] != BLOCKED else None
             summary.append({"layer": layer, "table_name": n, "status": status[n], "rows": rows,
-                            "failed_checks": failures.get(n, "").strip() or None,
+                            "failed_checks": failures.get(n),
                             "path": paths.get(n), "built_at": w.as_of})
     return summary
 
