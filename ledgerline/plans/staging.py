@@ -44,12 +44,19 @@ def _typed_tx(raw: DataFrame) -> list:
 
 
 def stg_transactions_batch(raw_batch: DataFrame) -> DataFrame:
-    """Newest load per tx_id: latest ingested_at (NULL first), then smallest hash_key."""
+    """Newest load per tx_id: latest ingested_at (NULL first), then smallest hash_key.
+
+    Rows are shuffled by tx_id before the row hash is computed: copies of a
+    transaction arrive in different loads (files), so a partial top-1 before
+    the shuffle would save little, while hashing after it spreads the work
+    over all shuffle partitions even when the input has few splits. The
+    window then reuses that partitioning without a second exchange.
+    """
     typed = raw_batch.select(
         *_typed_tx(raw_batch),
         F.col("source_file").cast("string").alias("source_file"),
         F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"),
-    )
+    ).repartition("tx_id")
     hashed = typed.withColumn(
         "hash_key", keys.row_hash(typed.schema, TX_COLUMNS + ["source_file"]))
     winners = latest_per_key(hashed, ["tx_id"], [
@@ -69,7 +76,7 @@ def stg_transactions_stream(raw_stream: DataFrame) -> DataFrame:
         *_typed_tx(raw_stream),
         F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"),
         F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
-    )
+    ).repartition("tx_id")
     hashed = typed.withColumn(
         "hash_key", keys.row_hash(typed.schema, TX_COLUMNS + ["ingested_at"]))
     winners = latest_per_key(hashed, ["tx_id"], [
