@@ -7,6 +7,7 @@
   with a range-partitioned sort, never in a single task.
 * ``insert_if_absent``: keyed insert that ignores ids already present.
 * ``to_messages`` / ``publish``: landing rows as keyed JSON topic messages.
+* ``read_jdbc``: the landing table read from its database in parallel ranges.
 """
 
 from __future__ import annotations
@@ -22,6 +23,25 @@ RAW_AMOUNT = "decimal(18,2)"
 LANDING_COLUMNS = [f.name for f in LANDING_SCHEMA.fields]
 
 
+def read_jdbc(spark: SparkSession, url: str, table: str = "transactions_sink", properties: dict | None = None,
+              partitions: int = 64) -> DataFrame:
+    """Read the whole landing table from its database, in parallel.
+
+    The read is split into ``partitions`` range queries on ``ingested_at``
+    (bounds taken from the table first), so no single connection streams the
+    whole table; only the eight landing columns are selected.
+    """
+    props = dict(properties or {})
+    cols = ", ".join(LANDING_COLUMNS)
+    bounds = (spark.read.jdbc(url, f"(SELECT min(ingested_at) lo, max(ingested_at) hi FROM {table}) b",
+                              properties=props).collect()[0])
+    if bounds.lo is None:
+        return spark.createDataFrame([], LANDING_SCHEMA)
+    return spark.read.jdbc(url, f"(SELECT {cols} FROM {table}) t", column="ingested_at",
+                           lowerBound=str(bounds.lo), upperBound=str(bounds.hi), numPartitions=partitions,
+                           properties=props).select(*[F.col(f.name).cast(f.dataType) for f in LANDING_SCHEMA.fields])
+
+
 def row_count(landing: DataFrame) -> DataFrame:
     return landing.agg(F.count(F.lit(1)).alias("row_count"))
 
