@@ -134,11 +134,19 @@ def checked_tables(w: Warehouse) -> dict[str, DataFrame]:
 
 
 def quality_report(w: Warehouse, tables: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Failures of the 54 declared checks (40 not-null, 14 unique)."""
+    """Failures of the 54 declared checks (40 not-null, 14 unique).
+
+    The checks read most layers; the staging and core layers they share are
+    written once first.
+    """
+    if tables is None:
+        w.share("stg_transactions_batch", "stg_transactions_stream", "stg_transactions_unified",
+                "user_snapshot_history", "int_transactions", "dim_users")
     return run_checks(w.spark, tables or checked_tables(w), DECLARED_CHECKS)
 
 
 def referential_integrity_checks(w: Warehouse) -> DataFrame:
+    w.share("int_transactions", "dim_users")
     k = w.keyed_transactions
     pairs = [("user_key", "user_id"), ("merchant_key", "merchant"), ("category_key", "category"),
              ("currency_key", "currency"), ("date_key", "timestamp")]

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import core, dimensions, facts, staging
-from ledgerline.settings import as_datetime, prepare_session
+from ledgerline.settings import as_datetime, prepare_session, shared_folder
 from ledgerline.sources.tables import read_table
 
 
@@ -26,6 +26,14 @@ class Warehouse:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def share(self, *names: str) -> "Warehouse":
+        """Write the named layers once (a reliable checkpoint in the shared
+        folder) so that a job reading them many times does not recompute them."""
+        shared_folder(self.spark)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint()
+        return self
+
     # staging
     @cached_property
     def stg_transactions_batch(self) -> DataFrame:

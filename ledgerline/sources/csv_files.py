@@ -100,19 +100,18 @@ def split_fields(line: Column) -> Column:
 
 def field_value(raw: Column) -> Column:
     """Unquote a raw field and map NULL tokens to NULL."""
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    text = F.when(quoted, F.regexp_replace(F.expr("substring(__raw, 2, length(__raw) - 2)"), '""', '"')).otherwise(raw)
+    quoted = raw.rlike(r'^".*"$')
+    text = F.when(quoted, F.regexp_replace(F.regexp_extract(raw, r'^"(.*)"$', 1), '""', '"')).otherwise(raw)
     return F.when(text.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(text)
 
 
 def _fields(lines: DataFrame, names: list[str]) -> DataFrame:
+    """Split each line once and unquote all its fields with one array transform."""
     arr = split_fields(F.col("line"))
-    base = lines.select("*", arr.alias("__fields"), F.size(arr).alias("field_count"))
-    # field_value refers to the raw field by a fixed name, so bind each one in turn.
-    out = base
-    for i, n in enumerate(names):
-        out = out.withColumn("__raw", F.get(F.col("__fields"), F.lit(i))).withColumn(n, field_value(F.col("__raw")))
-    return out.drop("__raw", "__fields")
+    values = F.transform(arr, lambda x: field_value(x))
+    base = lines.select("*", values.alias("__fields"), F.size(arr).alias("field_count"))
+    return base.select(*lines.columns, "field_count",
+                       *[F.get(F.col("__fields"), F.lit(i)).alias(n) for i, n in enumerate(names)])
 
 
 def _try_ts(c: str) -> Column:
@@ -187,6 +186,13 @@ def scan_users(lines: DataFrame, as_of=None) -> DataFrame:
     return out.select(*[F.col(f.name).cast(f.dataType) for f in RAW_USERS_SCHEMA.fields])
 
 
+def parse_outcomes(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, line, __reason) of every non-blank data line of both targets."""
+    parts = [_typed(routed_lines(lines, target), names, typed).select("file_name", "line_no", "line", "__reason")
+             for target, names, typed in [(TRANSACTIONS, TX_FIELDS, TX_TYPED), (USERS, USER_FIELDS, USER_TYPED)]]
+    return parts[0].unionByName(parts[1])
+
+
 def rejects(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, line, reason) for every non-blank data line that does not load."""
     parts = []
@@ -223,10 +229,9 @@ def load_report(lines: DataFrame, loaded: DataFrame) -> DataFrame:
     per_file = lines.groupBy("file_name").agg(
         F.greatest(F.max("line_no") - 1, F.lit(0)).cast("bigint").alias("rows_processed"))
     fresh = new_file_lines(lines, loaded)
-    good = (scan_transactions(fresh).groupBy(F.col("source_file").alias("file_name")).count()
-            .unionByName(scan_users(fresh).groupBy(F.col("source_file").alias("file_name")).count())
-            .withColumnRenamed("count", "rows_loaded"))
-    bad = rejects(fresh).groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_rejected"))
+    parsed = parse_outcomes(fresh)
+    good = parsed.groupBy("file_name").agg(F.count_if(F.col("__reason").isNull()).alias("rows_loaded"))
+    bad = parsed.groupBy("file_name").agg(F.count_if(F.col("__reason").isNotNull()).alias("rows_rejected"))
     data = data_lines(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("__data"))
     was_loaded = loaded.select("file_name", F.lit(True).alias("__loaded"))
     j = (files.join(per_file, "file_name", "left").join(good, "file_name", "left")
