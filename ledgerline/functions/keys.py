@@ -28,15 +28,28 @@ def render(col: Column | str, dtype: T.DataType | None = None) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(dtype, T.DecimalType):
         text = c.cast("decimal(38,2)").cast("string")
-    elif isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+    elif isinstance(dtype, T.TimestampNTZType):
+        text = timestamp_text(c)
+    elif isinstance(dtype, T.TimestampType):
         text = F.date_format(c, TIMESTAMP_TEXT)
     elif isinstance(dtype, T.DateType):
-        text = F.date_format(c, DATE_TEXT)
+        text = c.cast("string")
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit(NULL_MARKER))
 
 
+def timestamp_text(ts: Column) -> Column:
+    """A wall-clock timestamp as yyyy-MM-dd HH:mm:ss.SSSSSS.
+
+    The plain cast already prints the date and time; only the fraction needs
+    padding to six digits. This avoids a formatter per row and does not depend
+    on the session time zone.
+    """
+    text = ts.cast("string")
+    return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(F.concat(text, F.lit(".000000")))
+
+
 def hash_of(parts: list[Column], sep: str) -> Column:
     """MD5 of already rendered parts joined by ``sep``."""
     return F.md5(F.concat_ws(sep, *parts))

@@ -49,21 +49,21 @@ def metric_key(transaction_date: str = "transaction_date") -> Column:
 def daily_metrics(int_tx: DataFrame) -> DataFrame:
     """Aggregate per (date, source, tier).
 
-    Users and merchants use exact distinct counts (Spark expands the rows once
-    per distinct column and combines map-side). Categories and currencies come
-    from fixed, small vocabularies, so a set per group stays bounded and avoids
-    two more expansions.
+    The four exact distinct counts share one ``Expand``: each row is emitted
+    once per distinct column and combined map-side by (group, column, value),
+    so the shuffle carries distinct values, not rows, and every aggregate stays
+    a hash aggregate.
     """
     agg = int_tx.groupBy(*METRIC_GROUP).agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.countDistinct("user_id").alias("unique_users"),
         F.countDistinct("merchant").alias("unique_merchants"),
-        F.size(F.collect_set("category")).cast("bigint").alias("unique_categories"),
+        F.countDistinct("category").alias("unique_categories"),
         F.sum("amount").alias("total_amount"),
         F.count("amount").alias("_n_amount"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
-        F.size(F.collect_set("currency")).cast("bigint").alias("currency_count"),
+        F.countDistinct("currency").alias("currency_count"),
     )
     return agg.select(
         *METRIC_GROUP, "transaction_count", "unique_users", "unique_merchants",
