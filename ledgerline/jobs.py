@@ -383,12 +383,12 @@ def stream_dedup_first(spark: SparkSession, folder: str, as_of=None) -> DataFram
 
 def stream_daily_metrics(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Daily transactions, amount and users per currency, each tx_id counted once."""
-    from ledgerline.streaming.consumer import FirstRecords, daily_currency_metrics
+    from ledgerline.streaming.consumer import FirstRecords
 
     w = Warehouse(spark, folder, as_of)
-    state = FirstRecords(spark, _stream_folder(spark, "daily-metrics"))
+    state = FirstRecords(spark, _stream_folder(spark, "daily-metrics"), daily_totals=True, as_of=w.as_of)
     state.run(_topic(spark, folder))
-    return daily_currency_metrics(state.current(), w.as_of)
+    return state.totals()
 
 
 def stream_dedup_within_watermark(spark: SparkSession, folder: str, as_of=None) -> DataFrame:

@@ -70,12 +70,18 @@ UPSTREAM: dict[str, list[str]] = {
 PUBLISHED, FAILED, BLOCKED = "published", "failed_checks", "blocked_upstream"
 
 
-def build(spark: SparkSession, raw_folder: str, out_folder: str, as_of=None, strict: bool = False) -> list[dict]:
+def build(spark: SparkSession, raw_folder: str, out_folder: str, as_of=None, strict: bool = False,
+          metrics_mode: str = "refresh") -> list[dict]:
     """Run one nightly build; returns one summary row per table.
 
     A table is built only when all its upstream tables were published, and
     published only when its own declared checks pass. ``strict`` raises
-    ``QualityCheckFailed`` at the first failing layer instead.
+    ``QualityCheckFailed`` at the first failing layer instead. The check
+    results are written with the build as the ``quality_report`` table.
+
+    ``metrics_mode``: ``refresh`` recomputes every date touched by rows added
+    in this build; ``append`` only adds groups whose metric key is new and
+    never updates existing ones.
     """
     w = Warehouse(spark, raw_folder, as_of)
     build_id = w.as_of.strftime("%Y%m%dT%H%M%S")
@@ -84,7 +90,8 @@ def build(spark: SparkSession, raw_folder: str, out_folder: str, as_of=None, str
     paths: dict[str, str] = {}
     status: dict[str, str] = {}
     failures: dict[str, str] = {}
-    state: dict = {}
+    state: dict = {"metrics_mode": metrics_mode}
+    reports = []
     source = w
     for layer, names in [("raw", RAW)] + LAYERS:
         ok = []
@@ -106,6 +113,8 @@ def build(spark: SparkSession, raw_folder: str, out_folder: str, as_of=None, str
                 source.__dict__[name] = table
             checks = [c for c in audits.DECLARED_CHECKS if c[0] == name]
             report = run_checks(spark, {name: table}, checks) if checks else None
+            if report is not None:
+                reports.append(report.collect())
             failing = report.filter(F.col("failures") > 0).collect() if report is not None else []
             if strict and failing:
                 raise_on_failures(report)
@@ -117,6 +126,11 @@ def build(spark: SparkSession, raw_folder: str, out_folder: str, as_of=None, str
                 ok.append(name)
         if layer != "raw" and ok:
             _publish(spark, published_dir, layer, {n: paths[n] for n in ok}, w.as_of)
+    report_path = os.path.join(build_dir, "checks", "quality_report")
+    rows = [r for part in reports for r in part]
+    spark.createDataFrame(rows, "table_name string, column_name string, check_name string, failures bigint") \
+        .coalesce(1).write.mode("overwrite").parquet(report_path)
+    _publish(spark, published_dir, "checks", {"quality_report": report_path}, w.as_of)
     summary = []
     for layer, names in [("raw", RAW)] + LAYERS:
         for n in names:
@@ -142,6 +156,10 @@ def _update_incremental(spark: SparkSession, w: Warehouse, name: str, out_folder
     tx = spark.read.parquet(tx_path)
     if not table_exists(spark, metrics_path):
         write_partitioned(core.int_transactions_metrics(tx, w.as_of), metrics_path, ["transaction_date"])
+    elif state.get("metrics_mode") == "append":
+        stored = spark.read.parquet(metrics_path)
+        fresh = new_keys_only(core.int_transactions_metrics(tx, w.as_of), stored, "metric_key").checkpoint()
+        fresh.repartition("transaction_date").write.mode("append").partitionBy("transaction_date").parquet(metrics_path)
     else:
         touched = state.get("added_dates")
         if touched is not None:
@@ -172,7 +190,7 @@ def published_tables(spark: SparkSession, out_folder: str) -> dict[str, str]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     result = {}
-    for layer, _ in LAYERS:
+    for layer in [name for name, _ in LAYERS] + ["checks"]:
         folder = jvm.org.apache.hadoop.fs.Path(os.path.join(out_folder, "published", layer))
         fs = folder.getFileSystem(conf)
         if not fs.exists(folder):

@@ -126,26 +126,78 @@ def first_record_state(records: DataFrame) -> DataFrame:
 
 class FirstRecords:
     """Keeps the first record per tx_id in checkpointed state; each batch appends
-    the changed keys to a log, and the current answer is the latest entry per key."""
+    the changed keys to a log, and the current answer is the latest entry per key.
+
+    With ``daily_totals`` each batch also appends to a delta log the change it
+    makes to the daily per-currency totals: the key's previous winner is
+    retracted and the new one added, per (event date, currency, user). The
+    running totals are the sums of the deltas, so they stay exact when a late
+    but earlier record replaces a winner, and replaying a batch rewrites only
+    that batch's deltas.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, daily_totals: bool = False, as_of=None):
         self.spark = spark
         self.log = os.path.join(folder, "first_records")
+        self.deltas = os.path.join(folder, "daily_deltas")
         self.checkpoint = os.path.join(folder, "first_records_checkpoint")
+        self.daily_totals = daily_totals
+        self.as_of = as_of
+
+    def _contribution(self, winners: DataFrame, sign: int) -> DataFrame:
+        f = F.col("first")
+        return winners.select(
+            F.to_date(dec.repair_timestamp(f.getField("raw_timestamp"), self.as_of)).alias("event_date"),
+            f.getField("currency").alias("currency"), f.getField("user_id").alias("user_id"),
+            F.lit(sign).cast("bigint").alias("d_count"),
+            (f.getField("amount") * sign).cast(dec.AMOUNT_TYPE).alias("d_amount"),
+            F.when(f.getField("amount").isNotNull(), F.lit(sign)).otherwise(0).cast("bigint").alias("d_amounts"))
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.log))
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            if self.daily_totals:
+                previous = (self._latest(spark.read.parquet(self.log).filter(F.col("batch_id") < batch_id))
+                            if os.path.exists(self.log) else None)
+                added = self._contribution(batch, 1)
+                if previous is not None:
+                    retracted = self._contribution(previous.join(batch.select("tx_id"), "tx_id", "left_semi"), -1)
+                    added = added.unionByName(retracted)
+                deltas = added.groupBy("event_date", "currency", "user_id").agg(
+                    *[F.sum(c).alias(c) for c in ["d_count", "d_amount", "d_amounts"]])
+                (deltas.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.deltas))
+            (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.log))
+        finally:
+            batch.unpersist()
 
     def run(self, records: DataFrame) -> None:
         _run(first_record_state(records).writeStream.outputMode("update").foreachBatch(self._append),
              self.checkpoint)
 
-    def current(self) -> DataFrame:
-        log = self.spark.read.parquet(self.log)
+    @staticmethod
+    def _latest(log: DataFrame) -> DataFrame:
         w = Window.partitionBy("tx_id").orderBy(F.col("batch_id").desc())
         return log.withColumn("__n", F.row_number().over(w)).filter("__n = 1").drop("__n", "batch_id")
 
+    def current(self) -> DataFrame:
+        return self._latest(self.spark.read.parquet(self.log))
+
+    def totals(self) -> DataFrame:
+        """Daily transactions, amount and distinct users per currency from the delta log."""
+        per_user = self.spark.read.parquet(self.deltas).groupBy("event_date", "currency", "user_id").agg(
+            *[F.sum(c).alias(c) for c in ["d_count", "d_amount", "d_amounts"]])
+        g = per_user.groupBy("event_date", "currency").agg(
+            F.sum("d_count").alias("transaction_count"),
+            F.sum("d_amount").alias("__amount"), F.sum("d_amounts").alias("__amounts"),
+            F.count_if(F.col("user_id").isNotNull() & (F.col("d_count") > 0)).alias("users"))
+        return g.filter(F.col("transaction_count") > 0).select(
+            "event_date", "currency", "transaction_count",
+            F.when(F.col("__amounts") > 0, F.col("__amount")).cast(dec.AMOUNT_TYPE).alias("total_amount"),
+            "users")
+
 
 def dedup_first(current: DataFrame) -> DataFrame:
     return current.select("tx_id", "first.partition", "first.offset", "copies")

@@ -22,3 +22,31 @@ def test_build_publishes_clean_tables_and_blocks_downstream(spark, sf_dir, tmp_p
     s2 = {r["table_name"]: r for r in build.build(spark, sf_dir, out, t1 + dt.timedelta(days=1))}
     assert s2["int_transactions"]["rows"] == tx_rows
     assert build.published_tables(spark, out)["dim_dates"] != published["dim_dates"]
+
+
+def test_metrics_append_mode_adds_only_new_metric_keys(spark, tmp_path):
+    from ledgerline.plans.replay import CutoffWarehouse
+    from ledgerline.sources.tables import RAW_BATCH_SCHEMA, RAW_STREAM_SCHEMA, RAW_USERS_SCHEMA
+    from decimal import Decimal
+
+    folder, out = str(tmp_path / "raw"), str(tmp_path / "wh")
+    d = dt.datetime
+    # Made-up batch loads: one day loaded before the first build, a late row for the same day after it.
+    rows = [("a", "u", Decimal("5.00"), "USD", "M", "rent", d(2026, 3, 1, 9), "transactions_2026_03.csv", d(2026, 3, 2)),
+            ("b", "u", Decimal("7.00"), "USD", "M", "rent", d(2026, 3, 1, 10), "transactions_2026_03_b01.csv", d(2026, 3, 5))]
+    spark.createDataFrame(rows, RAW_BATCH_SCHEMA).write.parquet(f"{folder}/raw_batch_tx.parquet")
+    spark.createDataFrame([], RAW_STREAM_SCHEMA).write.parquet(f"{folder}/raw_stream_tx.parquet")
+    spark.createDataFrame([], RAW_USERS_SCHEMA).write.parquet(f"{folder}/raw_users.parquet")
+    # First build sees only the first load.
+    w1 = CutoffWarehouse(spark, folder, d(2026, 3, 3), d(2026, 3, 3))
+    state = {"metrics_mode": "append"}
+    build._update_incremental(spark, w1, "int_transactions", out, state)
+    build._update_incremental(spark, w1, "int_transactions_metrics", out, state)
+    from ledgerline.plans.warehouse import Warehouse
+    w2 = Warehouse(spark, folder, d(2026, 3, 6))
+    build._update_incremental(spark, w2, "int_transactions", out, state)
+    build._update_incremental(spark, w2, "int_transactions_metrics", out, state)
+    m = spark.read.parquet(f"{out}/core/int_transactions_metrics").collect()
+    # The (day, source, tier) group existed after the first build, so append mode leaves it stale.
+    assert len(m) == 1 and m[0].transaction_count == 1
+    assert spark.read.parquet(f"{out}/core/int_transactions").count() == 2

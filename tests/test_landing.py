@@ -47,3 +47,14 @@ def test_messages_decode_back_to_the_rows(spark, sf_dir):
     back = msgs.select(F.from_json("value", LANDING_SCHEMA).alias("r")).select("r.*")
     assert msgs.filter(F.col("key").isNull()).count() == src.filter(F.col("tx_id").isNull()).count()
     assert sorted(back.collect(), key=repr) == sorted(src.collect(), key=repr)
+
+
+def test_append_extract_creates_the_table_and_reports_counts(spark, sf_dir, tmp_path):
+    folder = str(tmp_path / "raw")
+    src = read_table(spark, sf_dir, "tx_landing")
+    first = landing.append_extract(spark, src, folder, dt.datetime(2027, 1, 1))
+    second = landing.append_extract(spark, src, folder, dt.datetime(2027, 1, 2))
+    raw = spark.read.parquet(f"{folder}/raw_stream_tx.parquet")
+    assert first["extracted"] == second["extracted"] == src.count()
+    assert raw.count() == first["inserted"] + second["inserted"]
+    assert raw.select("loaded_at").distinct().count() == 2

@@ -93,3 +93,14 @@ def test_first_records_state_is_exact_for_any_split(spark, sf_dir, tmp_path):
     want = dec.first_per_tx(dec.accepted(dec.decode(read_table(spark, sf_dir, "tx_messages")))).select(
         "tx_id", "partition", "offset", "copies")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_running_daily_totals_survive_any_batch_order(spark, sf_dir, tmp_path):
+    parts = _split_topic(spark, sf_dir, str(tmp_path / "parts"), 4)
+    feed = str(tmp_path / "feed")
+    _stage([parts[2], parts[0], parts[3], parts[1]], feed)  # out of order: winners get replaced
+    state = consumer.FirstRecords(spark, str(tmp_path / "state"), daily_totals=True, as_of=AS_OF)
+    state.run(consumer.topic_stream(spark, folder=feed, max_files_per_trigger=1))
+    got = state.totals()
+    want = consumer.daily_currency_metrics(state.current(), AS_OF)
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
