@@ -101,7 +101,8 @@ def scd2_replay(loads: DataFrame, key: str, check_cols: list[str], load_time: st
     version closes only when a later load of the same key changes a compared
     column; a version starts at the load time of its first row.
     """
-    rows = loads.distinct()
+    # One shuffle by key serves the de-duplication, the check and the windows.
+    rows = loads.repartition(key).distinct()
     check_unique_source(rows, [key, load_time], "loads")
     w = Window.partitionBy(key).orderBy(F.col(load_time).asc())
     prev = [F.lag(F.col(c)).over(w).alias(f"__prev_{c}") for c in check_cols]

@@ -93,7 +93,15 @@ class Warehouse:
     # facts
     @cached_property
     def keyed_transactions(self) -> DataFrame:
-        """Core rows with natural values and dimension keys side by side."""
+        """Core rows with natural values and dimension keys side by side.
+
+        The core table and three dimensions all read the unified staging with
+        different columns, so Spark cannot reuse one exchange for them; the
+        staging is written once instead of reading and shuffling the raw
+        tables four times.
+        """
+        if "int_transactions" not in self.__dict__:
+            self.share("stg_transactions_unified")
         return facts.attach_keys(
             self.int_transactions, self.dim_users, self.dim_merchants, self.dim_categories,
             self.dim_currencies, self.dim_dates)
