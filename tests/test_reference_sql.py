@@ -7,6 +7,7 @@ from ledgerline.operators.history import ConflictingSourceRows
 from ledgerline.plans.reference_sql import REFERENCE_SQL
 from ledgerline.plans.replay_sql import REPLAY_SQL
 from ledgerline.plans.reports_sql import REPORT_SQL
+from ledgerline.sources.csv_sql import CSV_SQL
 from ledgerline.sources.landing_sql import LANDING_SQL
 from ledgerline.streaming.topic_sql import TOPIC_SQL
 from tests.compare import assert_same, duck
@@ -21,7 +22,7 @@ READS_USER_HISTORY = {
     "fiscal_quarter_revenue", "day_type_spend", "registration_cohort_retention", "top_risk_merchants",
     "unusual_spending_users", "dim_locations", "dim_user_segments", "user_category_bridge",
     "quality_report", "referential_integrity_checks"}
-ALL_SQL = {**REFERENCE_SQL, **REPORT_SQL, **LANDING_SQL, **TOPIC_SQL, **REPLAY_SQL}
+ALL_SQL = {**REFERENCE_SQL, **REPORT_SQL, **LANDING_SQL, **TOPIC_SQL, **REPLAY_SQL, **CSV_SQL}
 
 
 def _has_user_conflict(con) -> bool:
