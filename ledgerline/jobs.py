@@ -357,7 +357,7 @@ def stream_ingest(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     ingest = LandingIngest(spark, _stream_folder(spark, "landing-ingest"), w.as_of)
     ingest.seed_landing(w.raw("tx_landing"))
     ingest.run(_topic(spark, folder))
-    return spark.read.parquet(ingest.landing)
+    return ingest.table()
 
 
 def stream_counters(spark: SparkSession, folder: str, as_of=None) -> DataFrame:

@@ -60,57 +60,102 @@ def _run(query_builder, checkpoint: str) -> None:
 class LandingIngest:
     """The consumer: topic -> decode -> rejects aside -> first per tx_id -> landing.
 
-    Paths: ``landing`` (keyed landing table), ``rejects`` (side table of
-    refused records with their reason) and ``counters`` (per-batch counts).
+    Two streaming queries read the topic:
+
+    * the keyed writer keeps, per tx_id, the first accepted record and the
+      batch times it was first and last seen in the state store; a key whose
+      first and last sighting are this batch is new and is written, unless the
+      landing table already held it when the consumer was set up. Only the
+      batch's changed keys are looked at, never the whole landing table.
+    * the side query writes refused records with their reason and the
+      per-batch counts.
+
+    Every write goes to a partition named after its batch, overwritten on
+    replay, so a restart from the checkpoints writes nothing twice. The
+    landing table (``table()``) is never emptied.
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of=None):
         self.spark = spark
         self.folder = folder
         self.landing = os.path.join(folder, "landing")
+        self.seed_keys = os.path.join(folder, "seed_keys")
         self.rejects = os.path.join(folder, "rejects")
         self.counters = os.path.join(folder, "counters")
+        self.written = os.path.join(folder, "written")
         self.checkpoint = os.path.join(folder, "checkpoint")
         self.as_of = as_of
 
     def seed_landing(self, landing: DataFrame) -> None:
-        """Start the landing table from existing rows (never emptied afterwards)."""
-        landing.select(*[F.col(f.name).cast(f.dataType) for f in LANDING_SCHEMA.fields]).write.mode(
-            "overwrite").parquet(self.landing)
+        """Start from existing landing rows; their tx_ids are never written again."""
+        rows = landing.select(*[F.col(f.name).cast(f.dataType) for f in LANDING_SCHEMA.fields])
+        _write_batch(rows, self.landing, -1)
+        rows.select("tx_id").filter(F.col("tx_id").isNotNull()).write.mode("overwrite").parquet(self.seed_keys)
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def table(self) -> DataFrame:
+        return self.spark.read.parquet(self.landing).select(*[f.name for f in LANDING_SCHEMA.fields])
+
+    @staticmethod
+    def key_state(records: DataFrame) -> DataFrame:
+        acc = dec.accepted(dec.decode(records)).withColumn("__seen_at", F.current_timestamp())
+        order = F.struct(*dec.RECORD_ORDER)
+        payload = F.struct("user_id", "amount", "currency", "merchant", "category", "raw_timestamp")
+        return acc.groupBy("tx_id").agg(F.min_by(payload, order).alias("first"),
+                                        F.min("__seen_at").alias("first_seen"),
+                                        F.max("__seen_at").alias("last_seen"))
+
+    def _write_new_keys(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.filter(F.col("first_seen") == F.col("last_seen")).select("tx_id", "first.*")
+        if os.path.exists(self.seed_keys):
+            fresh = new_keys_only(fresh, spark.read.parquet(self.seed_keys), "tx_id")
+        rows = dec.landing_rows(fresh, self.as_of).persist()
+        try:
+            _write_batch(rows, self.landing, batch_id)
+            _write_batch(rows.agg(F.count(F.lit(1)).alias("written")), self.written, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _write_side(self, batch: DataFrame, batch_id: int) -> None:
         decoded = dec.decode(batch).persist()
         try:
-            spark = batch.sparkSession
-            target = spark.read.parquet(self.landing)
-            winners = dec.first_per_tx(dec.accepted(decoded))
-            new_rows = new_keys_only(dec.landing_rows(winners, self.as_of), target, "tx_id")
-            new_rows = new_rows.checkpoint()
-            new_rows.write.mode("append").parquet(self.landing)
-            (dec.rejected(decoded).withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(self.rejects))
-            counts = decoded.agg(
-                F.count(F.lit(1)).alias("records"),
-                F.count_if("processed").alias("processed"),
-                F.count_if(F.col("reason").isNotNull()).alias("rejected"))
-            written = new_rows.count()
-            (counts.select("*", F.lit(written).cast("bigint").alias("written"),
-                           (F.col("records") - F.col("rejected") - F.lit(written)).alias("duplicates"),
-                           F.lit(batch_id).alias("batch_id"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(self.counters))
+            _write_batch(dec.rejected(decoded), self.rejects, batch_id)
+            _write_batch(decoded.agg(F.count(F.lit(1)).alias("records"),
+                                     F.count_if("processed").alias("processed"),
+                                     F.count_if(F.col("reason").isNotNull()).alias("rejected")),
+                         self.counters, batch_id)
         finally:
             decoded.unpersist()
 
     def run(self, records: DataFrame) -> None:
-        """Consume all available records (restartable from the checkpoint)."""
-        _run(records.writeStream.foreachBatch(self.process_batch), self.checkpoint)
+        """Consume all available records (restartable from the checkpoints)."""
+        keyed = (self.key_state(records).writeStream.outputMode("update").foreachBatch(self._write_new_keys)
+                 .option("checkpointLocation", os.path.join(self.checkpoint, "keys"))
+                 .trigger(availableNow=True).start())
+        side = (records.writeStream.foreachBatch(self._write_side)
+                .option("checkpointLocation", os.path.join(self.checkpoint, "side"))
+                .trigger(availableNow=True).start())
+        keyed.awaitTermination()
+        side.awaitTermination()
 
     def totals(self) -> DataFrame:
-        c = self.spark.read.parquet(self.counters)
-        return c.agg(*[F.sum(x).cast("bigint").alias(x)
-                       for x in ["records", "processed", "rejected", "written", "duplicates"]])
+        """Records, processed, rejected, written and duplicate counts over all batches."""
+        zero = F.lit(0).cast("bigint")
+        c = self.spark.read.parquet(self.counters).select(
+            *[F.col(x).cast("bigint").alias(x) for x in ["records", "processed", "rejected"]], zero.alias("written"))
+        w = self.spark.read.parquet(self.written).filter(F.col("batch_id") >= 0).select(
+            zero.alias("records"), zero.alias("processed"), zero.alias("rejected"),
+            F.col("written").cast("bigint").alias("written"))
+        t = c.unionByName(w).agg(*[F.coalesce(F.sum(x), zero).alias(x)
+                                   for x in ["records", "processed", "rejected", "written"]])
+        return t.select("records", "processed", "rejected", "written",
+                        (F.col("records") - F.col("rejected") - F.col("written")).alias("duplicates"))
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as the partition of ``batch_id``, replacing it if the batch is replayed."""
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
 # ---------------------------------------------------------------- exact first record per tx_id

@@ -73,7 +73,7 @@ def test_restart_mid_topic_gives_the_same_landing_table(spark, sf_dir, tmp_path)
     ingest.run(consumer.topic_stream(spark, folder=feed, max_files_per_trigger=1))
     _stage(parts[2:], feed)  # restart from the checkpoint with the rest of the topic
     ingest.run(consumer.topic_stream(spark, folder=feed, max_files_per_trigger=1))
-    got = spark.read.parquet(ingest.landing)
+    got = ingest.table()
     want = consumer.ingest_once(read_table(spark, sf_dir, "tx_messages"), read_table(spark, sf_dir, "tx_landing"), AS_OF)
     assert got.count() == got.select("tx_id").distinct().count()
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
