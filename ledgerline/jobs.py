@@ -459,3 +459,15 @@ def user_spend_clustering(spark: SparkSession, folder: str, as_of=None) -> DataF
 
     shared_folder(spark)
     return learning.spend_segments(Warehouse(spark, folder, as_of))
+
+
+# ---------------------------------------------------------------- further reports
+
+def merchant_spend_concentration(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Per merchant: users, gross amount, top user's share and Herfindahl index of spend."""
+    return reports.merchant_spend_concentration(Warehouse(spark, folder, as_of))
+
+
+def dispute_latency_by_reason(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Days from transaction to chargeback report, and fraud share, per reason and source."""
+    return reports.dispute_latency_by_reason(Warehouse(spark, folder, as_of))

@@ -378,3 +378,51 @@ def amount_quantiles_by_category(w: Warehouse, accuracy: int = 10000) -> DataFra
         F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy).alias("__q"))
     return g.select("category_group", "n",
                     *[F.col("__q")[i].cast("decimal(28,6)").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+# ---------------------------------------------------------------- concentration and chargebacks
+
+def merchant_spend_concentration(w: Warehouse) -> DataFrame:
+    """How concentrated each merchant's spend is on few users.
+
+    Per merchant (NULL a member): users, gross amount (absolute amounts),
+    the largest single user's share of it, and the Herfindahl index (sum of
+    squared user shares). Spend is first reduced per (merchant, user), so a
+    merchant with one dominant account is one row per user, not per payment.
+    """
+    t = w.int_transactions.filter(F.col("amount").isNotNull())
+    per_user = t.groupBy("merchant", "user_id").agg(F.sum(F.abs("amount")).alias("__g"))
+    g = per_user.groupBy("merchant").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum("__g").alias("__total"),
+        F.max("__g").alias("__top"),
+        F.sum(F.col("__g").cast("double") * F.col("__g").cast("double")).alias("__sq"))
+    total = F.col("__total").cast("double")
+    return g.select(
+        F.col("merchant").alias("merchant_id"), "users",
+        F.col("__total").cast(SUM_TYPE).alias("gross_amount"),
+        _ratio(F.col("__top"), F.col("__total")).alias("top_user_share"),
+        F.when(total > 0, F.col("__sq") / (total * total)).alias("herfindahl_index"))
+
+
+def dispute_latency_by_reason(w: Warehouse) -> DataFrame:
+    """Days from transaction to chargeback report per reason and source.
+
+    Over dispute reports whose transaction is found (one transaction per tx_id
+    across sources): reports, disputed transactions, average and maximum whole
+    days to report, and the share of reviewed reports confirmed as fraud.
+    """
+    d = w.raw("disputes")
+    x = cross_source_dedup(w).select(F.col("tx_id").alias("__tx"), "timestamp", "source_system")
+    j = d.join(x, d.tx_id == x.__tx, "inner")
+    days = F.floor((F.unix_micros(F.col("reported_at").cast("timestamp"))
+                    - F.unix_micros(F.col("timestamp").cast("timestamp"))) / F.lit(86_400_000_000))
+    g = j.withColumn("__days", days).groupBy("reason", "source_system").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.countDistinct("tx_id").alias("transactions"),
+        F.avg("__days").alias("avg_days_to_report"),
+        F.max("__days").cast("int").alias("max_days_to_report"),
+        F.count("is_fraud").alias("__labeled"),
+        F.count_if(F.col("is_fraud")).alias("__fraud"))
+    return g.select("reason", "source_system", "reports", "transactions", "avg_days_to_report",
+                    "max_days_to_report", _ratio(F.col("__fraud"), F.col("__labeled")).alias("fraud_share"))

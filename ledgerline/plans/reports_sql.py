@@ -375,3 +375,18 @@ k AS (SELECT t.user_id, t.merchant, t.category, t.currency, t."timestamp", u.use
                       ("currency_key", "currency"), ("date_key", '"timestamp"')]]
     + ["SELECT 'fct_user_metrics', 'user_key', count(*), count(*) FILTER (WHERE user_id IS NULL), "
        "count(*) FILTER (WHERE user_id IS NOT NULL AND user_key IS NULL) FROM fct_user_metrics"]))
+
+REPORT_SQL["merchant_spend_concentration"] = _with(f"""
+SELECT merchant AS merchant_id, count(*) AS users, CAST(sum(g) AS {D38}) AS gross_amount,
+       CAST(max(g) AS DOUBLE) / nullif(CAST(sum(g) AS DOUBLE), 0) AS top_user_share,
+       CASE WHEN sum(g) > 0 THEN sum(CAST(g AS DOUBLE) * CAST(g AS DOUBLE)) / (CAST(sum(g) AS DOUBLE) * CAST(sum(g) AS DOUBLE)) END
+         AS herfindahl_index
+FROM (SELECT merchant, user_id, sum(abs(amount)) AS g FROM int_tx WHERE amount IS NOT NULL GROUP BY ALL)
+GROUP BY merchant""")
+
+REPORT_SQL["dispute_latency_by_reason"] = _withx(XDEDUP, """
+SELECT d.reason, x.source_system, count(*) AS reports, count(DISTINCT d.tx_id) AS transactions,
+       avg(floor((epoch_us(d.reported_at) - epoch_us(x."timestamp")) / 86400000000.0)) AS avg_days_to_report,
+       CAST(max(floor((epoch_us(d.reported_at) - epoch_us(x."timestamp")) / 86400000000.0)) AS INTEGER) AS max_days_to_report,
+       CAST(count(*) FILTER (WHERE d.is_fraud) AS DOUBLE) / nullif(count(d.is_fraud), 0) AS fraud_share
+FROM disputes d JOIN xdedup x ON d.tx_id = x.tx_id GROUP BY d.reason, x.source_system""")
