@@ -393,15 +393,12 @@ def stream_daily_metrics(spark: SparkSession, folder: str, as_of=None) -> DataFr
 
 def stream_dedup_within_watermark(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Topic records without repeats that arrive within an hour of a tx_id's first record."""
-    import os
-
-    from ledgerline.streaming.consumer import dedup_within_watermark, run_to_table
+    from ledgerline.streaming.consumer import WindowedDedup
 
     Warehouse(spark, folder, as_of)
-    work = _stream_folder(spark, "dedup-watermark")
-    out = os.path.join(work, "records")
-    run_to_table(dedup_within_watermark(_topic(spark, folder)), out, os.path.join(work, "checkpoint"))
-    return spark.read.parquet(out)
+    dedup = WindowedDedup(spark, _stream_folder(spark, "dedup-window"))
+    dedup.run(_topic(spark, folder))
+    return dedup.records()
 
 
 # ---------------------------------------------------------------- replays of nightly builds

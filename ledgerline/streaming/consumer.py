@@ -12,12 +12,14 @@
   topic into batches gives the same answer.
 * ``daily_currency_metrics``: daily volume per currency counting each tx_id
   once, from the same exact first-record state.
-* ``dedup_within_watermark``: bounded-state de-duplication of repeats that
-  arrive within one hour of a tx_id's first record.
+* ``WindowedDedup``: bounded-state de-duplication of repeats that arrive
+  within one hour of a tx_id's first record; later repeats and late records
+  pass.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -261,20 +263,80 @@ def daily_currency_metrics(current: DataFrame, as_of=None) -> DataFrame:
 
 # ---------------------------------------------------------------- bounded-state de-duplication
 
-def dedup_within_watermark(records: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop repeats of a tx_id that arrive within ``delay`` of its first record.
+class WindowedDedup:
+    """Drop repeats of a tx_id that arrive within ``window`` of its first record.
 
-    State per key is kept only until the watermark passes the first record's
-    time plus ``delay``, so state stays bounded however long the topic runs.
+    A key's first record is its first accepted record to arrive (by batch,
+    then record timestamp, partition and offset). A later record of the key
+    is dropped when its timestamp is at most ``window`` after the first
+    one's; later repeats pass. The watermark trails the largest record
+    timestamp seen by ``delay``; records older than it are late and pass
+    without a look-up, so a key's first record is kept in state only until
+    the watermark passes it by ``window``. State therefore holds about
+    ``window + delay`` worth of keys, however long the topic runs.
+
+    Each batch reads the previous batch's state and writes its own, and the
+    output is written per batch, so a replayed batch gives the same result.
     """
-    acc = dec.accepted(dec.decode(records))
-    return (acc.withWatermark("timestamp", delay)
-            .dropDuplicatesWithinWatermark(["tx_id"])
-            .select("tx_id", "partition", "offset", "timestamp", "user_id", "amount", "currency"))
 
+    def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 3600, delay_seconds: int = 3600):
+        self.spark = spark
+        self.out = os.path.join(folder, "records")
+        self.state = os.path.join(folder, "state")
+        self.checkpoint = os.path.join(folder, "checkpoint")
+        self.window = window_seconds
+        self.delay = delay_seconds
+
+    def _previous(self, batch_id: int):
+        path = os.path.join(self.state, f"batch={batch_id - 1}")
+        if batch_id == 0 or not os.path.exists(path):
+            return None, None
+        st = self.spark.read.parquet(path)
+        wm = st.agg(F.max("watermark")).collect()[0][0]
+        return st.filter(F.col("tx_id").isNotNull()).select("tx_id", "first_ts"), wm
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        recs = dec.accepted(dec.decode(batch)).select(
+            "tx_id", "partition", "offset", "timestamp", "user_id", "amount", "currency")
+        state, wm = self._previous(batch_id)
+        late = F.col("timestamp") < F.lit(wm) if wm is not None else F.lit(False)
+        recs = recs.withColumn("__late", F.coalesce(late, F.lit(False)))
+        on_time = recs.filter(~F.col("__late"))
+        if state is not None:
+            on_time = on_time.join(state, "tx_id", "left")
+        else:
+            on_time = on_time.withColumn("first_ts", F.lit(None).cast("timestamp"))
+        order = Window.partitionBy("tx_id").orderBy(*dec.RECORD_ORDER)
+        on_time = on_time.withColumn("__n", F.row_number().over(order)).withColumn(
+            "__first_ts", F.coalesce("first_ts", F.first("timestamp").over(order)))
+        is_first = F.col("first_ts").isNull() & (F.col("__n") == 1)
+        within = (F.unix_micros("timestamp") - F.unix_micros("__first_ts")) <= F.lit(self.window * 1_000_000)
+        on_time = on_time.withColumn("__keep", is_first | ~within).persist()
+        try:
+            cols = ["tx_id", "partition", "offset", "timestamp", "user_id", "amount", "currency"]
+            kept = on_time.filter("__keep").select(*cols).unionByName(recs.filter("__late").select(*cols))
+            (kept.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.out))
+            top = recs.agg(F.max("timestamp")).collect()[0][0]
+            candidates = [v for v in [wm, top - dt.timedelta(seconds=self.delay) if top else None]
+                          if v is not None]
+            new_wm = max(candidates) if candidates else None
+            firsts = on_time.filter(is_first).select("tx_id", F.col("timestamp").alias("first_ts"))
+            new_state = firsts if state is None else state.unionByName(firsts)
+            if new_wm is not None:
+                cutoff = F.lit(new_wm) - F.expr(f"INTERVAL {self.window} SECONDS")
+                new_state = new_state.filter(F.col("first_ts") >= cutoff)
+            marker = self.spark.createDataFrame([(None, None, new_wm)], "tx_id string, first_ts timestamp, watermark timestamp")
+            (new_state.withColumn("watermark", F.lit(new_wm).cast("timestamp")).unionByName(marker)
+             .write.mode("overwrite").parquet(os.path.join(self.state, f"batch={batch_id}")))
+        finally:
+            on_time.unpersist()
+
+    def run(self, records: DataFrame) -> None:
+        _run(records.writeStream.foreachBatch(self._process), self.checkpoint)
 
-def run_to_table(df: DataFrame, path: str, checkpoint: str) -> None:
-    _run(df.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint)
+    def records(self) -> DataFrame:
+        return self.spark.read.parquet(self.out).drop("batch_id")
 
 
 def counters_once(messages: DataFrame, landing: DataFrame) -> DataFrame:

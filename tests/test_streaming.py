@@ -104,3 +104,28 @@ def test_running_daily_totals_survive_any_batch_order(spark, sf_dir, tmp_path):
     got = state.totals()
     want = consumer.daily_currency_metrics(state.current(), AS_OF)
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_repeats_within_an_hour_are_dropped_with_bounded_state(spark, tmp_path):
+    # Made-up topic records, written as three files read one batch each.
+    def batch(rows, name):
+        vals = [(bytearray((FULL.replace('"t"', f'"{k}"') + "}").encode()), i, dt.datetime(2026, 5, 1, h, m))
+                for i, (k, h, m) in enumerate(rows)]
+        (spark.createDataFrame(vals, "value binary, offset bigint, timestamp timestamp")
+         .select(F.lit(None).cast("binary").alias("key"), "value", F.lit("transactions").alias("topic"),
+                 F.lit(0).alias("partition"), F.col("offset") + F.lit(len(name) * 100), "timestamp")
+         .coalesce(1).write.parquet(str(tmp_path / "feed" / name)))
+
+    batch([("k1", 10, 0), ("k1", 10, 10), ("k2", 10, 0)], "a")
+    batch([("k3", 14, 0)], "bb")
+    batch([("k1", 13, 30)], "ccc")
+    batch([("k2", 9, 30), ("k4", 8, 0)], "dddd")  # late: older than the watermark
+    dedup = consumer.WindowedDedup(spark, str(tmp_path / "dedup"))
+    dedup.run(consumer.topic_stream(spark, folder=str(tmp_path / "feed" / "*"), max_files_per_trigger=1))
+    got = sorted((r.tx_id, r.timestamp.hour, r.timestamp.minute) for r in dedup.records().collect())
+    # The 10:10 repeat is within an hour of k1's first record; 13:30 is later and passes;
+    # the last batch is older than the watermark (13:00) and passes as late.
+    assert got == [("k1", 10, 0), ("k1", 13, 30), ("k2", 9, 30), ("k2", 10, 0), ("k3", 14, 0), ("k4", 8, 0)]
+    # Only keys whose first record is within an hour of the watermark stay in state.
+    state = spark.read.parquet(str(tmp_path / "dedup" / "state" / "batch=3")).filter("tx_id IS NOT NULL")
+    assert sorted(r.tx_id for r in state.collect()) == ["k1", "k3"]
