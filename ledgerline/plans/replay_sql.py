@@ -65,3 +65,49 @@ REPLAY_SQL: dict[str, str] = {
     "int_transactions_load_replay": LOAD_REPLAY,
     "merchant_history_scd2": MERCHANT_HISTORY,
 }
+
+
+def _metrics(src: str, as_of: str) -> str:
+    from ledgerline.plans.reference_sql import AVG10, _s
+
+    return f"""
+  SELECT transaction_date, source_system, transaction_tier,
+         count(*) AS transaction_count, count(DISTINCT user_id) AS unique_users,
+         count(DISTINCT merchant) AS unique_merchants, count(DISTINCT category) AS unique_categories,
+         CAST(sum(amount) AS DECIMAL(38,6)) AS total_amount,
+         {AVG10.format(t='sum(amount)', n='count(amount)')} AS avg_amount,
+         min(amount) AS min_amount, max(amount) AS max_amount, count(DISTINCT currency) AS currency_count,
+         md5({_s("strftime(transaction_date, '%Y-%m-%d')")} || '|' || {_s('source_system')} || '|' || {_s('transaction_tier')}) AS metric_key,
+         {as_of} AS built_at
+  FROM {src} GROUP BY ALL"""
+
+
+def _run_one_cte(cutoff: str, as_of: str) -> str:
+    """The core table of a build that saw only rows loaded before ``cutoff``."""
+    from ledgerline.plans.reference_sql import AS_OF, INT_TX_CTE
+
+    text = (INT_TX_CTE.replace("FROM raw_batch_tx)", f"FROM raw_batch_tx WHERE ingested_at < {cutoff})")
+            .replace("FROM raw_stream_tx)", f"FROM raw_stream_tx WHERE loaded_at < {cutoff})")
+            .replace(AS_OF, as_of))
+    for name in ["stg_batch", "stg_stream", "unified", "int_tx"]:
+        text = text.replace(f"{name} AS (", f"{name}_1 AS (").replace(f"FROM {name}\n", f"FROM {name}_1\n") \
+                   .replace(f"FROM {name})", f"FROM {name}_1)").replace(f"FROM {name} ", f"FROM {name}_1 ")
+    return text
+
+
+def _refresh_sql(cutoff: str = "TIMESTAMP '2026-07-01 00:00:00'", as_of1: str = "TIMESTAMP '2026-07-01 00:00:00'") -> str:
+    from ledgerline.plans.reference_sql import INT_TX_CTE
+
+    return f"""
+WITH {_run_one_cte(cutoff, as_of1)},
+{INT_TX_CTE},
+added AS (SELECT * FROM int_tx WHERE hash_key NOT IN (SELECT hash_key FROM int_tx_1)),
+int_tx_2 AS (SELECT * FROM int_tx_1 UNION ALL SELECT * FROM added),
+touched AS (SELECT DISTINCT transaction_date FROM added),
+kept AS ({_metrics('int_tx_1', as_of1)}),
+redone AS ({_metrics("(SELECT * FROM int_tx_2 t WHERE EXISTS (SELECT 1 FROM touched d WHERE d.transaction_date IS NOT DISTINCT FROM t.transaction_date))", "TIMESTAMP '2027-02-01 00:00:00'")})
+SELECT * FROM kept k WHERE NOT EXISTS (SELECT 1 FROM touched d WHERE d.transaction_date IS NOT DISTINCT FROM k.transaction_date)
+UNION ALL SELECT * FROM redone"""
+
+
+REPLAY_SQL["daily_metrics_refresh"] = _refresh_sql()

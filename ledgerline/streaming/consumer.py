@@ -2,19 +2,19 @@
 
 * ``topic_stream``: the topic as a streaming DataFrame, from a broker
   (earliest offsets) or, without one, from a folder of record files.
-* ``ingest_topic``: decode, set rejects aside, repair timestamps and insert the
-  first record per tx_id into the keyed landing table. ``foreachBatch`` makes
-  each micro-batch a keyed anti-join insert, so a replayed batch (after a
-  failure or restart from the checkpoint) inserts nothing twice; the
-  landing table is never emptied.
-* ``first_records``: the first record per tx_id over the whole topic, kept in
-  the checkpointed state of a streaming aggregation, so any split of the
-  topic into batches gives the same answer.
-* ``daily_currency_metrics``: daily volume per currency counting each tx_id
-  once, from the same exact first-record state.
+* ``LandingIngest``: decode, set rejects aside, repair timestamps and write
+  the first record of each new tx_id into the keyed landing table. Seen keys
+  live in the state store; every write lands in its batch's own partition,
+  so a restart from the checkpoints writes nothing twice, and the landing
+  table is never emptied.
+* ``FirstRecords``: the first record per tx_id over the whole topic in the
+  checkpointed state of a streaming aggregation, so any split of the topic
+  into batches gives the same answer; optionally with running daily totals
+  per currency kept as a per-batch delta log.
 * ``WindowedDedup``: bounded-state de-duplication of repeats that arrive
   within one hour of a tx_id's first record; later repeats and late records
   pass.
+* ``ingest_once`` / ``counters_once``: the same consumer over a batch.
 """
 
 from __future__ import annotations
