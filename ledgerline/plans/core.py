@@ -17,15 +17,19 @@ METRIC_GROUP = ["transaction_date", "source_system", "transaction_tier"]
 AVG_TYPE = "decimal(32,10)"
 
 
-def int_transactions(unified: DataFrame, as_of=None) -> DataFrame:
-    """Unified rows with tier, date, hour and day buckets and the build time."""
+def int_transactions(unified: DataFrame, as_of=None, weekday_number: bool = False) -> DataFrame:
+    """Unified rows with tier, date, hour and day buckets and the build time.
+
+    ``day_of_week`` is the day-truncated timestamp, as published; with
+    ``weekday_number`` it is the weekday instead (1 = Sunday .. 7).
+    """
     return unified.select(
         "*",
         rules.transaction_tier("amount").alias("transaction_tier"),
         calendar.to_date("timestamp").alias("transaction_date"),
         calendar.truncate("hour", "timestamp").alias("transaction_hour"),
         # The day bucket is a day-truncated timestamp, kept under its published name.
-        calendar.truncate("day", "timestamp").alias("day_of_week"),
+        (F.dayofweek("timestamp") if weekday_number else calendar.truncate("day", "timestamp")).alias("day_of_week"),
         ts_literal(as_of).alias("built_at"),
     )
 

@@ -43,7 +43,7 @@ def _typed_tx(raw: DataFrame) -> list:
     ]
 
 
-def stg_transactions_batch(raw_batch: DataFrame) -> DataFrame:
+def stg_transactions_batch(raw_batch: DataFrame, strip_extension: bool = False) -> DataFrame:
     """Newest load per tx_id: latest ingested_at (NULL first), then smallest hash_key.
 
     Rows are shuffled by tx_id before the row hash is computed: copies of a
@@ -51,6 +51,9 @@ def stg_transactions_batch(raw_batch: DataFrame) -> DataFrame:
     the shuffle would save little, while hashing after it spreads the work
     over all shuffle partitions even when the input has few splits. The
     window then reuses that partitioning without a second exchange.
+
+    ``month`` is the third '_'-separated part of the file name, extension
+    included ('06.csv'); ``strip_extension`` drops a trailing '.csv'.
     """
     typed = raw_batch.select(
         *_typed_tx(raw_batch),
@@ -65,7 +68,8 @@ def stg_transactions_batch(raw_batch: DataFrame) -> DataFrame:
         *TX_COLUMNS, "source_file", "ingested_at",
         F.split_part("source_file", F.lit("_"), F.lit(1)).alias("data_source"),
         F.split_part("source_file", F.lit("_"), F.lit(2)).alias("year"),
-        F.split_part("source_file", F.lit("_"), F.lit(3)).alias("month"),
+        (F.regexp_replace(F.split_part("source_file", F.lit("_"), F.lit(3)), r"\.csv$", "")
+         if strip_extension else F.split_part("source_file", F.lit("_"), F.lit(3))).alias("month"),
         "hash_key",
     )
 

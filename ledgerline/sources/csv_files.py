@@ -218,11 +218,17 @@ def new_file_lines(lines: DataFrame, loaded: DataFrame) -> DataFrame:
     return lines.join(loaded, "file_name", "left_anti")
 
 
+def unreadable_files(lines: DataFrame) -> DataFrame:
+    """Files whose bytes are not valid UTF-8 text (they decode with replacement characters)."""
+    bad = lines.filter(F.coalesce(F.col("line").contains("\ufffd"), F.lit(False)))
+    return bad.select("file_name").distinct()
+
+
 def load_report(lines: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per '.csv' file: target, status and row counts of a load of ``lines``.
 
-    ``skipped`` when the file was loaded before or has no data line, else
-    ``success``. rows_processed counts lines after the header, blank ones
+    ``skipped`` when the file was loaded before or has no data line,
+    ``error`` when its bytes are not valid UTF-8 text, else ``success``. rows_processed counts lines after the header, blank ones
     included; rows_loaded and rows_rejected are 0 when skipped.
     """
     files = route(lines.select("file_name"))
@@ -233,16 +239,20 @@ def load_report(lines: DataFrame, loaded: DataFrame) -> DataFrame:
     good = parsed.groupBy("file_name").agg(F.count_if(F.col("__reason").isNull()).alias("rows_loaded"))
     bad = parsed.groupBy("file_name").agg(F.count_if(F.col("__reason").isNotNull()).alias("rows_rejected"))
     data = data_lines(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("__data"))
+    unreadable = unreadable_files(lines).select("file_name", F.lit(True).alias("__error"))
     was_loaded = loaded.select("file_name", F.lit(True).alias("__loaded"))
     j = (files.join(per_file, "file_name", "left").join(good, "file_name", "left")
-         .join(bad, "file_name", "left").join(data, "file_name", "left").join(was_loaded, "file_name", "left"))
+         .join(bad, "file_name", "left").join(data, "file_name", "left").join(was_loaded, "file_name", "left")
+         .join(unreadable, "file_name", "left"))
     skipped = F.coalesce("__loaded", F.lit(False)) | (F.coalesce("__data", F.lit(0)) == 0)
+    error = ~skipped & F.coalesce("__error", F.lit(False))
+    idle = skipped | error
     return j.select(
         "file_name", "target",
-        F.when(skipped, "skipped").otherwise("success").alias("status"),
+        F.when(skipped, "skipped").when(error, "error").otherwise("success").alias("status"),
         F.coalesce("rows_processed", F.lit(0)).cast("bigint").alias("rows_processed"),
-        F.when(skipped, 0).otherwise(F.coalesce("rows_loaded", F.lit(0))).cast("bigint").alias("rows_loaded"),
-        F.when(skipped, 0).otherwise(F.coalesce("rows_rejected", F.lit(0))).cast("bigint").alias("rows_rejected"))
+        F.when(idle, 0).otherwise(F.coalesce("rows_loaded", F.lit(0))).cast("bigint").alias("rows_loaded"),
+        F.when(idle, 0).otherwise(F.coalesce("rows_rejected", F.lit(0))).cast("bigint").alias("rows_rejected"))
 
 
 def report_totals(report: DataFrame) -> DataFrame:
@@ -267,7 +277,7 @@ def load_new_files(spark: SparkSession, incoming_folder: str, raw_batch_path: st
     loaded = loaded_file_names(spark.read.parquet(raw_batch_path),
                                spark.read.parquet(raw_users_path)).checkpoint()
     report = load_report(lines, loaded).collect()
-    fresh = new_file_lines(lines, loaded)
+    fresh = new_file_lines(lines, loaded).join(unreadable_files(lines), "file_name", "left_anti")
     scan_transactions(fresh, as_of).write.mode("append").parquet(raw_batch_path)
     scan_users(fresh, as_of).write.mode("append").parquet(raw_users_path)
     rejects(fresh).withColumn("quarantined_at", ts_literal(as_of)).write.mode("append").parquet(quarantine_path)

@@ -52,10 +52,16 @@ def _fits_raw_amount() -> tuple:
     return rounded, fits
 
 
-def extract_to_raw(landing: DataFrame, as_of=None) -> DataFrame:
+def extract_to_raw(landing: DataFrame, as_of=None, since=None) -> DataFrame:
     """Landing rows as raw stream rows: amount rounded half away from zero to two
-    decimals (rows that do not fit decimal(18,2) are left out), loaded_at = as_of."""
+    decimals (rows that do not fit decimal(18,2) are left out), loaded_at = as_of.
+
+    By default every run copies the whole table again (staging keeps the
+    newest copy); ``since`` keeps only rows that landed after that time.
+    """
     rounded, fits = _fits_raw_amount()
+    if since is not None:
+        landing = landing.filter(F.col("ingested_at") > ts_literal(since))
     return landing.filter(fits).select(
         "tx_id", "user_id", rounded.cast(RAW_AMOUNT).alias("amount"), "currency", "merchant", "category",
         "timestamp", "ingested_at", ts_literal(as_of).alias("loaded_at"))

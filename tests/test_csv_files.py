@@ -108,3 +108,15 @@ def test_load_new_files_twice_appends_once(spark, incoming, tmp_path):
      .write(TX_HEADER + "\nt9,u9,1,USD,Shop,rent,2027-01-01T00:00:00\n"))
     csv_files.load_new_files(spark, incoming, batch, users, quarantine, AS_OF)
     assert spark.read.parquet(batch).count() == 4
+
+
+def test_unreadable_file_is_an_error_and_not_loaded(spark, tmp_path):
+    d = tmp_path / "incoming"
+    d.mkdir()
+    # Made-up file with bytes that are not UTF-8.
+    (d / "transactions_2026_09.csv").write_bytes((TX_HEADER + "\n").encode() + b"t1,u1,1.00,USD,\xff\xfe,rent,2026-09-01T00:00:00\n")
+    lines = csv_files.read_lines(spark, str(d))
+    none = spark.createDataFrame([], "file_name string")
+    rep = csv_files.load_report(lines, none).collect()
+    assert [(r.status, r.rows_loaded, r.rows_rejected) for r in rep] == [("error", 0, 0)]
+    assert csv_files.unreadable_files(lines).count() == 1

@@ -58,3 +58,10 @@ def test_append_extract_creates_the_table_and_reports_counts(spark, sf_dir, tmp_
     assert first["extracted"] == second["extracted"] == src.count()
     assert raw.count() == first["inserted"] + second["inserted"]
     assert raw.select("loaded_at").distinct().count() == 2
+
+
+def test_extract_since_keeps_only_newer_rows(spark, sf_dir):
+    src = read_table(spark, sf_dir, "tx_landing")
+    mid = src.agg(F.percentile_approx("ingested_at", 0.5)).collect()[0][0]
+    got = landing.extract_to_raw(src, dt.datetime(2027, 1, 1), since=mid)
+    assert got.count() == src.filter(F.col("ingested_at") > F.lit(mid)).count()

@@ -94,3 +94,21 @@ def test_calendar_dimension_ends_after_1000_days(spark):
     d = dim_dates(spark)
     assert d.count() == 1000
     assert d.agg(F.max("full_date")).collect()[0][0] == dt.date(2026, 9, 26)
+
+
+def test_staging_options(spark):
+    from ledgerline.plans.core import int_transactions
+    from ledgerline.plans.staging import stg_transactions_batch
+    from ledgerline.sources.tables import RAW_BATCH_SCHEMA
+
+    # Made-up batch row.
+    raw = spark.createDataFrame([("t", "u", Decimal("1.00"), "USD", "m", "rent", dt.datetime(2024, 1, 7, 5),
+                                  "transactions_2024_01.csv", dt.datetime(2024, 2, 1))], RAW_BATCH_SCHEMA)
+    assert stg_transactions_batch(raw).collect()[0].month == "01.csv"
+    stg = stg_transactions_batch(raw, strip_extension=True)
+    assert stg.collect()[0].month == "01"
+    u = stg.select("tx_id", "user_id", "amount", "currency", "merchant", "category", "timestamp",
+                   F.lit("batch_csv").alias("source_system"), "ingested_at", F.col("ingested_at").alias("processed_at"),
+                   "source_file", "hash_key")
+    assert int_transactions(u).collect()[0].day_of_week == dt.datetime(2024, 1, 7)
+    assert int_transactions(u, weekday_number=True).collect()[0].day_of_week == 1
