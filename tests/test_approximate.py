@@ -61,3 +61,9 @@ def test_spend_segments_cover_every_user(spark, sf_dir):
     seg = learning.spend_segments(w)
     users = w.fct_user_metrics.filter(F.col("user_id").isNotNull()).select("user_id").distinct().count()
     assert seg.count() == users and seg.select("segment").distinct().count() == 5
+
+
+def test_spend_segments_are_repeatable(spark, sf_dir):
+    a = learning.spend_segments(Warehouse(spark, sf_dir)).select("user_id", "segment").checkpoint()
+    b = learning.spend_segments(Warehouse(spark, sf_dir)).select("user_id", F.col("segment").alias("again"))
+    assert a.join(b, "user_id").filter("segment != again").count() == 0
