@@ -31,6 +31,16 @@ NUMERIC = ["amount_d", "is_usd", "known_user", "hour"]
 HOLD_OUT_DIGITS = ["0", "1", "2", "3"]
 
 
+# Fixed number of training partitions: sampling inside MLlib (initial centres,
+# split candidates) depends on how rows are laid out, so training data is put
+# in a layout that does not depend on the shuffles that produced it.
+TRAINING_PARTITIONS = 16
+
+
+def _stable_layout(df: DataFrame, key: str) -> DataFrame:
+    return df.repartition(TRAINING_PARTITIONS, key).sortWithinPartitions(key)
+
+
 def fraud_features(w: Warehouse) -> DataFrame:
     """One row per transaction (cross-source de-duplicated) with model inputs only."""
     x = cross_source_dedup(w)
@@ -79,7 +89,7 @@ def fraud_pipeline(seed: int = 17) -> Pipeline:
 def fraud_scores(w: Warehouse, seed: int = 17) -> DataFrame:
     """(tx_id, fraud_score in [0, 1]) for every transaction; trained on non-held-out labels."""
     feats = fraud_features(w).checkpoint()
-    train = labelled(w, feats).filter(~is_held_out())
+    train = _stable_layout(labelled(w, feats).filter(~is_held_out()), "tx_id").checkpoint()
     model = fraud_pipeline(seed).fit(train)
     scored = model.transform(feats)
     return scored.select("tx_id", vector_to_array("probability")[1].alias("fraud_score"))
@@ -111,7 +121,7 @@ def spend_segments(w: Warehouse, k: int = 5, seed: int = 11) -> DataFrame:
         F.avg(F.col("unique_categories").cast("double")).alias("avg_categories"),
         F.avg(F.col("unique_merchants").cast("double")).alias("avg_merchants"),
         F.max(F.col("total_amount").cast("double")).alias("max_monthly_amount"))
-    per_user = per_user.na.fill(0.0, SEGMENT_FEATURES).checkpoint()
+    per_user = _stable_layout(per_user.na.fill(0.0, SEGMENT_FEATURES), "user_id").checkpoint()
     vec = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     km = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=40)
