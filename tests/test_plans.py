@@ -1,5 +1,7 @@
 """Physical plans stay on the JVM and shuffle only where they must."""
 
+import json
+
 import pytest
 
 from ledgerline import jobs
@@ -36,3 +38,21 @@ def test_filters_reach_the_scan(spark, sf_dir):
     df = jobs.stg_users(spark, sf_dir).filter(F.col("state") == "NY").select("user_id")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(state), EqualTo(state,NY)]" in plan
+
+
+@pytest.mark.parametrize("name", [j for j in JOBS] + ["cross_source_dedup", "unusual_spending_users",
+                                                      "category_trend_by_region", "segment_growth_rates"])
+def test_windows_are_partitioned(spark, sf_dir, name):
+    assert _unpartitioned_windows(getattr(jobs, name)(spark, sf_dir)) == 0
+
+
+def _unpartitioned_windows(df) -> int:
+    """Window nodes of the optimized plan whose partition spec is empty."""
+    nodes = json.loads(df._jdf.queryExecution().optimizedPlan().toJSON())
+    windows = [n for n in nodes if n.get("class", "").endswith("logical.Window")]
+    return sum(1 for n in windows if not n.get("partitionSpec"))
+
+
+def test_the_top_k_report_is_the_only_global_ordering(spark, sf_dir):
+    # Its window ranks at most 100 rows after the top-k limit.
+    assert _unpartitioned_windows(jobs.top_risk_merchants(spark, sf_dir)) == 1
