@@ -25,7 +25,8 @@ from ledgerline.plans.reports import cross_source_dedup
 from ledgerline.plans.warehouse import Warehouse
 
 # Model inputs. A small tree ensemble over few inputs generalises best on the
-# ~1-2 thousand reviewed chargebacks a build sees; wider inputs overfit.
+# ~1-2 thousand reviewed chargebacks a build sees; wider inputs overfit. Tree
+# depth and count were chosen by 3-fold cross-validation on training rows.
 CATEGORICAL = ["business_type", "category_norm"]
 NUMERIC = ["amount_d", "is_usd", "known_user", "hour"]
 HOLD_OUT_DIGITS = ["0", "1", "2", "3"]
@@ -81,7 +82,7 @@ def fraud_pipeline(seed: int = 17) -> Pipeline:
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=NUMERIC + [f"{c}_v" for c in CATEGORICAL], outputCol="features")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=3, maxIter=20, stepSize=0.1,
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=2, maxIter=40, stepSize=0.1,
                         seed=seed)
     return Pipeline(stages=idx + [ohe, vec, gbt])
 
