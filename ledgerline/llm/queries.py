@@ -10,12 +10,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bag_minhash, exact_dedup, lexicon, mixing, preference_format, sharding, token_counts
+from ledgerline.llm import (bag_minhash, domain_loss, exact_dedup, lexicon, mixing, preference_format, sharding,
+                            threshold_search, token_counts, toxicity)
 from ledgerline.llm.byte_bpe import Vocabulary
-from ledgerline.llm.common import table, text_or_empty
+from ledgerline.llm.common import broadcast_if_small, table, text_or_empty
 
 SHARDS = 40
 CONTEXT_TOKENS = 1024
+NEIGHBOURS = 5
+TRAINING_TEXTS = 6000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # Content domains by source; sources that aren't listed belong to "forum".
@@ -26,7 +29,7 @@ MIX_WEIGHTS = {
 }
 
 
-def _vocabulary(path: str | None = None) -> Vocabulary:
+def vocabulary(path: str | None = None) -> Vocabulary:
     """A tokenizer file, by default the one in the folder that TOKENIZER_DIR names."""
     return Vocabulary.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
@@ -48,7 +51,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The exact number of tokens of every document, and what of it fits into one context."""
-    return token_counts.count_tokens(table(spark, folder, "documents"), _vocabulary(), CONTEXT_TOKENS)
+    return token_counts.count_tokens(table(spark, folder, "documents"), vocabulary(), CONTEXT_TOKENS)
 
 
 def mix_levels() -> dict[str, Column]:
@@ -68,9 +71,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    vocabulary = _vocabulary()
+    known = vocabulary()
     docs = table(spark, folder, "documents").select("doc_id", text_or_empty("text").alias("text"))
-    decoded = lexicon.decode_ids(lexicon.encode_texts(docs, vocabulary).drop("text"), vocabulary)
+    decoded = lexicon.decode_ids(lexicon.encode_texts(docs, known).drop("text"), known)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -79,3 +82,40 @@ def document_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that every document belongs to, and which one stays."""
     return bag_minhash.near_copies(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every 50th vector, the five others with the highest inner product after scaling to integers."""
+    finite = "exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
+    vectors = (table(spark, folder, "embeddings").filter(f"NOT {finite}")
+               .select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")))
+    found = threshold_search.nearest(vectors, vectors.filter("id % 50 = 0"), NEIGHBOURS)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def _learning_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels to learn from; those of every fifth document, by checksum, are held out."""
+    return table(spark, folder, "labels").filter(~held_out())
+
+
+def held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much closer every document is to the documents labelled as good than to the whole corpus."""
+    docs = table(spark, folder, "documents")
+    good = broadcast_if_small(_learning_rows(spark, folder).filter("quality = 1").select("doc_id").distinct())
+    return domain_loss.score_domain(docs, docs.join(good, "doc_id", "left_semi"))
+
+
+def toxicity_network(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.Network:
+    """A network trained on up to TRAINING_TEXTS of the labelled documents that aren't held out."""
+    return toxicity.train(*toxicity.training_sample(docs, _learning_rows(spark, folder), TRAINING_TEXTS))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, and whether its label was held out."""
+    docs = table(spark, folder, "documents")
+    scored = toxicity.score_texts(docs, toxicity_network(spark, docs, folder))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
