@@ -32,7 +32,7 @@ START = 0
 class WordClasses(dict):
     """Class of each word: its own if it is in the vocabulary, else one of ``endings`` by its last three letters."""
 
-    KEPT = 1_000_000
+    KEPT = 500_000
 
     def __init__(self, vocabulary: list[str], endings: int) -> None:
         super().__init__()
@@ -50,10 +50,10 @@ class WordClasses(dict):
 
     def bigrams(self, texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
         """Cells (previous class times ``size`` plus class) of all texts in a row, and where each text ends."""
-        words = [t.lower().split() for t in texts]
-        classes = np.fromiter(chain.from_iterable(chain((START,), map(self.__getitem__, w)) for w in words), dtype=np.int64)
-        cells = classes[:-1] * size + classes[1:] if len(classes) else classes
-        return cells[classes[1:] != START], np.cumsum([len(w) for w in words], dtype=np.int64)
+        each = [np.fromiter(chain((START,), map(self.__getitem__, t.lower().split())), dtype=np.int32) for t in texts]
+        classes = np.concatenate([np.empty(0, dtype=np.int32), *each])
+        cells = classes[:-1] * np.int32(size) + classes[1:]
+        return cells[classes[1:] != START], np.cumsum([len(e) - 1 for e in each], dtype=np.int64)
 
 
 def vocabulary(docs: DataFrame, size: int, text_col: str = "text") -> list[str]:
