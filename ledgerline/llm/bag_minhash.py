@@ -15,9 +15,11 @@ horizon by which every place is filled, and most shingles draw a single number.
 Signatures are cut into bands, texts with an equal band meet in a bucket, and
 every link is verified on the whole bags. In a bucket, members are compared with
 one centre. Members that this leaves in different classes are then compared with
-each other, unless their distances from the centre already rule out a link (the
-distance is a metric). So a bucket of thousands of near copies takes one
-comparison per member, and no link found by the bands is lost.
+each other, unless a link is ruled out: by their distances from the centre (the
+distance is a metric), by the shingles that only one of them has, or by signatures
+that differ by more than four standard deviations. So a bucket of
+thousands of near copies takes about one comparison per member, and no link found
+by the bands is lost.
 """
 
 from __future__ import annotations
@@ -94,14 +96,15 @@ def bag_similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.nda
 
 
 def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int, bands: int, rows: int) -> DataFrame:
-    """Per row: id, a 128-bit key of its word sequence, and one hash per band (none for an empty text)."""
+    """Per row: id, a key of its word sequence, its number of shingles, one hash per band (none for an
+    empty text), and the last byte of every value of the signature."""
     bags = BagMinHash(bands * rows)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salt, hasher = mix(np.arange(bands, dtype=np.uint64)), WordHasher()
         for batch in batches:
             hashes, ends = hasher.words(batch.column(1))
-            keys, found = [], []
+            keys, found, places = [], [], []
             for start, end in zip(ends[:-1], ends[1:]):
                 text = hashes[start:end]
                 spots = mix(np.arange(len(text), dtype=np.uint64))
@@ -109,17 +112,20 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int, bands: in
                                       mix(text ^ spots).sum(dtype=np.uint64)], dtype=np.uint64).tobytes())
                 if not len(text):
                     found.append([])
+                    places.append(b"")
                     continue
                 signature = bags.signature(*np.unique(shingle_hashes(text, words), return_counts=True)).reshape(bands, rows)
+                places.append((signature & np.uint64(0xFF)).astype(np.uint8).tobytes())
                 band = salt
                 for i in range(rows):
                     band = mix(band ^ signature[:, i])
                 found.append(band.view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary()), pa.array(found, pa.list_(pa.int64()))],
-                                             names=["id", "text_key", "bands"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary()),
+                                              pa.array(np.maximum(np.diff(ends) - words + 1, 1)), pa.array(found, pa.list_(pa.int64())), pa.array(places, pa.binary())],
+                                             names=["id", "text_key", "shingles", "bands", "places"])
 
     rows_in = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows_in.mapInArrow(sketch, f"id {rows_in.schema['id'].dataType.simpleString()}, text_key binary, bands array<long>")
+    return rows_in.mapInArrow(sketch, f"id {rows_in.schema['id'].dataType.simpleString()}, text_key binary, shingles long, bands array<long>, places binary")
 
 
 def _similarities(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
@@ -145,6 +151,24 @@ def _similarities(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     return both.mapInArrow(compare, f"a {kind}, b {kind}, similarity double")
 
 
+def _own_shingles(texts: DataFrame, words: int) -> DataFrame:
+    """How many shingles (``own``) of each text occur in no other one of these texts. Texts without any are left out."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            hashes, ends = hasher.words(batch.column(1))
+            for i, node in enumerate(batch.column(0)):
+                found, counts = np.unique(shingle_hashes(hashes[ends[i]:ends[i + 1]], words), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.repeat(node, len(found)), pa.array(found.view(np.int64)), pa.array(counts)],
+                                                 names=["node", "shingle", "n"])
+
+    kind = texts.schema["node"].dataType.simpleString()
+    return (texts.select("node", "text").mapInArrow(split, f"node {kind}, shingle long, n long")
+            .groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("node").alias("node"), F.sum("n").alias("n"))
+            .filter("texts = 1").groupBy("node").agg(F.sum("n").alias("own")))
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The class (smallest member) of every node that has a link. ``links``: ``a``, ``b``."""
     edges = saved(links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
@@ -180,7 +204,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sketches = saved(_sketches(docs, id_col, text_col, words, bands, rows))
     known = sketches.filter("id IS NOT NULL")
     # Texts with the same words are one node, named by the smallest id.
-    nodes = known.groupBy("text_key").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
+    nodes = known.groupBy("text_key").agg(F.min("id").alias("node"), F.first("bands").alias("bands"), F.first("shingles").alias("shingles"),
+                                         F.first("places").alias("places"))
     in_bucket = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = in_bucket.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     members = saved(in_bucket.join(shared, "bucket"))
@@ -203,12 +228,25 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   .filter("node != centre")
                   .select("bucket", "node", "label", "similarity"))
     mixed = apart.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("bucket")
-    rest = apart.join(mixed, "bucket")
-    other = rest.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b"), F.col("similarity").alias("similarity_b"))
+    rest = saved(apart.join(mixed, "bucket"))
+    crowd = saved(rest.select("node").distinct())
+    own = _own_shingles(texts.join(broadcast_if_small(crowd), "node", "left_semi"), words)
+    # Shingles that another text can share, at most.
+    open_to_others = (nodes.select("node", "shingles", "bands", "places").join(own, "node", "left")
+                      .select("node", "shingles", "bands", F.split(F.hex("places"), "(?<=\\G..)").alias("places"), (F.col("shingles") - F.coalesce("own", F.lit(0))).alias("common")))
+    rest = saved(rest.join(open_to_others, "node").filter(F.col("common") >= threshold * F.col("shingles")))
+    other = rest.select("bucket", *[F.col(c).alias(f"{c}_b") for c in rest.columns if c != "bucket"])
+    overlap = F.least("common", "common_b")
+    # A pair is looked at in the first bucket that it shares.
+    first_shared = F.element_at("bands", F.array_position(F.zip_with("bands", "bands_b", lambda a, b: a == b), True).cast("int"))
+    alike = F.size(F.filter(F.zip_with("places", "places_b", lambda a, b: a == b), lambda same: same))
+    enough = bands * rows * threshold - 4 * math.sqrt(bands * rows * threshold * (1 - threshold))
     second_pairs = (rest.join(other, "bucket")
-                    .filter((F.col("label") != F.col("label_b")) & (F.col("node") < F.col("b"))
-                            & (F.abs(F.col("similarity") - F.col("similarity_b")) <= 1 - threshold + 1e-9))
-                    .select(F.col("node").alias("a"), "b").distinct())
+                    .filter((F.col("label") != F.col("label_b")) & (F.col("node") < F.col("node_b"))
+                            & (F.abs(F.col("similarity") - F.col("similarity_b")) <= 1 - threshold + 1e-9)
+                            & (overlap >= threshold * (F.col("shingles") + F.col("shingles_b") - overlap))
+                            & (first_shared == F.col("bucket")) & (alike >= enough))
+                    .select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
     more = saved(_similarities(second_pairs, texts, words).filter(F.col("similarity") >= threshold).select("a", "b").distinct())
     if not more.isEmpty():
         labels = connected(links.select("a", "b").union(more))
