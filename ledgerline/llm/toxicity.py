@@ -207,19 +207,26 @@ def train(texts: list[str], labels: list[int], passes: int = 8, rate: float = 0.
     own_words = [np.array([numbered.setdefault(w.strip(SIGNS), len(numbered)) for w in set(t.lower().split())], dtype=np.int64) for t in texts]
     if not numbered:
         return Network.start(np.zeros(BUCKETS, np.float32), np.zeros(BUCKETS, np.float32), seed)
-    features: dict[int, tuple[int, np.ndarray]] = {}
+    # Buckets fit into two bytes. Each word's letter sequences lie at its place in one long array.
     names = sorted(numbered, key=len)
+    own_buckets, places = np.zeros(len(names), dtype=np.uint16), np.zeros((len(names), 2), dtype=np.int64)
+    runs, used = [np.empty(0, dtype=np.uint16)], 0
     for at in range(0, len(names), 4096):
-        own, runs = word_features(names[at:at + 4096])
-        features |= {numbered[w]: (o, r[r >= 0]) for w, o, r in zip(names[at:at + 4096], own, runs)}
-    odds = [_log_odds([np.unique([features[w][0] for w in found]).astype(int) for found in own_words], truth),
-            _log_odds([np.unique(np.concatenate([features[w][1] for w in found] or [np.empty(0, int)])) for found in own_words], truth)]
+        part = np.array([numbered[w] for w in names[at:at + 4096]])
+        own_buckets[part], found = word_features(names[at:at + 4096])
+        ends = used + np.cumsum((found >= 0).sum(axis=1))
+        places[part] = np.stack([np.concatenate([[used], ends[:-1]]), ends], axis=1)
+        runs.append(found[found >= 0].astype(np.uint16))
+        used = int(ends[-1])
+    flat = np.concatenate(runs)
+    odds = [_log_odds([np.unique(own_buckets[found]) for found in own_words], truth),
+            _log_odds([np.unique(np.concatenate([flat[:0], *(flat[a:b] for a, b in places[found])])) for found in own_words], truth)]
     network = Network.start(*odds, seed)
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in network.parameters()]
     words = Words(network)
     windows, owners = words.windows(texts)
     # Before the first pass, the window with the most telling word stands for its text.
-    scores = words.vectors[windows][:, :, [0, WORD_DIMS]].sum(axis=2).max(axis=1)
+    scores = (words.vectors[:, 0] + words.vectors[:, WORD_DIMS])[windows].max(axis=1)
     steps = 0
     for _ in range(passes):
         order = np.lexsort((-scores, owners))
