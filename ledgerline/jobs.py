@@ -310,8 +310,13 @@ TOPIC_TABLE = "tx_messages.parquet"
 
 
 def _topic(spark: SparkSession, folder: str):
+    """The topic table as a stream, whether it is one file or a folder of part files."""
+    from ledgerline.settings import path_status
     from ledgerline.streaming.consumer import topic_stream
 
+    path = f"{folder}/{TOPIC_TABLE}"
+    if path_status(spark, path) == "folder":
+        return topic_stream(spark, folder=path)
     return topic_stream(spark, folder=folder, file_glob=TOPIC_TABLE)
 
 

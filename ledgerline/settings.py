@@ -67,3 +67,13 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A folder of its own under the shared folder, unique to this call."""
     return os.path.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def path_status(spark: SparkSession, path: str) -> str | None:
+    """``"file"``, ``"folder"`` or None if there is nothing, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    fs = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(where):
+        return None
+    return "folder" if fs.getFileStatus(where).isDirectory() else "file"

@@ -28,7 +28,8 @@ USER_FILE_MARKER = "user_registrations"
 NULL_TOKENS = ["NULL", "null", ""]
 
 # One CSV field: a double-quoted field (quotes doubled inside) or plain text up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# Every field follows a comma, which a line gets in front. Possessive repeats need no stack for long fields.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
@@ -95,7 +96,7 @@ def route(file_names: DataFrame) -> DataFrame:
 
 def split_fields(line: Column) -> Column:
     """The raw (still quoted) fields of a CSV line."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def field_value(raw: Column) -> Column:

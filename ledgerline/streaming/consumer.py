@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.incremental import new_keys_only
+from ledgerline.settings import path_status
 from ledgerline.sources.tables import LANDING_SCHEMA
 from ledgerline.streaming import decode as dec
 
@@ -109,7 +110,7 @@ class LandingIngest:
     def _write_new_keys(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.filter(F.col("first_seen") == F.col("last_seen")).select("tx_id", "first.*")
-        if os.path.exists(self.seed_keys):
+        if path_status(spark, self.seed_keys):
             fresh = new_keys_only(fresh, spark.read.parquet(self.seed_keys), "tx_id")
         rows = dec.landing_rows(fresh, self.as_of).persist()
         try:
@@ -206,7 +207,7 @@ class FirstRecords:
         try:
             if self.daily_totals:
                 previous = (self._latest(spark.read.parquet(self.log).filter(F.col("batch_id") < batch_id))
-                            if os.path.exists(self.log) else None)
+                            if path_status(spark, self.log) else None)
                 added = self._contribution(batch, 1)
                 if previous is not None:
                     retracted = self._contribution(previous.join(batch.select("tx_id"), "tx_id", "left_semi"), -1)
@@ -289,7 +290,7 @@ class WindowedDedup:
 
     def _previous(self, batch_id: int):
         path = os.path.join(self.state, f"batch={batch_id - 1}")
-        if batch_id == 0 or not os.path.exists(path):
+        if batch_id == 0 or not path_status(self.spark, path):
             return None, None
         st = self.spark.read.parquet(path)
         wm = st.agg(F.max("watermark")).collect()[0][0]

@@ -120,3 +120,15 @@ def test_unreadable_file_is_an_error_and_not_loaded(spark, tmp_path):
     rep = csv_files.load_report(lines, none).collect()
     assert [(r.status, r.rows_loaded, r.rows_rejected) for r in rep] == [("error", 0, 0)]
     assert csv_files.unreadable_files(lines).count() == 1
+
+
+def test_fields_may_be_empty_first_long_and_quoted(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.sources import csv_files
+
+    long = "x" * 1_000_000
+    lines = [",u1,5.00", f'"{long}",b', 'a,"b ""c"", d",', f'"{"y" * 50 + chr(34) * 2}' + 'z",1']
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "n int, line string").select(
+        "n", F.transform(csv_files.split_fields(F.col("line")), csv_files.field_value).alias("f")).orderBy("n").collect()
+    assert [r.f for r in got] == [[None, "u1", "5.00"], [long, "b"], ["a", 'b "c", d', None], ["y" * 50 + '"z', "1"]]

@@ -129,3 +129,23 @@ def test_repeats_within_an_hour_are_dropped_with_bounded_state(spark, tmp_path):
     # Only keys whose first record is within an hour of the watermark stay in state.
     state = spark.read.parquet(str(tmp_path / "dedup" / "state" / "batch=3")).filter("tx_id IS NOT NULL")
     assert sorted(r.tx_id for r in state.collect()) == ["k1", "k3"]
+
+
+def test_consumers_read_a_topic_folder_and_find_their_state_on_any_path(spark, sf_dir, tmp_path):
+    """The topic as a folder of part files, and state under a ``file://`` folder, give the same rows."""
+    import os
+
+    from ledgerline import jobs
+    from ledgerline.streaming import consumer
+
+    for name in ("tx_landing", "raw_stream_tx"):
+        os.symlink(os.path.join(sf_dir, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    spark.read.parquet(os.path.join(sf_dir, "tx_messages.parquet")).repartition(4).write.parquet(str(tmp_path / "tx_messages.parquet"))
+    want = jobs.stream_dedup_first(spark, sf_dir)
+    got = jobs.stream_dedup_first(spark, str(tmp_path))
+    assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
+    ingest = consumer.LandingIngest(spark, f"file://{tmp_path}/work")
+    ingest.seed_landing(spark.read.parquet(os.path.join(sf_dir, "tx_landing.parquet")))
+    ingest.run(consumer.topic_stream(spark, folder=str(tmp_path / "tx_messages.parquet")))
+    rows = ingest.table()
+    assert rows.count() == rows.select("tx_id").distinct().count()
