@@ -133,7 +133,7 @@ class PieceCache(dict):
     text is worth (``value``); keys are words without the space before them.
     """
 
-    KEPT = 1_000_000
+    KEPT = 500_000
 
     def value(self, stretch: str):
         raise NotImplementedError

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.byte_bpe import PIECES, PieceCache, Vocabulary, kept_on_worker, stretches
-from ledgerline.llm.common import text_or_empty
+from ledgerline.llm.common import small_batches, text_or_empty
 from ledgerline.settings import new_work_folder
 
 
@@ -175,7 +175,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 5
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept_on_worker(shared, lambda data: Encoder(Vocabulary(**data), Lexicon.open(SparkFiles.get(name))))
-        for batch in batches:
+        for batch in small_batches(batches):
             packed = [encoder.encode(t) for t in batch.column(batch.num_columns - 1).to_pylist()]
             ends = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed], dtype=np.int64)]).astype(np.int32)
             ids = pa.array(np.frombuffer(b"".join(packed), dtype=np.int32))
@@ -200,7 +200,7 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = dict(enumerate(shared.value))
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = batch.column(batch.num_columns - 1)
             values, ends = ids.flatten().to_pylist(), np.cumsum(ids.value_lengths().fill_null(0).to_numpy(False)).tolist()
             texts = [b"".join([known.get(t, b"") for t in values[start:end]]).decode("utf-8", "replace")

@@ -111,7 +111,7 @@ def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_network(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.Network:
     """A network trained on up to TRAINING_TEXTS of the labelled documents that aren't held out."""
-    return toxicity.train(*toxicity.training_sample(docs, _learning_rows(spark, folder), TRAINING_TEXTS))
+    return toxicity.train_on_executor(toxicity.training_sample(docs, _learning_rows(spark, folder), TRAINING_TEXTS))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,13 +8,14 @@ whole text.
 
 Labels belong to texts, not to places in them. So in each pass of training the window
 that scores highest now stands for its text, whether toxic or not. The network is
-trained in numpy on the driver, from a bounded sample of labelled texts, and then goes
-to the executors.
+trained in numpy, in one task, from a bounded sample of labelled texts, and then goes
+to all executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -245,15 +246,25 @@ def train(texts: list[str], labels: list[int], passes: int = 8, rate: float = 0.
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, rows: int, id_col: str = "doc_id", text_col: str = "text",
-                    label_col: str = "toxic") -> tuple[list[str], list[int]]:
+                    label_col: str = "toxic") -> DataFrame:
     """Texts and labels of up to ``rows`` labelled texts, at most half of them toxic, in an order set by their ids."""
     known = labels.filter(F.col(label_col).isNotNull()).select(F.col(id_col), (F.col(label_col) > 0).cast("int").alias("label"))
     order = [F.xxhash64(F.lit(5), F.col(id_col)), F.col(id_col)]
     toxic = known.filter("label = 1").orderBy(*order).limit(rows // 2)
     clean = known.filter("label = 0").orderBy(*order).limit(rows - rows // 2)
-    found = (docs.select(id_col, text_or_empty(text_col).alias("text")).join(F.broadcast(toxic.union(clean)), id_col)
-             .orderBy(id_col, "text").select("text", "label").collect())
-    return [r.text for r in found], [r.label for r in found]
+    return (docs.select(id_col, text_or_empty(text_col).alias("text")).join(F.broadcast(toxic.union(clean)), id_col)
+            .select("text", "label"))
+
+
+def train_on_executor(sample: DataFrame) -> Network:
+    """Train on a bounded sample (``text``, ``label``) in one task, so the driver never holds the texts."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((r["text"], r["label"]) for batch in batches for r in batch.to_pylist())
+        network = train([text for text, _ in rows], [label for _, label in rows])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(vars(network))], pa.binary())], names=["network"])
+
+    return Network(**pickle.loads(sample.repartition(1).mapInArrow(fit, "network binary").first().network))
 
 
 def toxicity_score(spark: SparkSession, network: Network) -> Callable[[Column], Column]:
