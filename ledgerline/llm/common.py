@@ -44,3 +44,10 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterato
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+
+
+def limit_text_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Send at most so many rows at a time to Python in this session: each holds a whole text."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, str(rows))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.byte_bpe import PIECES, PieceCache, Vocabulary, kept_on_worker, stretches
-from ledgerline.llm.common import small_batches, text_or_empty
+from ledgerline.llm.common import limit_text_batches, small_batches, text_or_empty
 from ledgerline.settings import new_work_folder
 
 
@@ -170,22 +170,23 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 5
     table. Its size changes the speed only, never the ids.
     """
     spark = docs.sparkSession
+    limit_text_batches(spark)
     name = ship_lexicon(spark, frequent_words(docs, lexicon_words, text_col), vocabulary)
     shared = spark.sparkContext.broadcast({"data": vars(vocabulary)})
 
+    rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != ids_col])
+    text_at = rows.columns.index(text_col)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept_on_worker(shared, lambda data: Encoder(Vocabulary(**data), Lexicon.open(SparkFiles.get(name))))
         for batch in small_batches(batches):
-            packed = [encoder.encode(t) for t in batch.column(batch.num_columns - 1).to_pylist()]
+            packed = [encoder.encode(t or "") for t in batch.column(text_at).to_pylist()]
             ends = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed], dtype=np.int64)]).astype(np.int32)
             ids = pa.array(np.frombuffer(b"".join(packed), dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.ListArray.from_arrays(pa.array(ends), ids)],
-                                             names=[*batch.schema.names[:-1], ids_col])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(ends), ids)],
+                                             names=[*batch.schema.names, ids_col])
 
-    rest = [F.col(f"`{c}`") for c in docs.columns if c != ids_col]
-    rows = docs.select(*rest, text_or_empty(text_col).alias("__text"))
-    schema = rows.drop("__text").schema.add(ids_col, T.ArrayType(T.IntegerType()))
-    return rows.mapInArrow(encode, schema)
+    return rows.mapInArrow(encode, T.StructType([*rows.schema.fields, T.StructField(ids_col, T.ArrayType(T.IntegerType()))]))
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids",
