@@ -40,10 +40,12 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its exact text."""
     vocabulary = queries.vocabulary()
-    texts = docs.select("doc_id", "source", "lang", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = lexicon.decode_ids(lexicon.encode_texts(texts, vocabulary), vocabulary)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    texts = docs.select("doc_id", "source", "lang", "text", digest.alias("text_sha256"))
+    # Only the digest goes along to be compared, not a second copy of the text.
+    decoded = lexicon.decode_ids(lexicon.encode_texts(texts, vocabulary).drop("text"), vocabulary)
     return decoded.select("doc_id", "source", "lang", "token_ids", F.size("token_ids").alias("n_tokens"),
-                          (F.col("decoded") == F.col("text")).alias("exact"))
+                          (F.sha2("decoded", 256) == F.col("text_sha256")).alias("exact"))
 
 
 STAGES = [
