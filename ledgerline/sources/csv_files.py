@@ -7,14 +7,14 @@ skipped; fields bind by position. A data line loads when it has exactly the
 header's field count and every typed field is a NULL token or parses;
 anything else is quarantined with the reason.
 
-Lines are read with Spark's text source (``wholetext``: one task per file, so
-line numbers are exact) and split into fields with a JVM-side regular
-expression, so parsing stays inside whole-stage code generation.
+Lines are read with Spark's text source, large files by several tasks, and
+split into fields with a JVM-side regular expression, so parsing stays inside
+whole-stage code generation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.settings import ts_literal
@@ -35,8 +35,6 @@ TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
-LINES_SCHEMA = "file_name string, line_no int, line string"
-
 TX_FIELDS = [f.name for f in TX7]
 USER_FIELDS = [f.name for f in USER15]
 
@@ -60,20 +58,27 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per text line of every file in ``folder``: (file_name, line_no, line).
+    """One row per text line of every file in ``folder``: (file_name, line_no, line, is_text).
 
     Lines are numbered from 1 and a final line break ends the last line; a
-    zero-byte file gives one row with line_no 0 and a NULL line.
+    zero-byte file gives one row with line_no 0 and a NULL line. ``is_text``
+    is false for a line whose bytes are not valid UTF-8.
+
+    Large files are read in blocks by many tasks. A line's number is its place
+    in its block plus the lines of the file's earlier blocks.
     """
-    text = (spark.read.text(folder, wholetext=True)
-            .select(F.col("_metadata.file_name").alias("file_name"), F.col("value")))
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
-        F.col("value"))
-    lines = text.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"))
+    scan = spark.read.text(folder, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("__id"), "value")
+    blocks = scan.groupBy("file_name", "block").agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__lines"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_name", "block", "__first",
+                           F.coalesce(F.sum("__lines").over(earlier), F.lit(0)).alias("__before"))
+    lines = scan.join(blocks, ["file_name", "block"]).select(
+        "file_name", (F.col("__before") + F.col("__id") - F.col("__first") + 1).cast("int").alias("line_no"),
+        F.regexp_replace("value", "\r$", "").alias("line"), F.is_valid_utf8("value").alias("is_text"))
     empty = list_files(spark, folder).filter(F.col("size") == 0).select(
-        "file_name", F.lit(0).alias("line_no"), F.lit(None).cast("string").alias("line"))
+        "file_name", F.lit(0).alias("line_no"), F.lit(None).cast("string").alias("line"), F.lit(True).alias("is_text"))
     return lines.unionByName(empty)
 
 
@@ -220,38 +225,35 @@ def new_file_lines(lines: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 def unreadable_files(lines: DataFrame) -> DataFrame:
-    """Files whose bytes are not valid UTF-8 text (they decode with replacement characters)."""
-    bad = lines.filter(F.coalesce(F.col("line").contains("\ufffd"), F.lit(False)))
-    return bad.select("file_name").distinct()
+    """Files whose bytes are not valid UTF-8 text."""
+    return lines.filter(~F.col("is_text")).select("file_name").distinct()
 
 
 def load_report(lines: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per '.csv' file: target, status and row counts of a load of ``lines``.
 
     ``skipped`` when the file was loaded before or has no data line,
-    ``error`` when its bytes are not valid UTF-8 text, else ``success``. rows_processed counts lines after the header, blank ones
-    included; rows_loaded and rows_rejected are 0 when skipped.
+    ``error`` when its bytes are not valid UTF-8 text, else ``success``.
+    rows_processed counts lines after the header, blank ones included;
+    rows_loaded and rows_rejected are 0 unless the status is ``success``.
     """
-    files = route(lines.select("file_name"))
-    per_file = lines.groupBy("file_name").agg(
-        F.greatest(F.max("line_no") - 1, F.lit(0)).cast("bigint").alias("rows_processed"))
-    fresh = new_file_lines(lines, loaded)
-    parsed = parse_outcomes(fresh)
-    good = parsed.groupBy("file_name").agg(F.count_if(F.col("__reason").isNull()).alias("rows_loaded"))
-    bad = parsed.groupBy("file_name").agg(F.count_if(F.col("__reason").isNotNull()).alias("rows_rejected"))
-    data = data_lines(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("__data"))
-    unreadable = unreadable_files(lines).select("file_name", F.lit(True).alias("__error"))
+    has_data = (F.col("line_no") >= 2) & (F.trim("line") != "")
+    files = lines.groupBy("file_name").agg(
+        F.greatest(F.max("line_no") - 1, F.lit(0)).alias("rows_processed"),
+        F.count_if(has_data).alias("__data"), F.count_if(~F.col("is_text")).alias("__unreadable"))
+    files = files.withColumn("target", target_of(F.col("file_name"))).filter(F.col("target").isNotNull())
+    parsed = parse_outcomes(new_file_lines(lines, loaded)).groupBy("file_name").agg(
+        F.count_if(F.col("__reason").isNull()).alias("rows_loaded"),
+        F.count_if(F.col("__reason").isNotNull()).alias("rows_rejected"))
     was_loaded = loaded.select("file_name", F.lit(True).alias("__loaded"))
-    j = (files.join(per_file, "file_name", "left").join(good, "file_name", "left")
-         .join(bad, "file_name", "left").join(data, "file_name", "left").join(was_loaded, "file_name", "left")
-         .join(unreadable, "file_name", "left"))
-    skipped = F.coalesce("__loaded", F.lit(False)) | (F.coalesce("__data", F.lit(0)) == 0)
-    error = ~skipped & F.coalesce("__error", F.lit(False))
+    j = files.join(parsed, "file_name", "left").join(was_loaded, "file_name", "left")
+    skipped = F.coalesce("__loaded", F.lit(False)) | (F.col("__data") == 0)
+    error = ~skipped & (F.col("__unreadable") > 0)
     idle = skipped | error
     return j.select(
         "file_name", "target",
         F.when(skipped, "skipped").when(error, "error").otherwise("success").alias("status"),
-        F.coalesce("rows_processed", F.lit(0)).cast("bigint").alias("rows_processed"),
+        F.col("rows_processed").cast("bigint").alias("rows_processed"),
         F.when(idle, 0).otherwise(F.coalesce("rows_loaded", F.lit(0))).cast("bigint").alias("rows_loaded"),
         F.when(idle, 0).otherwise(F.coalesce("rows_rejected", F.lit(0))).cast("bigint").alias("rows_rejected"))
 

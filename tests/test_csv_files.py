@@ -122,6 +122,28 @@ def test_unreadable_file_is_an_error_and_not_loaded(spark, tmp_path):
     assert csv_files.unreadable_files(lines).count() == 1
 
 
+def test_a_replacement_character_is_text(spark, tmp_path):
+    # Made-up file with a U+FFFD that is written as such.
+    folder = _folder(tmp_path, {"transactions_2026_09.csv": TX_HEADER + "\nt1,u1,1.00,USD,Caf\ufffd,rent,2026-09-01T00:00:00\n"})
+    report = csv_files.load_report(csv_files.read_lines(spark, folder), spark.createDataFrame([], "file_name string"))
+    assert [(r.status, r.rows_loaded) for r in report.collect()] == [("success", 1)]
+
+
+def test_lines_of_a_file_read_by_several_tasks_keep_their_numbers(spark, tmp_path):
+    body = [f"line {i} " + "x" * (i % 90) for i in range(1, 3001)]
+    folder = _folder(tmp_path, {"a.csv": "\n".join(body) + "\n", "b.csv": "one\n\nthree"})
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 5
+        lines = csv_files.read_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    numbered = {(r.file_name, r.line_no): r.line for r in lines}
+    assert numbered == ({("a.csv", i): t for i, t in enumerate(body, 1)}
+                        | {("b.csv", 1): "one", ("b.csv", 2): "", ("b.csv", 3): "three"})
+
+
 def test_fields_may_be_empty_first_long_and_quoted(spark):
     from pyspark.sql import functions as F
 
