@@ -65,17 +65,19 @@ class LandingIngest:
 
     Two streaming queries read the topic:
 
-    * the keyed writer keeps, per tx_id, the first accepted record and the
-      batch times it was first and last seen in the state store; a key whose
-      first and last sighting are this batch is new and is written, unless the
-      landing table already held it when the consumer was set up. Only the
-      batch's changed keys are looked at, never the whole landing table.
+    * the keyed writer keeps, per tx_id, the earliest accepted record and the
+      batch times of its arrival and of the key's first and last sighting in the
+      state store. A record that became its key's earliest in this batch is
+      written, unless the landing table already held the key when the consumer
+      was set up. Only the batch's changed keys are looked at, never the whole
+      landing table.
     * the side query writes refused records with their reason and the
       per-batch counts.
 
     Every write goes to a partition named after its batch, overwritten on
     replay, so a restart from the checkpoints writes nothing twice. The
-    landing table (``table()``) is never emptied.
+    landing table is never emptied; ``table()`` reads the last row written for
+    each key, so an earlier record that arrives in a later batch still wins.
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of=None):
@@ -96,7 +98,10 @@ class LandingIngest:
         rows.select("tx_id").filter(F.col("tx_id").isNotNull()).write.mode("overwrite").parquet(self.seed_keys)
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.landing).select(*[f.name for f in LANDING_SCHEMA.fields])
+        stored = self.spark.read.parquet(self.landing)
+        consumed = latest_per_tx(stored.filter(F.col("batch_id") >= 0))
+        columns = [f.name for f in LANDING_SCHEMA.fields]
+        return stored.filter(F.col("batch_id") < 0).select(*columns).unionByName(consumed.select(*columns))
 
     @staticmethod
     def key_state(records: DataFrame) -> DataFrame:
@@ -104,20 +109,22 @@ class LandingIngest:
         order = F.struct(*dec.RECORD_ORDER)
         payload = F.struct("user_id", "amount", "currency", "merchant", "category", "raw_timestamp")
         return acc.groupBy("tx_id").agg(F.min_by(payload, order).alias("first"),
+                                        F.min_by("__seen_at", order).alias("arrived"),
                                         F.min("__seen_at").alias("first_seen"),
                                         F.max("__seen_at").alias("last_seen"))
 
     def _write_new_keys(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.filter(F.col("first_seen") == F.col("last_seen")).select("tx_id", "first.*")
+        fresh = batch.filter(F.col("arrived") == F.col("last_seen")).select(
+            "tx_id", "first.*", (F.col("first_seen") == F.col("last_seen")).alias("is_new"))
         if path_status(spark, self.seed_keys):
             fresh = new_keys_only(fresh, spark.read.parquet(self.seed_keys), "tx_id")
-        rows = dec.landing_rows(fresh, self.as_of).persist()
+        fresh = fresh.persist()
         try:
-            _write_batch(rows, self.landing, batch_id)
-            _write_batch(rows.agg(F.count(F.lit(1)).alias("written")), self.written, batch_id)
+            _write_batch(dec.landing_rows(fresh, self.as_of), self.landing, batch_id)
+            _write_batch(fresh.agg(F.count_if("is_new").alias("written")), self.written, batch_id)
         finally:
-            rows.unpersist()
+            fresh.unpersist()
 
     def _write_side(self, batch: DataFrame, batch_id: int) -> None:
         decoded = dec.decode(batch).persist()
@@ -155,6 +162,12 @@ class LandingIngest:
                         (F.col("records") - F.col("rejected") - F.col("written")).alias("duplicates"))
 
 
+def latest_per_tx(batches: DataFrame) -> DataFrame:
+    """The row of each tx_id from the last batch that wrote one."""
+    w = Window.partitionBy("tx_id").orderBy(F.col("batch_id").desc())
+    return batches.withColumn("__n", F.row_number().over(w)).filter("__n = 1").drop("__n", "batch_id")
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as the partition of ``batch_id``, replacing it if the batch is replayed."""
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -206,7 +219,7 @@ class FirstRecords:
         batch = batch.persist()
         try:
             if self.daily_totals:
-                previous = (self._latest(spark.read.parquet(self.log).filter(F.col("batch_id") < batch_id))
+                previous = (latest_per_tx(spark.read.parquet(self.log).filter(F.col("batch_id") < batch_id))
                             if path_status(spark, self.log) else None)
                 added = self._contribution(batch, 1)
                 if previous is not None:
@@ -225,13 +238,8 @@ class FirstRecords:
         _run(first_record_state(records).writeStream.outputMode("update").foreachBatch(self._append),
              self.checkpoint)
 
-    @staticmethod
-    def _latest(log: DataFrame) -> DataFrame:
-        w = Window.partitionBy("tx_id").orderBy(F.col("batch_id").desc())
-        return log.withColumn("__n", F.row_number().over(w)).filter("__n = 1").drop("__n", "batch_id")
-
     def current(self) -> DataFrame:
-        return self._latest(self.spark.read.parquet(self.log))
+        return latest_per_tx(self.spark.read.parquet(self.log))
 
     def totals(self) -> DataFrame:
         """Daily transactions, amount and distinct users per currency from the delta log."""

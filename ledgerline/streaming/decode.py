@@ -3,9 +3,9 @@
 All functions are stateless Column/DataFrame transformations, so they run
 the same on a batch DataFrame and inside a Structured Streaming query.
 
-The record value is parsed once into a VARIANT, which keeps JSON types: a
-missing key is SQL NULL, a JSON null is a variant null, and numbers and
-strings are told apart, so the accept rules need no second parse.
+The record value is parsed into a VARIANT, which keeps JSON types: a missing
+key is SQL NULL, a JSON null is a variant null, and numbers and strings are told
+apart. Of a repeated key, the last value counts.
 """
 
 from __future__ import annotations
@@ -24,10 +24,10 @@ TEXT_FIELDS = ["tx_id", "user_id", "currency", "merchant", "category"]
 REJECT_REASONS = ["bad_json", "missing_field", "null_tx_id", "bad_amount"]
 
 DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-# ISO-8601 date-times, extended and basic, with optional fraction and zone; groups:
+# ISO-8601 dates and date-times, extended and basic; a time may have a fraction and a zone. Groups:
 # year, month, day, hour, minute, second, fraction.
-EXTENDED_TS = r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?)?(?:Z|[+-]\d{2}:\d{2})?$"
-BASIC_TS = r"^(\d{4})(\d{2})(\d{2})(?:T(\d{2})(\d{2})(\d{2})(\.\d{1,6})?)?(?:Z|[+-]\d{2}:\d{2})?$"
+EXTENDED_TS = r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})?)?$"
+BASIC_TS = r"^(\d{4})(\d{2})(\d{2})(?:T(\d{2})(\d{2})(\d{2})(\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})?)?$"
 
 AMOUNT_TYPE = "decimal(38,18)"
 
@@ -45,6 +45,17 @@ def _is_number(kind: Column) -> Column:
     return kind.rlike(r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)")
 
 
+def parse_whole(text: Column) -> Column:
+    """The VARIANT of a JSON text; NULL if anything but white space follows the value.
+
+    The parser stops at the end of the first value. Text after it can't continue
+    both a list and an object, so one of the two wrapped forms fails to parse.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(in_object.isNotNull(), F.variant_get(in_list, "$[0]", "variant"))
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Add the decoded fields to topic records (key, value, partition, offset, timestamp).
 
@@ -52,8 +63,9 @@ def decode(messages: DataFrame) -> DataFrame:
     ``amount``, ``raw_timestamp``, ``has_all_keys`` and ``reason`` (the first
     reject reason, NULL when accepted).
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     utf8 = F.coalesce(F.is_valid_utf8(F.col("value")), F.lit(False))
-    v = F.when(utf8, F.try_parse_json(F.col("value").cast("string")))
+    v = F.when(utf8, parse_whole(F.col("value").cast("string")))
     d = messages.withColumn("__v", v)
     v = F.col("__v")
     processed = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 from decimal import Decimal
 
 from pyspark.sql import Window
@@ -37,13 +38,22 @@ def test_reject_reasons(spark):
     assert d[8].amount == Decimal("12.5") and d[5].merchant is None and d[5].has_all_keys
 
 
+def test_a_value_is_one_whole_json_object(spark):
+    # Made-up values: text after the object, and a key that comes twice.
+    whole = FULL + "}"
+    values = [whole + " junk", whole + "] junk", whole + ', "x": 1} junk', whole + whole, whole + " \n", whole[:-1] + ', "merchant": "last"}']
+    d = dec.decode(_records(spark, values)).orderBy("offset").collect()
+    assert [r.reason for r in d] == ["bad_json"] * 4 + [None, None]
+    assert d[5].merchant == "last"
+
+
 def test_repair_timestamp(spark):
-    texts = ["2025-08-15T10:30:00Z", "2025-08-15T10:30:00+07:00", "2025-08-15T10:30:00.123456-05:00",
+    texts = ["2025-08-15+07:00", "2025-08-15T10:30:00Z", "2025-08-15T10:30:00+07:00", "2025-08-15T10:30:00.123456-05:00",
              "20250815T103000", "2025-08-15", "junk", None, "2025-13-40T10:30:00"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(dec.repair_timestamp(F.col("t"), AS_OF)).collect()]
     ten30 = dt.datetime(2025, 8, 15, 10, 30)
-    assert got == [ten30, ten30, dt.datetime(2025, 8, 15, 10, 30, 0, 123456), ten30,
+    assert got == [AS_OF, ten30, ten30, dt.datetime(2025, 8, 15, 10, 30, 0, 123456), ten30,
                    dt.datetime(2025, 8, 15), AS_OF, None, AS_OF]
 
 
@@ -57,10 +67,13 @@ def _split_topic(spark, sf_dir, folder, parts):
 
 
 def _stage(paths, target):
+    """Put the files into ``target``; the file source reads them by age, so in the order of ``paths``."""
     os.makedirs(target, exist_ok=True)
-    for p in paths:
+    start = time.time() - 1000 + 10 * len(os.listdir(target))
+    for n, p in enumerate(paths):
         for f in os.listdir(p):
             if f.endswith(".parquet"):
+                os.utime(os.path.join(p, f), (start + 10 * n, start + 10 * n))
                 os.link(os.path.join(p, f), os.path.join(target, os.path.basename(p) + "-" + f))
 
 
@@ -83,6 +96,17 @@ def test_restart_mid_topic_gives_the_same_landing_table(spark, sf_dir, tmp_path)
     assert totals.asDict() == batch.collect()[0].asDict()
 
 
+def test_the_earliest_record_lands_when_batches_arrive_latest_first(spark, sf_dir, tmp_path):
+    feed = str(tmp_path / "feed")
+    _stage(list(reversed(_split_topic(spark, sf_dir, str(tmp_path / "parts"), 4))), feed)
+    ingest = consumer.LandingIngest(spark, str(tmp_path / "run"), AS_OF)
+    messages, landing = read_table(spark, sf_dir, "tx_messages"), read_table(spark, sf_dir, "tx_landing")
+    ingest.seed_landing(landing)
+    ingest.run(consumer.topic_stream(spark, folder=feed, max_files_per_trigger=1))
+    assert sorted(ingest.table().collect(), key=repr) == sorted(consumer.ingest_once(messages, landing, AS_OF).collect(), key=repr)
+    assert ingest.totals().collect() == consumer.counters_once(messages, landing).collect()
+
+
 def test_first_records_state_is_exact_for_any_split(spark, sf_dir, tmp_path):
     parts = _split_topic(spark, sf_dir, str(tmp_path / "parts"), 3)
     feed = str(tmp_path / "feed")
