@@ -21,21 +21,28 @@ from ledgerline.plans.core import METRIC_GROUP, exact_average
 from ledgerline.settings import ts_literal
 
 
-def attach_keys(int_tx: DataFrame, users: DataFrame, merchants: DataFrame,
-                categories: DataFrame, currencies: DataFrame, dates: DataFrame) -> DataFrame:
-    """Core rows with their natural values and all dimension keys."""
-    t = int_tx.select("tx_id", "user_id", "merchant", "category", "currency", "amount",
+# Per dimension: the transaction's value, the dimension's column it is looked up in, and the key.
+LOOKUPS = {
+    "user": ("user_id", "user_id", "user_key"),
+    "merchant": ("merchant", "merchant_id", "merchant_key"),
+    "category": ("category", "category_name", "category_key"),
+    "currency": ("currency", "currency_code", "currency_key"),
+}
+
+
+def attach_keys(int_tx: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Core rows with their natural values and the keys of the given dimensions."""
+    j = int_tx.select("tx_id", "user_id", "merchant", "category", "currency", "amount",
                       "timestamp", "source_system", "ingested_at", "processed_at")
-    u = users.filter(F.col("is_current")).select(F.col("user_id").alias("__u"), "user_key")
-    m = merchants.filter(F.col("is_current")).select(F.col("merchant_id").alias("__m"), "merchant_key")
-    c = categories.filter(F.col("is_current")).select(F.col("category_name").alias("__c"), "category_key")
-    x = currencies.filter(F.col("is_current")).select(F.col("currency_code").alias("__x"), "currency_key")
-    d = F.broadcast(dates.select(F.col("full_date").alias("__d"), "date_key"))
-    j = (t.join(u, t.user_id == u.__u, "left")
-          .join(m, t.merchant == m.__m, "left")
-          .join(c, t.category == c.__c, "left")
-          .join(x, t.currency == x.__x, "left")
-          .join(d, F.to_date(t.timestamp) == d.__d, "left"))
+    for name, table in dimensions.items():
+        if name == "date":
+            value = F.to_date("timestamp")
+            members = F.broadcast(table.select(F.col("full_date").alias("__member"), "date_key"))
+        else:
+            column, member, key = LOOKUPS[name]
+            value = F.col(column)
+            members = table.filter(F.col("is_current")).select(F.col(member).alias("__member"), key)
+        j = j.join(members, value == F.col("__member"), "left").drop("__member")
     return j
 
 

@@ -42,10 +42,11 @@ def _with_previous(df: DataFrame, part: list[str], month: str, value: str, out:
     return df.withColumn(out, F.when(F.col(month).isNotNull() & (prev_m == _month_before(F.col(month))), prev_v))
 
 
-def _facts_with_users(w: Warehouse, how: str = "inner") -> DataFrame:
+def _facts_with_users(w: Warehouse, *dimensions: str, how: str = "inner") -> DataFrame:
+    """Facts with their user's attributes, and the keys of further dimensions."""
     u = w.dim_users.select(F.col("user_key").alias("__uk"), "age_group", "income_bracket",
                            "customer_tier", "risk_profile", "state", "region")
-    f = w.fct_transactions
+    f = w.facts_with("user", *dimensions)
     return f.join(u, f.user_key == u.__uk, how)
 
 
@@ -102,7 +103,7 @@ def source_spending_comparison(w: Warehouse) -> DataFrame:
 
 
 def source_value_by_user(w: Warehouse) -> DataFrame:
-    f = w.fct_transactions.filter(F.col("user_key").isNotNull())
+    f = w.facts_with("user").filter(F.col("user_key").isNotNull())
     g = f.groupBy("user_key", "user_id").agg(
         _sum0(F.when(F.col("source_system") == BATCH, F.col("amount"))).alias("batch_amount"),
         _sum0(F.when(F.col("source_system") == STREAM, F.col("amount"))).alias("stream_amount"))
@@ -144,7 +145,7 @@ def user_source_journey(w: Warehouse) -> DataFrame:
 
 
 def stream_vs_batch_by_tier(w: Warehouse) -> DataFrame:
-    j = _facts_with_users(w, "left")
+    j = _facts_with_users(w, how="left")
     tier = F.when(F.col("__uk").isNull(), F.lit("unknown")).otherwise(F.col("customer_tier"))
     g = j.withColumn("customer_tier", tier).groupBy("customer_tier", "source_system").agg(
         F.count(F.lit(1)).alias("transaction_count"),
@@ -162,7 +163,7 @@ def stream_vs_batch_by_tier(w: Warehouse) -> DataFrame:
 # ---------------------------------------------------------------- customer segments
 
 def segment_category_revenue(w: Warehouse) -> DataFrame:
-    j = _category_group_of_key(_facts_with_users(w), w)
+    j = _category_group_of_key(_facts_with_users(w, "category"), w)
     g = j.groupBy("category_group", "customer_tier", "income_bracket").agg(
         F.count(F.lit(1)).alias("transaction_count"), _sum("amount").alias("total_amount"))
     rank = F.dense_rank().over(Window.partitionBy("category_group").orderBy(F.col("total_amount").desc_nulls_last()))
@@ -182,7 +183,7 @@ def spending_by_demographics(w: Warehouse) -> DataFrame:
 
 
 def lifetime_value_by_risk_profile(w: Warehouse) -> DataFrame:
-    per_user = w.fct_transactions.filter(F.col("user_key").isNotNull()).groupBy("user_key").agg(
+    per_user = w.facts_with("user").filter(F.col("user_key").isNotNull()).groupBy("user_key").agg(
         F.sum("amount").alias("__ltv"))
     u = w.dim_users.select("user_key", "risk_profile")
     ltv = u.join(per_user, "user_key", "left").withColumn("ltv", F.coalesce("__ltv", F.lit(0)).cast(SUM_TYPE))
@@ -210,7 +211,7 @@ def segment_growth_rates(w: Warehouse) -> DataFrame:
 
 
 def category_trend_by_region(w: Warehouse) -> DataFrame:
-    f = w.fct_transactions.filter(F.col("timestamp").isNotNull())
+    f = w.facts_with("user", "category").filter(F.col("timestamp").isNotNull())
     u = w.dim_users.select(F.col("user_key").alias("__uk"), F.col("region").alias("__region"))
     j = f.join(u, f.user_key == u.__uk, "left")
     j = _category_group_of_key(j, w).withColumn(
@@ -224,7 +225,7 @@ def category_trend_by_region(w: Warehouse) -> DataFrame:
 
 
 def volume_by_hour_and_region(w: Warehouse) -> DataFrame:
-    f = w.fct_transactions.filter(F.col("timestamp").isNotNull())
+    f = w.facts_with("user").filter(F.col("timestamp").isNotNull())
     u = w.dim_users.select(F.col("user_key").alias("__uk"), F.col("region").alias("__region"))
     j = f.join(u, f.user_key == u.__uk, "left")
     region = F.when(F.col("__uk").isNull(), F.lit("Unknown")).otherwise(F.col("__region"))
@@ -233,7 +234,7 @@ def volume_by_hour_and_region(w: Warehouse) -> DataFrame:
 
 
 def risk_profile_by_merchant_type(w: Warehouse) -> DataFrame:
-    j = _facts_with_users(w)
+    j = _facts_with_users(w, "merchant")
     m = w.dim_merchants.select(F.col("merchant_key").alias("__mk"), F.col("business_type").alias("__bt"))
     j = j.join(m, j.merchant_key == m.__mk, "left").withColumn(
         "business_type", F.coalesce("__bt", F.lit("other")))
@@ -264,7 +265,7 @@ def high_risk_geography(w: Warehouse) -> DataFrame:
 # ---------------------------------------------------------------- calendar reports
 
 def fiscal_quarter_revenue(w: Warehouse) -> DataFrame:
-    f = w.fct_transactions
+    f = w.facts_with("date", "category")
     d = F.broadcast(w.dim_dates.select(F.col("date_key").alias("__dk"), "fiscal_year", "fiscal_quarter"))
     j = _category_group_of_key(f.join(d, f.date_key == d.__dk, "inner"), w)
     return j.groupBy("fiscal_year", "fiscal_quarter", "category_group").agg(
@@ -275,7 +276,7 @@ def fiscal_quarter_revenue(w: Warehouse) -> DataFrame:
 
 
 def day_type_spend(w: Warehouse) -> DataFrame:
-    f = w.fct_transactions
+    f = w.facts_with("date")
     d = F.broadcast(w.dim_dates.select(F.col("date_key").alias("__dk"), "full_date", "is_weekend", "is_holiday"))
     j = f.join(d, f.date_key == d.__dk, "left")
     day_type = (F.when(F.col("__dk").isNull(), "outside_calendar")
@@ -291,7 +292,7 @@ def registration_cohort_retention(w: Warehouse) -> DataFrame:
     users = w.dim_users.filter(F.col("registration_date").isNotNull()).select(
         "user_key", F.trunc(F.to_date("registration_date"), "month").alias("cohort_month"))
     sizes = users.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    active = (w.fct_transactions.filter(F.col("user_key").isNotNull() & F.col("timestamp").isNotNull())
+    active = (w.facts_with("user").filter(F.col("user_key").isNotNull() & F.col("timestamp").isNotNull())
               .select("user_key", F.trunc(F.to_date("timestamp"), "month").alias("__m")).distinct())
     j = active.join(users, "user_key", "inner")
     months = ((F.year("__m") - F.year("cohort_month")) * 12 + F.month("__m") - F.month("cohort_month"))
@@ -306,12 +307,13 @@ def registration_cohort_retention(w: Warehouse) -> DataFrame:
 
 def top_risk_merchants(w: Warehouse, top: int = 100) -> DataFrame:
     """The ``top`` merchants of the highest rating present, by money passing through."""
+    facts = w.facts_with("merchant")
     m = w.dim_merchants.filter(F.col("merchant_id").isNotNull()).select(
         "merchant_key", "merchant_id", "business_type", "risk_rating",
         rules.risk_level_rank("risk_rating").alias("__lvl"))
     best = m.agg(F.min("__lvl").alias("__best"))
     m = m.join(F.broadcast(best), F.col("__lvl") == F.col("__best"), "inner")
-    f = w.fct_transactions.filter(F.col("merchant_key").isNotNull()).groupBy("merchant_key").agg(
+    f = facts.filter(F.col("merchant_key").isNotNull()).groupBy("merchant_key").agg(
         F.count(F.lit(1)).alias("transaction_count"), _sum(F.abs("amount")).alias("gross_amount"))
     j = m.join(f, "merchant_key", "left").select(
         "merchant_id", "business_type", "risk_rating",

@@ -91,20 +91,24 @@ class Warehouse:
         return dimensions.dim_dates(self.spark, self.as_of)
 
     # facts
-    @cached_property
-    def keyed_transactions(self) -> DataFrame:
-        """Core rows with natural values and dimension keys side by side.
+    def facts_with(self, *dimensions: str) -> DataFrame:
+        """Core rows with natural values and the keys of the named dimensions side by side.
 
-        The core table and three dimensions all read the unified staging with
-        different columns, so Spark cannot reuse one exchange for them; the
-        staging is written once instead of reading and shuffling the raw
-        tables four times.
+        The merchant, category and currency dimensions read the unified staging,
+        as the core table does, but with different columns, so Spark cannot reuse
+        one exchange for them. For these the staging is written once instead of
+        reading and shuffling the raw tables again for each.
         """
-        if "int_transactions" not in self.__dict__:
+        if {"merchant", "category", "currency"} & set(dimensions) and "int_transactions" not in self.__dict__:
             self.share("stg_transactions_unified")
-        return facts.attach_keys(
-            self.int_transactions, self.dim_users, self.dim_merchants, self.dim_categories,
-            self.dim_currencies, self.dim_dates)
+        tables = {"user": "dim_users", "merchant": "dim_merchants", "category": "dim_categories",
+                  "currency": "dim_currencies", "date": "dim_dates"}
+        return facts.attach_keys(self.int_transactions, {name: getattr(self, tables[name]) for name in dimensions})
+
+    @cached_property
+    def keyed_transactions(self) -> DataFrame:
+        """Core rows with the keys of all dimensions."""
+        return self.facts_with("user", "merchant", "category", "currency", "date")
 
     @cached_property
     def fct_transactions(self) -> DataFrame:

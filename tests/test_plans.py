@@ -56,3 +56,8 @@ def _unpartitioned_windows(df) -> int:
 def test_the_top_k_report_is_the_only_global_ordering(spark, sf_dir):
     # Its window ranks at most 100 rows after the top-k limit.
     assert _unpartitioned_windows(jobs.top_risk_merchants(spark, sf_dir)) == 1
+
+
+def test_reports_look_up_only_the_keys_they_use(spark, sf_dir):
+    plan = jobs.segment_category_revenue(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "category_key" in plan and "merchant_key" not in plan and "date_key" not in plan

@@ -19,7 +19,7 @@ READS_USER_HISTORY = {
     "source_value_by_user", "stream_vs_batch_by_tier", "segment_category_revenue", "spending_by_demographics",
     "lifetime_value_by_risk_profile", "segment_growth_rates", "category_trend_by_region",
     "volume_by_hour_and_region", "risk_profile_by_merchant_type", "high_risk_geography",
-    "fiscal_quarter_revenue", "day_type_spend", "registration_cohort_retention", "top_risk_merchants",
+    "registration_cohort_retention",
     "unusual_spending_users", "dim_locations", "dim_user_segments", "user_category_bridge",
     "quality_report", "referential_integrity_checks"}
 ALL_SQL = {**REFERENCE_SQL, **REPORT_SQL, **LANDING_SQL, **TOPIC_SQL, **REPLAY_SQL, **CSV_SQL}
