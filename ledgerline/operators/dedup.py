@@ -18,8 +18,3 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     """One row per ``keys``: the first row under ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
-
-
-def with_rank(df: DataFrame, keys: list[str], order: list[Column], name: str) -> DataFrame:
-    """Add the 1-based ``row_number`` of each row within its key."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

@@ -29,24 +29,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
 
 
-def append_unseen(spark: SparkSession, source: DataFrame, path: str, key: str,
-                  partition_by: list[str] | None = None) -> int:
-    """Append the rows of ``source`` with unseen ``key`` to the table at ``path``.
-
-    The first run writes everything. The new rows are counted from the written
-    files themselves, so the count is exact even though the anti join, were it
-    evaluated again, would now see its own output.
-    """
-    writer_opts = {"partitionBy": partition_by} if partition_by else {}
-    if not table_exists(spark, path):
-        source.write.mode("overwrite").parquet(path, **writer_opts)
-        return spark.read.parquet(path).count()
-    before = spark.read.parquet(path).count()
-    fresh = new_keys_only(source, spark.read.parquet(path), key)
-    fresh.write.mode("append").parquet(path, **writer_opts)
-    return spark.read.parquet(path).count() - before
-
-
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite the table at ``path``, one file per partition value."""
     df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 REPORT_SCHEMA = "table_name string, column_name string, check_name string, failures bigint"
@@ -65,10 +65,8 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame],
     return reduce(DataFrame.unionByName, parts)
 
 
-def raise_on_failures(report: DataFrame) -> DataFrame:
-    """Raise ``QualityCheckFailed`` listing the failing checks; else return the report."""
-    failing = report.filter(F.col("failures") > 0).collect()
+def raise_on_failures(failing: list[Row]) -> None:
+    """Raise ``QualityCheckFailed`` listing the failing checks, if there are any."""
     if failing:
         names = ", ".join(f"{r.table_name}.{r.column_name} {r.check_name} ({r.failures})" for r in failing)
         raise QualityCheckFailed(f"quality checks failed: {names}")
-    return report

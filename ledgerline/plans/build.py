@@ -11,7 +11,7 @@ the tables as views.
 
 The incremental tables live outside the per-build folders: the transaction
 table only ever gains unseen hash keys, and the daily metrics table replaces
-only the date partitions touched by rows added in this build.
+only the date partitions that do not count all stored transactions.
 """
 
 from __future__ import annotations
@@ -79,8 +79,8 @@ def build(spark: SparkSession, raw_folder: str, out_folder: str, as_of=None, str
     ``QualityCheckFailed`` at the first failing layer instead. The check
     results are written with the build as the ``quality_report`` table.
 
-    ``metrics_mode``: ``refresh`` recomputes every date touched by rows added
-    in this build; ``append`` only adds groups whose metric key is new and
+    ``metrics_mode``: ``refresh`` recomputes every date that gained rows since
+    its metrics were written; ``append`` only adds groups whose metric key is new and
     never updates existing ones.
     """
     w = Warehouse(spark, raw_folder, as_of)
@@ -112,12 +112,11 @@ def build(spark: SparkSession, raw_folder: str, out_folder: str, as_of=None, str
                 # Dependents read the written table instead of recomputing it.
                 source.__dict__[name] = table
             checks = [c for c in audits.DECLARED_CHECKS if c[0] == name]
-            report = run_checks(spark, {name: table}, checks) if checks else None
-            if report is not None:
-                reports.append(report.collect())
-            failing = report.filter(F.col("failures") > 0).collect() if report is not None else []
-            if strict and failing:
-                raise_on_failures(report)
+            results = run_checks(spark, {name: table}, checks).collect() if checks else []
+            reports.append(results)
+            failing = [r for r in results if r.failures > 0]
+            if strict:
+                raise_on_failures(failing)
             if failing:
                 failures[name] = "; ".join(f"{r.column_name} {r.check_name} ({r.failures})" for r in failing)
                 status[name] = FAILED
@@ -151,7 +150,6 @@ def _update_incremental(spark: SparkSession, w: Warehouse, name: str, out_folder
         else:
             added = new_keys_only(w.int_transactions, spark.read.parquet(tx_path), "hash_key").checkpoint()
             added.write.mode("append").parquet(tx_path)
-            state["added_dates"] = added.select("transaction_date").distinct()
         return tx_path
     tx = spark.read.parquet(tx_path)
     if not table_exists(spark, metrics_path):
@@ -161,13 +159,25 @@ def _update_incremental(spark: SparkSession, w: Warehouse, name: str, out_folder
         fresh = new_keys_only(core.int_transactions_metrics(tx, w.as_of), stored, "metric_key").checkpoint()
         fresh.repartition("transaction_date").write.mode("append").partitionBy("transaction_date").parquet(metrics_path)
     else:
-        touched = state.get("added_dates")
-        if touched is not None:
-            hit = tx.join(touched, tx.transaction_date.eqNullSafe(touched.transaction_date), "left_semi")
-            replace_partitions(core.int_transactions_metrics(hit, w.as_of), metrics_path, ["transaction_date"])
+        stale = stale_dates(tx, spark.read.parquet(metrics_path)).checkpoint()
+        hit = tx.join(stale, tx.transaction_date.eqNullSafe(stale.stale_date), "left_semi")
+        replace_partitions(core.int_transactions_metrics(hit, w.as_of), metrics_path, ["transaction_date"])
     return metrics_path
 
 
+def stale_dates(tx: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Dates whose metrics do not count all stored transactions.
+
+    The transaction table only gains rows, so equal counts mean that nothing was
+    added. Both counts come from the stored tables: a build that was stopped
+    between the two is made good by the next one.
+    """
+    counted = metrics.groupBy(F.col("transaction_date").alias("__d")).agg(F.sum("transaction_count").alias("__counted"))
+    stored = tx.groupBy(F.col("transaction_date").alias("stale_date")).agg(F.count(F.lit(1)).alias("__stored"))
+    j = stored.join(counted, F.col("stale_date").eqNullSafe(F.col("__d")), "left")
+    return j.filter(~F.col("__stored").eqNullSafe(F.col("__counted"))).select("stale_date")
+
+
 def _publish(spark: SparkSession, published_dir: str, layer: str, tables: dict[str, str], as_of: dt.datetime) -> None:
     """Record this build's tables as the layer's current version and register them as views.
 

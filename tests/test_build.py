@@ -24,6 +24,24 @@ def test_build_publishes_clean_tables_and_blocks_downstream(spark, sf_dir, tmp_p
     assert build.published_tables(spark, out)["dim_dates"] != published["dim_dates"]
 
 
+def test_metrics_catch_up_after_a_build_that_stopped_half_way(spark, sf_dir, tmp_path):
+    from ledgerline.plans.replay import CutoffWarehouse
+    from ledgerline.plans.warehouse import Warehouse
+
+    out, cut = str(tmp_path / "warehouse"), dt.datetime(2026, 6, 1)
+    early, late = CutoffWarehouse(spark, sf_dir, cut, cut), Warehouse(spark, sf_dir)
+    for name in ["int_transactions", "int_transactions_metrics"]:
+        build._update_incremental(spark, early, name, out, {})
+    # This build stops before it comes to the metrics; the next one finds no new transactions.
+    build._update_incremental(spark, late, "int_transactions", out, {})
+    for name in ["int_transactions", "int_transactions_metrics"]:
+        build._update_incremental(spark, Warehouse(spark, sf_dir), name, out, {})
+    tx = spark.read.parquet(f"{out}/core/int_transactions")
+    metrics = spark.read.parquet(f"{out}/core/int_transactions_metrics")
+    assert metrics.agg({"transaction_count": "sum"}).collect()[0][0] == tx.count()
+    assert build.stale_dates(tx, metrics).isEmpty()
+
+
 def test_metrics_append_mode_adds_only_new_metric_keys(spark, tmp_path):
     from ledgerline.plans.replay import CutoffWarehouse
     from ledgerline.sources.tables import RAW_BATCH_SCHEMA, RAW_STREAM_SCHEMA, RAW_USERS_SCHEMA
