@@ -115,7 +115,6 @@ class Encoder(PieceCache):
         super().__init__()
         self.vocabulary, self.lexicon = vocabulary, lexicon
         self.special = vocabulary.special_pattern()
-        self.pieces: dict[str, list[int]] = {}
 
     def value(self, stretch: str) -> bytes:
         found = self.lexicon.find(stretch.encode()) if self.lexicon else None
