@@ -5,9 +5,11 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 
@@ -112,6 +114,102 @@ class Vocabulary:
         return [t for t in tokens if t != GONE]
 
 
+def by_length(words: pa.Array, rows: np.ndarray, before: bytes = b"") -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of words of equal length, each group with a matrix of their bytes, which ``before`` precedes."""
+    offsets = np.frombuffer(words.buffers()[1], dtype=np.int64)[words.offset:words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2] or b"", dtype=np.uint8)
+    lengths = np.diff(offsets)[rows]
+    order = np.argsort(lengths, kind="stable")
+    for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
+        if len(group):
+            raw = np.empty((len(group), len(before) + lengths[group[0]]), dtype=np.uint8)
+            raw[:, :len(before)] = np.frombuffer(before, dtype=np.uint8)
+            raw[:, len(before):] = data[offsets[rows[group]][:, None] + np.arange(lengths[group[0]])]
+            yield rows[group], raw
+
+
+class TokenRuns:
+    """A run of token ids for each of ``size`` words, by the word's number."""
+
+    def __init__(self, size: int) -> None:
+        self.starts, self.lengths = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
+        self.parts, self.total = [np.empty(0, dtype=np.int32)], 0
+
+    def add(self, rows: np.ndarray, tokens: np.ndarray, lengths: np.ndarray | int) -> None:
+        """``tokens``: the runs of these rows, one after the other."""
+        self.lengths[rows] = lengths
+        self.starts[rows] = self.total + np.cumsum(self.lengths[rows]) - self.lengths[rows]
+        self.parts.append(tokens)
+        self.total += len(tokens)
+
+    def take(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of a sequence of words, and after how many tokens each word ends."""
+        return gather(np.concatenate(self.parts), self.starts[words], self.lengths[words])
+
+
+def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of an array, one after the other, and where each of them ends."""
+    ends = np.cumsum(lengths, dtype=np.int64)
+    return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)], ends
+
+
+class BatchMerger:
+    """Merges many pieces at once, with the same result as ``Vocabulary.merge``.
+
+    Pieces of one length form a matrix with a row each. Every round merges one
+    pair in every row, so the rows keep a common length, and rows without a
+    pair to merge leave.
+    """
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+        self.byte_ids, self.merged = (np.array(x, dtype=np.int32) for x in (vocabulary.byte_ids, vocabulary.merged))
+        self.size, self.never = len(vocabulary.token_bytes), len(vocabulary.merged)
+        pairs = np.array(list(vocabulary.ranks), dtype=np.int64).reshape(-1, 2)
+        keys, ranks = pairs[:, 0] * self.size + pairs[:, 1], np.fromiter(vocabulary.ranks.values(), dtype=np.int32)
+        order = np.argsort(keys)
+        # One more key than any pair has, so that every search ends inside the table.
+        self.keys, self.ranks = np.append(keys[order], self.size ** 2), np.append(ranks[order], np.int32(self.never))
+        self.byte_ranks = self._rank(np.repeat(self.byte_ids, 256), np.tile(self.byte_ids, 256))
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of tokens; ``never`` for those that don't merge."""
+        keys = left.astype(np.int64) * self.size + right
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.ranks[at], np.int32(self.never))
+
+    def merge(self, groups: Iterable[tuple[np.ndarray, np.ndarray]], runs: TokenRuns) -> None:
+        """Add the tokens of non-empty pieces, grouped by length."""
+        for rows, raw in groups:
+            if raw.shape[1] > LONG_PIECE:
+                for row, piece in zip(rows, raw):
+                    tokens = np.array(self.vocabulary.merge(piece.tobytes()), dtype=np.int32)
+                    runs.add(np.array([row]), tokens, len(tokens))
+                continue
+            for places, tokens in self._rounds(raw):
+                runs.add(rows[places], tokens.ravel(), tokens.shape[1])
+
+    def _rounds(self, raw: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Finished rows: their places in the input, and their tokens."""
+        places, tokens = np.arange(len(raw)), self.byte_ids[raw]
+        ranks = self.byte_ranks[raw[:, :-1].astype(np.int32) * 256 + raw[:, 1:]]
+        while ranks.shape[1] and len(places):
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(at)), at]
+            open_rows = best != self.never
+            yield places[~open_rows], tokens[~open_rows]
+            places, tokens, ranks, at, best = (x[open_rows] for x in (places, tokens, ranks, at, best))
+            rows, width = np.arange(len(places)), tokens.shape[1]
+            tokens[rows, at] = self.merged[best]
+            tokens = tokens[np.arange(width) != at[:, None] + 1].reshape(len(rows), width - 1)
+            ranks = ranks[np.arange(width - 1) != at[:, None]].reshape(len(rows), width - 2)
+            for first in (at - 1, at):
+                inside = (first >= 0) & (first < width - 2)
+                row, left = rows[inside], first[inside]
+                ranks[row, left] = self._rank(tokens[row, left], tokens[row, left + 1])
+        yield places, tokens
+
+
 def kept_on_worker(shared: Broadcast, make: Callable):
     """``make(data)`` of a broadcast ``{"data": data}``, built once per Python worker.
 

@@ -17,12 +17,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.byte_bpe import PIECES, PieceCache, Vocabulary, kept_on_worker, stretches
+from ledgerline.llm.byte_bpe import (INNER_SPACE, PIECES, BatchMerger, TokenRuns, Vocabulary, by_length, gather,
+                                     kept_on_worker, stretches)
 from ledgerline.llm.common import limit_text_batches, small_batches, text_or_empty
 from ledgerline.settings import new_work_folder
 
@@ -64,75 +66,113 @@ def compile_lexicon(entries: Iterable[tuple[bytes, list[int]]]) -> bytes:
         ends.append(len(ids))
     settle(0)
 
-    labels, targets, skips, first = bytearray(), array("i"), array("i"), array("i", [0])
-    for final, arcs in states:
+    arcs, targets, skips = array("i"), array("i"), array("i")
+    for state, (final, leaving) in enumerate(states):
         passed = int(final)
-        for label, target in arcs:
-            labels.append(label)
+        for label, target in leaving:
+            arcs.append(state * 256 + label)
             targets.append(target)
             skips.append(passed)
             passed += words_below[target]
-        first.append(len(labels))
-    finals = bytes(final for final, _ in states)
-    tables = [first, targets, skips, ends, ids]
-    head = struct.pack("<7i", *map(len, tables), len(labels), len(finals))
-    return head + b"".join(t.tobytes() for t in tables) + bytes(labels) + finals
+    finals = array("i", (final for final, _ in states))
+    tables = [arcs, targets, skips, finals, ends, ids]
+    return struct.pack("<6i", *map(len, tables)) + b"".join(t.tobytes() for t in tables)
 
 
 class Lexicon:
-    """A compiled lexicon, mapped into memory."""
+    """A compiled lexicon, mapped into memory.
+
+    An arc's key is its state times 256 plus its byte. Keys ascend, so the arcs
+    of many words are found with one search.
+    """
 
     def __init__(self, buffer: mmap.mmap | bytes) -> None:
-        *lengths, n_labels, n_finals = struct.unpack_from("<7i", buffer)
-        at, view, tables = struct.calcsize("<7i"), memoryview(buffer), []
-        for length in lengths:
-            tables.append(view[at:at + 4 * length].cast("i"))
+        at, tables = struct.calcsize("<6i"), []
+        for length in struct.unpack_from("<6i", buffer):
+            tables.append(np.frombuffer(buffer, dtype=np.int32, count=length, offset=at))
             at += 4 * length
-        self.first, self.targets, self.skips, self.ends, self.ids = tables
-        self.buffer, self.labels, self.finals = buffer, at, view[at + n_labels:at + n_labels + n_finals]
+        self.arcs, self.targets, self.skips, self.finals, self.ends, self.ids = tables
 
     @classmethod
     def open(cls, path: str) -> Lexicon:
         with open(path, "rb") as file:
             return cls(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
 
-    def find(self, word: bytes) -> bytes | None:
-        """The packed ids of a word, or None if the lexicon doesn't hold it."""
-        state, place, base = len(self.finals) - 1, 0, self.labels
-        for i in range(len(word)):
-            arc = self.buffer.find(word[i:i + 1], base + self.first[state], base + self.first[state + 1]) - base
-            if arc < 0:
-                return None
-            place += self.skips[arc]
-            state = self.targets[arc]
-        return self.ids[self.ends[place]:self.ends[place + 1]].tobytes() if self.finals[state] else None
-
-
-class Encoder(PieceCache):
-    """Packed token ids by word: looked up in the lexicon, or merged."""
+    def find(self, groups: Iterable[tuple[np.ndarray, np.ndarray]], runs: TokenRuns) -> None:
+        """Add the ids of those words, grouped by length, that the lexicon holds."""
+        for words, raw in groups if len(self.arcs) else ():
+            rows, places = np.arange(len(raw)), np.zeros(len(raw), dtype=np.int32)
+            states = np.full(len(raw), len(self.finals) - 1, dtype=np.int32)
+            for column in range(raw.shape[1]):
+                keys = states * 256 + raw[rows, column]
+                arcs = np.minimum(np.searchsorted(self.arcs, keys), len(self.arcs) - 1)
+                known = self.arcs[arcs] == keys
+                rows, arcs = rows[known], arcs[known]
+                places, states = places[known] + self.skips[arcs], self.targets[arcs]
+            held = self.finals[states] == 1
+            starts = self.ends[places[held]]
+            lengths = self.ends[places[held] + 1] - starts
+            runs.add(words[rows[held]], gather(self.ids, starts, lengths)[0], lengths)
+
+
+class Encoder:
+    """Token ids of texts.
+
+    Texts are cut at single spaces, which costs less than the split pattern,
+    and each distinct word of a batch is looked up in the lexicon or merged.
+    That gives the same pieces unless a space stands inside a longer stretch of
+    white space. Such texts, and those with special tokens, go through the
+    pattern as a whole, as does what stands before the first space.
+    """
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None) -> None:
-        super().__init__()
-        self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.special = vocabulary.special_pattern()
-
-    def value(self, stretch: str) -> bytes:
-        found = self.lexicon.find(stretch.encode()) if self.lexicon else None
-        return array("i", self.merged(stretch)).tobytes() if found is None else found
-
-    def merged(self, stretch: str) -> list[int]:
-        return [t for piece in PIECES.findall(stretch) for t in self.vocabulary.merge(piece.encode())]
-
-    def encode(self, text: str) -> bytes:
-        packed: list[bytes] = []
-        for _, part, special in stretches(text, self.special):
-            if special:
-                packed.append(array("i", [self.vocabulary.special[part]]).tobytes())
-            else:
-                first, words = self.words(part)
-                packed.append(self.value(first))
-                packed.extend(map(self.__getitem__, words))
-        return b"".join(packed)
+        self.merger, self.lexicon = BatchMerger(vocabulary), lexicon
+        self.special_ids, self.special = vocabulary.special, vocabulary.special_pattern()
+
+    def split_and_merge(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts by the split pattern, one after the other, and where each text ends."""
+        pieces, ends = [], [0]
+        for text in texts:
+            for _, part, special in stretches(text, self.special):
+                pieces.extend([part] if special else PIECES.findall(part))
+            ends.append(len(pieces))
+        coded = pa.array(pieces, pa.large_string()).dictionary_encode()
+        distinct = coded.dictionary
+        runs = TokenRuns(len(distinct))
+        self.merger.merge(by_length(distinct, np.arange(len(distinct))), runs)
+        for text, token in self.special_ids.items():
+            # The pattern never yields the text of a special token, as that is cut out before.
+            if (row := distinct.index(text).as_py()) >= 0:
+                runs.add(np.array([row]), np.array([token], dtype=np.int32), 1)
+        ids, piece_ends = runs.take(coded.indices.to_numpy())
+        return ids, np.concatenate([[0], piece_ends])[ends[1:]]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after the other, and where each text ends. Null texts have none."""
+        plain, firsts = [], []
+        for text in texts.to_pylist():
+            whole = not text or INNER_SPACE.search(text) or self.special and self.special.search(text)
+            plain.append("" if whole else text)
+            firsts.append(text or "" if whole else text.partition(" ")[0])
+        words = pc.split_pattern(pa.array(plain, pa.large_string()), " ")
+        text_ends = words.offsets.to_numpy().astype(np.int64)
+        coded = words.flatten().dictionary_encode()
+        distinct, order = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+        order[text_ends[:-1]] = len(distinct) + np.arange(len(firsts))
+
+        runs = TokenRuns(len(distinct) + len(firsts))
+        if self.lexicon:
+            self.lexicon.find(by_length(distinct, np.arange(len(distinct)), b" "), runs)
+        unknown = runs.lengths[:len(distinct)] == 0
+        # Letters after one space are one piece, which needs no pattern.
+        letters = pc.utf8_is_alpha(distinct).to_numpy(False).astype(bool)
+        self.merger.merge(by_length(distinct, np.flatnonzero(unknown & letters), b" "), runs)
+        others = np.flatnonzero(unknown & ~letters)
+        stretched = [" " + word for word in distinct.take(pa.array(others)).to_pylist()] + firsts
+        ids, ends = self.split_and_merge(stretched)
+        runs.add(np.concatenate([others, np.arange(len(distinct), len(runs.lengths))]), ids, np.diff(ends, prepend=0))
+        ids, ends = runs.take(order)
+        return ids, np.concatenate([[0], ends])[text_ends[1:]]
 
 
 def frequent_words(docs: DataFrame, limit: int, text_col: str = "text") -> list[str]:
@@ -145,7 +185,9 @@ def frequent_words(docs: DataFrame, limit: int, text_col: str = "text") -> list[
 def ship_lexicon(spark: SparkSession, words: Iterable[str], vocabulary: Vocabulary) -> str:
     """Compile words as they stand after a space, and give the file to every executor. Returns its name."""
     encoder = Encoder(vocabulary)
-    compiled = compile_lexicon((w.encode(), encoder.merged(w)) for w in sorted({" " + w for w in words}, key=str.encode))
+    entries = sorted({" " + w for w in words}, key=str.encode)
+    ids, ends = encoder.split_and_merge(entries)
+    compiled = compile_lexicon((w.encode(), array("i", run.tolist())) for w, run in zip(entries, np.split(ids, ends)))
     name = f"lexicon-{uuid.uuid4().hex}.bin"
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{new_work_folder(spark, 'lexicon')}/{name}")
@@ -179,10 +221,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 5
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept_on_worker(shared, lambda data: Encoder(Vocabulary(**data), Lexicon.open(SparkFiles.get(name))))
         for batch in small_batches(batches):
-            packed = [encoder.encode(t or "") for t in batch.column(text_at).to_pylist()]
-            ends = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed], dtype=np.int64)]).astype(np.int32)
-            ids = pa.array(np.frombuffer(b"".join(packed), dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(ends), ids)],
+            ids, ends = encoder.encode(batch.column(text_at))
+            ends = pa.array(np.concatenate([[0], ends]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, pa.array(ids))],
                                              names=[*batch.schema.names, ids_col])
 
     return rows.mapInArrow(encode, T.StructType([*rows.schema.fields, T.StructField(ids_col, T.ArrayType(T.IntegerType()))]))
@@ -199,12 +240,17 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.token_bytes)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = dict(enumerate(shared.value))
+        known = pa.array(shared.value, pa.large_binary())
         for batch in small_batches(batches):
             ids = batch.column(batch.num_columns - 1)
-            values, ends = ids.flatten().to_pylist(), np.cumsum(ids.value_lengths().fill_null(0).to_numpy(False)).tolist()
-            texts = [b"".join([known.get(t, b"") for t in values[start:end]]).decode("utf-8", "replace")
-                     for start, end in zip([0, *ends], ends)]
+            tokens = ids.flatten()
+            inside = pc.and_(pc.greater_equal(tokens, 0), pc.less(tokens, len(known)))
+            _, starts, data = known.take(tokens.filter(inside)).buffers()
+            # Where each text ends: first in tokens, then in bytes.
+            ends = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(False))]).astype(np.int64)
+            kept = np.concatenate([[0], np.cumsum(inside.fill_null(False).to_numpy(False))])[ends].astype(np.int64)
+            cuts = np.frombuffer(starts, dtype=np.int64)[kept].tolist()
+            texts = [str(data[start:end], "utf-8", "replace") for start, end in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())],
                                              names=[*batch.schema.names[:-1], text_col])
 

@@ -3,10 +3,12 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from ledgerline.llm import domain_loss, lexicon, queries, threshold_search, token_counts, toxicity
+from ledgerline.llm.byte_bpe import BatchMerger, TokenRuns, by_length
 
 TEXTS = [None, "", " ", "Hello world, it's 12 o'clock", "a  b   c \n\n d\t \n e", "x<|endoftext|> y<|endoftext|>", "ünïcödé 日本語 😀\u0000",
          "a" * 5000, "the quick " * 400, "don't'll  'S ", "Hello world, it's 12 o'clock"]
@@ -41,6 +43,15 @@ def test_prefix_table_counts_every_prefix(vocabulary):
         assert counter.prefix_table(piece) == [len(vocabulary.merge(piece[:i])) for i in range(len(piece) + 1)]
 
 
+def test_pieces_merged_together_equal_those_merged_alone(vocabulary):
+    random = np.random.default_rng(3)
+    pieces = {" thinking".encode(), b"a", b"a" * 99, b"a" * 300, " naïveté".encode()}
+    pieces |= {bytes(random.choice(list(b" aeinrst\xc3\xa9"), n).tolist()) for n in random.integers(1, 30, 2000)}
+    pieces, runs = sorted(pieces), TokenRuns(len(pieces))
+    BatchMerger(vocabulary).merge(by_length(pa.array(pieces, pa.large_binary()), np.arange(len(pieces))), runs)
+    assert [runs.take(np.array([i]))[0].tolist() for i in range(len(pieces))] == [vocabulary.merge(p) for p in pieces]
+
+
 @pytest.mark.parametrize("words", [0, 3, 1000])
 def test_round_trip_with_any_lexicon(spark, docs, vocabulary, library, words):
     encoded = lexicon.encode_texts(docs, vocabulary, lexicon_words=words)
@@ -52,8 +63,11 @@ def test_round_trip_with_any_lexicon(spark, docs, vocabulary, library, words):
 def test_lexicon_shares_endings_and_finds_only_its_words():
     words = {b"king": [1], b"kings": [2, 3], b"ring": [], b"rings": [4]}
     compiled = lexicon.Lexicon(lexicon.compile_lexicon(sorted(words.items())))
-    assert {w: list(np.frombuffer(compiled.find(w), np.int32)) for w in words} == words
-    assert compiled.find(b"kin") is None and compiled.find(b"kingss") is None and compiled.find(b"") is None
+    asked = [*words, b"kin", b"kingss", b""]
+    for held, want in ((compiled, [*words.values(), [], [], []]), (lexicon.Lexicon(lexicon.compile_lexicon([])), [[]] * 7)):
+        runs = TokenRuns(len(asked))
+        held.find(by_length(pa.array(asked, pa.large_binary()), np.arange(len(asked))), runs)
+        assert [runs.take(np.array([i]))[0].tolist() for i in range(len(asked))] == want
     assert len(compiled.finals) == 6
 
 
