@@ -104,6 +104,8 @@ class Lexicon:
             rows, places = np.arange(len(raw)), np.zeros(len(raw), dtype=np.int32)
             states = np.full(len(raw), len(self.finals) - 1, dtype=np.int32)
             for column in range(raw.shape[1]):
+                if not len(rows):
+                    break
                 keys = states * 256 + raw[rows, column]
                 arcs = np.minimum(np.searchsorted(self.arcs, keys), len(self.arcs) - 1)
                 known = self.arcs[arcs] == keys
@@ -152,8 +154,8 @@ class Encoder:
         plain, firsts = [], []
         for text in texts.to_pylist():
             whole = not text or INNER_SPACE.search(text) or self.special and self.special.search(text)
-            plain.append("" if whole else text)
             firsts.append(text or "" if whole else text.partition(" ")[0])
+            plain.append("" if whole else text[len(firsts[-1]):])
         words = pc.split_pattern(pa.array(plain, pa.large_string()), " ")
         text_ends = words.offsets.to_numpy().astype(np.int64)
         coded = words.flatten().dictionary_encode()
