@@ -1,6 +1,7 @@
 """Token counts, encoding, nearest vectors and models, against other libraries and brute force."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -96,10 +97,41 @@ def test_search_stops_before_the_end_of_its_lists():
 def test_domain_loss_prefers_texts_like_the_target(spark):
     rows = [(i, "the cat sat on the mat " * 5 if i % 2 else "stocks fell as rates rose again " * 5) for i in range(40)] + [(40, None), (41, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r.doc_id: r for r in domain_loss.score_domain(docs, docs.filter("doc_id < 20 AND doc_id % 2 = 1"), words=20, endings=4).collect()}
+    got = {r.doc_id: r for r in domain_loss.score_domain(docs, docs.filter("doc_id < 20 AND doc_id % 2 = 1"), frequent=5).collect()}
     assert max(got[i].difference for i in range(21, 40, 2)) < 0 < min(got[i].difference for i in range(0, 40, 2))
     assert got[40].n_words == got[41].n_words == 0 and got[40].difference == 0
-    assert domain_loss.score_domain(docs.limit(0), docs.limit(0), words=20, endings=4).count() == 0
+    assert domain_loss.score_domain(docs.limit(0), docs.limit(0), frequent=5).count() == 0
+
+
+def bigram_differences(texts, wanted):
+    """Loss differences from plain dictionaries of all words and pairs."""
+    rows = [["", *t.split(), ""] for t in texts]
+    models = []
+    for chosen in (wanted, range(len(texts))):
+        pairs = Counter(p for i in chosen for p in zip(rows[i], rows[i][1:]))
+        single = Counter(w for i in chosen for w in rows[i][1:])
+        models.append((pairs, single, sum(single.values())))
+    total, distinct = models[0][2], len(models[1][1])
+
+    def loss(row, pairs, single, size):
+        scale = total / size
+        chances = [(scale * pairs[a, b] + 50 * (scale * single[b] + 1) / (total + distinct)) / (scale * single[a] + 50) for a, b in zip(row, row[1:])]
+        return -np.mean(np.log(chances))
+
+    return [loss(row, *models[0]) - loss(row, *models[1]) for row in rows]
+
+
+@pytest.mark.parametrize("frequent", [0, 3, 1000])
+def test_domain_loss_counts_every_word(spark, monkeypatch, frequent):
+    monkeypatch.setattr(domain_loss, "GROUP_WORDS", 300)
+    random = np.random.default_rng(4)
+    # Rare subject words with the same endings: only the whole words tell the two subjects apart.
+    subjects = [[f"{start}{i}ation" for i in range(30)] for start in ("gen", "tax")]
+    texts = [" ".join(random.permutation([*random.choice(subjects[i % 2], 6), *["the", "of", "and"] * 4])) for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.difference for r in domain_loss.score_domain(docs, docs.filter("doc_id < 60 AND doc_id % 2 = 0"), frequent).collect()}
+    assert [got[i] for i in range(80)] == pytest.approx(bigram_differences(texts, range(0, 60, 2)), abs=1e-5)
+    assert max(got[i] for i in range(60, 80, 2)) < min(got[i] for i in range(61, 80, 2))
 
 
 def test_gradients_match_finite_differences():
