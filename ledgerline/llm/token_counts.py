@@ -4,23 +4,28 @@ For one piece of text, a table over its prefixes holds each prefix's last token
 and number of tokens. A prefix ends in the one token that is compatible with the
 last token of what comes before it, so the table grows by one look-back per
 byte, and the piece is never encoded again for another length. A text's counts
-are the running sum over its pieces, which answers how many tokens a prefix has
-and how much of a text fits into a budget.
+are the running sum over its pieces. They are returned for every character, so any
+prefix and any budget can be looked up later without the text.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from operator import sub
 
+import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.byte_bpe import PIECES, PieceCache, Vocabulary, kept_on_worker, stretches
-from ledgerline.llm.common import text_or_empty
+from ledgerline.llm.common import small_batches, text_or_empty
 
 END = -1
+SPACES = regex.compile(r"\s{2,}")
+LAST_WORD = regex.compile(r"(?r)\s*\S*\Z")
 
 
 class PrefixCounter(PieceCache):
@@ -67,49 +72,64 @@ class PrefixCounter(PieceCache):
             last.append(token)
         return counts
 
-    def value(self, stretch: str) -> int:
-        return sum(self.prefix_table(piece.encode())[-1] for piece in PIECES.findall(stretch))
-
-    def count(self, text: str) -> int:
-        """Tokens of a whole text."""
-        total = 0
-        for _, part, special in stretches(text, self.special):
-            if special:
-                total += 1
-            else:
-                first, words = self.words(part)
-                total += self.value(first) + sum(map(self.__getitem__, words))
-        return total
-
-    def fitting(self, text: str, budget: int) -> int:
-        """Characters of the longest run of leading pieces that takes at most ``budget`` tokens."""
-        used = 0
+    def character_table(self, piece: str) -> list[int]:
+        """Token counts after each character of a piece."""
+        raw = piece.encode()
+        table = self.prefix_table(raw)[1:]
+        if piece in ("'re", "'ve", "'ll"):
+            # Without its last letter it is no contraction, but a sign and a letter.
+            table[1] = 2
+        if len(raw) == len(piece):
+            return table
+        # A character ends where the next byte starts another one.
+        return [n for n, following in zip(table, [*raw[1:], 0]) if following & 0xC0 != 0x80]
+
+    def value(self, stretch: str) -> bytes:
+        """By how much each character changes the token count, as 32-bit numbers."""
+        counts = [0]
+        for piece in PIECES.findall(stretch):
+            used = counts[-1]
+            counts += [used + n for n in self.character_table(piece)]
+        return array("i", map(sub, counts[1:], counts)).tobytes()
+
+    def running(self, text: str) -> np.ndarray:
+        """Tokens of text[:0], text[:1], ... up to the whole text."""
+        counts = np.zeros(len(text) + 1, dtype=np.int32)
+        before = ""
         for start, part, special in stretches(text, self.special):
+            end = start + len(part)
             if special:
-                used += 1
-                if used > budget:
-                    return start
+                # A special token that is cut short is text like any other, and continues the word before it.
+                word = LAST_WORD.search(before).group()
+                for i in range(1, len(part)):
+                    tail = sum(self.prefix_table(p.encode())[-1] for p in PIECES.findall(word + part[:i]))
+                    counts[start + i] = counts[start - len(word)] + tail
+                counts[end], before = counts[start] + 1, ""
                 continue
             first, words = self.words(part)
-            at, stretch = start, first
-            for count, following in zip(chain([self.value(first)], map(self.__getitem__, words)), chain(words, [""])):
-                if used + count > budget:
-                    for piece in PIECES.finditer(stretch):
-                        used += self.prefix_table(piece.group().encode())[-1]
-                        if used > budget:
-                            return at + piece.start()
-                used += count
-                at, stretch = at + len(stretch), " " + following
-        return len(text)
+            changes = np.frombuffer(b"".join([self.value(first), *map(self.__getitem__, words)]), dtype=np.int32)
+            counts[start + 1:end + 1] = counts[start] + np.cumsum(changes)
+            for found in SPACES.finditer(part):
+                # Where a prefix ends in white space, that is one piece; before a word, the last space belongs to the word.
+                at = start + found.start()
+                counts[at + 1:start + found.end() + 1] = counts[at] + self.character_table(found.group())
+            before = part
+        return counts
+
+
+def fitting(counts: np.ndarray, budget: int) -> int:
+    """Characters of the longest prefix that takes at most ``budget`` tokens, given a text's running counts."""
+    return int(np.flatnonzero(counts <= budget)[-1])
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """Per row: the id, ``n_bytes``, ``n_tokens``, ``over_limit`` and ``fitting_chars``.
+    """Per row: the id, ``n_bytes``, ``n_tokens``, ``over_limit``, ``fitting_chars`` and ``prefix_tokens``.
 
     ``over_limit`` tells whether the text has more than ``limit`` tokens, and
-    ``fitting_chars`` how many characters to keep to stay within it, cut
-    between pieces (words, numbers, signs).
+    ``fitting_chars`` how many characters can be kept at most to stay within
+    it. ``prefix_tokens`` holds the tokens of the first 0, 1, 2, ... characters,
+    which answers the same for any other limit or prefix.
 
     A null text counts as empty and has no tokens. Repeated rows and null ids
     are counted like any other; other columns are ignored.
@@ -118,17 +138,18 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int, id_col: st
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = kept_on_worker(shared, lambda data: PrefixCounter(Vocabulary(**data)))
-        for batch in batches:
-            texts = batch.column(2).to_pylist()
-            totals = [counter.count(t) for t in texts]
-            fitting = [len(t) if n <= limit else counter.fitting(t, limit) for t, n in zip(texts, totals)]
+        for batch in small_batches(batches):
+            running = [counter.running(t) for t in batch.column(2).to_pylist()]
+            totals = np.array([counts[-1] for counts in running], dtype=np.int64)
+            ends = np.cumsum([0, *map(len, running)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(totals, pa.int64()),
-                 pa.array([n > limit for n in totals], pa.bool_()), pa.array(fitting, pa.int64())],
-                names=["id", "n_bytes", "n_tokens", "over_limit", "fitting_chars"])
+                [batch.column(0), batch.column(1), pa.array(totals), pa.array(totals > limit),
+                 pa.array([fitting(counts, limit) for counts in running], pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(running)))],
+                names=["id", "n_bytes", "n_tokens", "over_limit", "fitting_chars", "prefix_tokens"])
 
     text = text_or_empty(text_col)
     rows = docs.select(F.col(id_col).alias("id"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return (rows.mapInArrow(count, f"id {kind}, n_bytes long, n_tokens long, over_limit boolean, fitting_chars long")
+    return (rows.mapInArrow(count, f"id {kind}, n_bytes long, n_tokens long, over_limit boolean, fitting_chars long, prefix_tokens array<int>")
             .withColumnRenamed("id", id_col))

@@ -38,6 +38,16 @@ def test_counts_equal_the_library(spark, docs, vocabulary, library):
         assert len(library.encode(text[:r.fitting_chars], add_special_tokens=False).ids) <= 20
 
 
+def test_running_counts_answer_every_prefix_and_budget(spark, vocabulary, library):
+    texts = ["we'll  see\n they've \n\n 12 naïve 日本 😀!!<|endoftext|> y ", "don't  <|endoftext|>", "qzxj" * 30, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in token_counts.count_tokens(docs, vocabulary, limit=7).collect():
+        text = texts[r.doc_id]
+        want = [len(library.encode(text[:i], add_special_tokens=False).ids) for i in range(len(text) + 1)]
+        assert r.prefix_tokens == want
+        assert r.fitting_chars == max(i for i, n in enumerate(want) if n <= 7)
+
+
 def test_prefix_table_counts_every_prefix(vocabulary):
     counter = token_counts.PrefixCounter(vocabulary)
     for piece in (b" thinking", b"aaaaaaaaaaa", " naïveté".encode(), b" otherwhish"):
