@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (bag_minhash, domain_loss, exact_dedup, lexicon, mixing, preference_format, sharding,
-                            threshold_search, token_counts, toxicity)
+from ledgerline.llm import (bag_minhash, domain_loss, exact_dedup, hard_negatives, lexicon, mixing, preference_format,
+                            repeated_passages, sharding, threshold_search, token_counts, toxicity, turn_repair)
 from ledgerline.llm.byte_bpe import Vocabulary
 from ledgerline.llm.common import broadcast_if_small, table, text_or_empty
 
@@ -84,11 +84,16 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return bag_minhash.near_copies(table(spark, folder, "documents"))
 
 
+def integer_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors scaled to integers (``id``, ``label``, ``vector``), without those that hold a null or no finite number."""
+    odd = "exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
+    return (table(spark, folder, "embeddings").filter(f"NOT {odd}")
+            .select(F.col("vec_id").alias("id"), "label", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every 50th vector, the five others with the highest inner product after scaling to integers."""
-    finite = "exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
-    vectors = (table(spark, folder, "embeddings").filter(f"NOT {finite}")
-               .select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")))
+    vectors = integer_vectors(spark, folder)
     found = threshold_search.nearest(vectors, vectors.filter("id % 50 = 0"), NEIGHBOURS)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
@@ -119,3 +124,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     scored = toxicity.score_texts(docs, toxicity_network(spark, docs, folder))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """What is wrong with every conversation, and its cheapest repair."""
+    return turn_repair.repair_report(turns)
+
+
+def hard_negatives_of(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector and each of its five best matches."""
+    return hard_negatives.mine_negatives(vectors, vectors.filter("id % 100 = 0"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in an earlier one, in runs of 50 or more, and a digest of the others."""
+    kept = repeated_passages.remove_repeats(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
