@@ -3,13 +3,15 @@
 Every run of 50 words is a window, and a word goes if a window that covers it also stands
 in a document with a smaller id. To find these windows:
 
-1. Each window picks one of its phrases of 25 words, by the phrases' hashes alone, so equal
-   windows pick the same one. About one phrase in thirteen is picked at all. Those that
+1. Each window picks one of its phrases of 12 words, by the phrases' hashes alone, so equal
+   windows pick the same one. About one phrase in twenty is picked at all. Those that
    several documents picked recur.
 2. Documents with recurring phrases pass in runs of bounded size. Each run's phrases are
    compiled into an Aho-Corasick automaton, which finds every place where they occur in the
-   run. A word is five letters of a hash there, three characters long.
-3. Windows whose phrase was found are counted by document, and the smallest id wins.
+   run. A word is a code of three letters there.
+3. Neighbouring windows that picked the same occurrence form a stretch. Where a whole stretch
+   stands in an earlier document, all its windows go. Only at the edges of a passage, where
+   a phrase lies in several different stretches, are single windows compared.
 
 Nothing is compared in pairs, and no automaton grows with the corpus.
 """
@@ -25,29 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import saved, small_batches
-from ledgerline.llm.shingles import BASE, WordHasher, mix
+from ledgerline.llm.shingles import WordHasher, mix
 
 # A word's code: three letters of 32 kinds. The first comes from an alphabet of its own, which tells where words begin.
 CODE_LETTERS, CODE_BITS = 3, 5
-# Words that one automaton covers.
-RUN_WORDS = 1 << 20
-
-
-def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of all runs of ``size`` words, put together from runs of 1, 2, 4, ... words."""
-    whole, covered, part, length = None, 0, words, 1
-    while length <= size:
-        power = np.uint64(pow(BASE, length, 1 << 64))
-        if size & length:
-            if whole is None:
-                whole = part
-            else:
-                count = len(part) - covered
-                whole = whole[:max(count, 0)] * power + part[covered:]
-            covered += length
-        part = part[:-length] * power + part[length:] if len(part) > length else part[:0]
-        length *= 2
-    return mix(whole)
+# Compressed text that one automaton covers.
+RUN_BYTES = 1 << 22
 
 
 def picked_phrases(phrases: np.ndarray, window: int, phrase: int) -> np.ndarray:
@@ -68,14 +53,25 @@ class Windows:
     def __init__(self, texts: pa.Array, hasher: WordHasher, window: int, phrase: int) -> None:
         self.words, self.ends = hasher.words(texts)
         self.phrase = phrase
-        self.starts = np.empty(0, dtype=np.int64)
+        self.powers = hasher.up, hasher.down
+        self.sums = [self._sums(self.words), self._sums(mix(self.words))]
+        starts = np.arange(max(len(self.words) - window + 1, 0))
+        last = np.repeat(self.ends[1:], np.diff(self.ends))[:len(starts)]
+        # Windows don't run from one text into the next.
+        self.starts = starts[starts + window <= last]
         self.picked = self.starts
-        if len(self.words) >= window:
-            last = np.repeat(self.ends[1:], np.diff(self.ends))[:len(self.words) - window + 1]
-            self.phrases = run_hashes(self.words, phrase)
-            # Windows don't run from one text into the next.
-            self.starts = np.flatnonzero(np.arange(len(last)) + window <= last)
-            self.picked = picked_phrases(self.phrases, window, phrase)[self.starts]
+        if len(starts):
+            begins = np.arange(len(self.words) - phrase + 1)
+            self.picked = picked_phrases(self.hashes(begins, begins + phrase), window, phrase)[self.starts]
+
+    def _sums(self, words: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(words) + 1, dtype=np.uint64)
+        np.cumsum(words * self.powers[0][:len(words)], out=sums[1:])
+        return sums
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray, which: int = 0) -> np.ndarray:
+        """Hashes of the words from each start up to its end; ``which`` chooses between two independent ones."""
+        return mix((self.sums[which][ends] - self.sums[which][starts]) * self.powers[1][starts])
 
     def text_of(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.ends, places, side="right") - 1
@@ -111,40 +107,87 @@ def _recurring_phrases(docs: DataFrame, window: int, phrase: int) -> DataFrame:
             windows = Windows(batch.column("text"), hasher, window, phrase)
             places = np.unique(windows.picked)
             text = windows.text_of(places)
-            hashes = windows.phrases[places] if len(places) else places
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), batch.column("id").take(pa.array(text)), batch.column("version").take(pa.array(text)),
-                 pa.array((places - windows.ends[text]).astype(np.int32))], names=["phrase", "id", "version", "start"])
+                [pa.array(windows.hashes(places, places + phrase).view(np.int64)), batch.column("id").take(pa.array(text)),
+                 batch.column("version").take(pa.array(text)), pa.array((places - windows.ends[text]).astype(np.int32))],
+                names=["phrase", "id", "version", "start"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    picked = saved(docs.mapInArrow(pick, f"phrase long, id {kind}, version int, start int"))
+    picked = docs.mapInArrow(pick, f"phrase long, id {kind}, version int, start int")
     recurring = picked.groupBy("phrase").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").select("phrase")
     return picked.join(recurring, "phrase", "left_semi").groupBy("id", "version").agg(F.collect_set("start").alias("known"))
 
 
-def _recurring_windows(docs: DataFrame, phrases: DataFrame, window: int, phrase: int) -> DataFrame:
-    """The windows around recurring phrases: two hashes (``a``, ``b``), the document and the first word."""
+def _stretches(texts: DataFrame, phrases: DataFrame, window: int, phrase: int) -> DataFrame:
+    """Stretches of windows around recurring phrases.
+
+    Columns: ``a`` and ``b`` (hashes of the stretch), ``phrase``, the document, the first word,
+    the number of windows, and two hashes of each (``windows``, one after the other).
+    """
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for run in _runs(small_batches(batches), RUN_WORDS * 8):
-            windows = Windows(run.column("text"), hasher, window, phrase)
+        for run in _runs(small_batches(batches), RUN_BYTES):
+            windows = Windows(_unpacked(run), hasher, window, phrase)
             known = run.column("known")
             starts = np.asarray(known.values)[known.offsets[0].as_py():known.offsets[-1].as_py()]
-            lengths = np.diff(np.asarray(known.offsets))
-            found = windows.occurrences(starts + np.repeat(windows.ends[:-1], lengths))
-            places = windows.starts[found[windows.picked]]
-            text = windows.text_of(places)
-            first = run_hashes(windows.words, window)[places]
-            second = run_hashes(mix(windows.words), window)[places]
+            found = windows.occurrences(starts + np.repeat(windows.ends[:-1], np.diff(np.asarray(known.offsets))))
+            chosen = found[windows.picked]
+            places, picked = windows.starts[chosen], windows.picked[chosen]
+            new = np.flatnonzero(np.diff(picked, prepend=-1))
+            counts = np.diff(new, append=len(picked))
+            first, until = places[new], places[new] + counts - 1 + window
+            text = windows.text_of(first)
+            pairs = np.stack([windows.hashes(places, places + window, i) for i in (0, 1)], axis=1).ravel()
+            columns = [windows.hashes(first, until), windows.hashes(first, until, 1), windows.hashes(picked[new], picked[new] + phrase)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(first.view(np.int64)), pa.array(second.view(np.int64)), run.column("id").take(pa.array(text)),
-                 run.column("version").take(pa.array(text)), pa.array((places - windows.ends[text]).astype(np.int32))],
-                names=["a", "b", "id", "version", "start"])
+                [*[pa.array(c.view(np.int64)) for c in columns], run.column("id").take(pa.array(text)),
+                 run.column("version").take(pa.array(text)), pa.array((first - windows.ends[text]).astype(np.int32)),
+                 pa.array(counts.astype(np.int32)),
+                 pa.ListArray.from_arrays(pa.array(np.append(2 * new, 2 * len(picked)).astype(np.int32)), pa.array(pairs.view(np.int64)))],
+                names=["a", "b", "phrase", "id", "version", "start", "count", "windows"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return (docs.join(phrases, ["id", "version"]).select("id", "version", "text", "known")
-            .mapInArrow(locate, f"a long, b long, id {kind}, version int, start int"))
+    kind = texts.schema["id"].dataType.simpleString()
+    return (texts.join(phrases, ["id", "version"]).select("id", "version", "size", "packed", "known")
+            .mapInArrow(locate, f"a long, b long, phrase long, id {kind}, version int, start int, count int, windows array<long>"))
+
+
+def _repeats(stretches: DataFrame) -> DataFrame:
+    """The windows of every text that an earlier document holds: ``starts`` and ``counts`` of neighbouring ones."""
+    contents = saved(stretches.groupBy("a", "b").agg(F.min("id").alias("first"), F.first("phrase").alias("phrase"),
+                                                     F.first("windows").alias("windows")))
+    # A phrase that lies in equal stretches only has no single windows to compare.
+    mixed = contents.groupBy("phrase").agg(F.min("first").alias("low"), F.max("first").alias("high")).filter("low < high").select("phrase")
+    single = (contents.join(mixed, "phrase", "left_semi")
+              .select("a", "b", "first", F.posexplode(F.expr("transform(sequence(0, size(windows) - 1, 2), i -> "
+                                                             "struct(windows[i] AS c, windows[i + 1] AS d))")).alias("at", "window")))
+    earliest = (single.groupBy("window").agg(F.min("first").alias("earliest"), F.max("first").alias("latest"))
+                .filter("earliest < latest").select("window", "earliest"))
+    edges = single.join(earliest, "window").filter("earliest < first").groupBy("a", "b").agg(F.collect_set("at").alias("edges"))
+    placed = (stretches.select("a", "b", "id", "version", "start", "count")
+              .join(contents.select("a", "b", "first").join(edges, ["a", "b"], "left"), ["a", "b"]))
+    whole = F.array(F.struct(F.col("start"), F.col("count")))
+    some = F.transform("edges", lambda at: F.struct((F.col("start") + at).alias("start"), F.lit(1).alias("count")))
+    return (placed.select("id", "version", F.explode(F.when(F.col("first") < F.col("id"), whole).otherwise(some)).alias("run"))
+            .groupBy("id", "version").agg(F.collect_list("run").alias("runs"))
+            .select("id", "version", F.col("runs.start").alias("starts"), F.col("runs.count").alias("counts")))
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """Texts as compressed bytes, which halves what their shuffles write."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = [text.as_buffer() for text in batch.column("text").cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("version"), pa.array([r.size for r in raw], pa.int64()),
+                 pa.array([pa.compress(r, codec="zstd", asbytes=True) for r in raw], pa.binary())], names=["id", "version", "size", "packed"])
+
+    return docs.mapInArrow(pack, f"id {docs.schema['id'].dataType.simpleString()}, version int, size long, packed binary")
+
+
+def _unpacked(batch: pa.RecordBatch) -> pa.Array:
+    return pa.array([pa.decompress(packed.as_buffer(), size, codec="zstd", asbytes=True) if size else b""
+                     for packed, size in zip(batch.column("packed"), batch.column("size").to_pylist())], pa.binary())
 
 
 def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -173,32 +216,28 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     # Texts that share an id are told apart by a checksum.
     texts = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("version"), F.coalesce(text_col, F.lit("")).alias("text"))
-    phrase = (window + 1) // 2
-    known = texts.filter("id IS NOT NULL")
-    windows = saved(_recurring_windows(known, _recurring_phrases(known, window, phrase), window, phrase))
-    first = windows.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    repeats = (windows.join(first.select("a", "b", "first"), ["a", "b"]).filter("first < id")
-               .groupBy("id", "version").agg(F.collect_set("start").alias("repeats")))
+    phrase, packed, known = max(1, window // 4), _packed(texts), texts.filter("id IS NOT NULL")
+    repeats = _repeats(saved(_stretches(_packed(known), _recurring_phrases(known, window, phrase), window, phrase)))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            counts, removed, kept = [], [], []
-            for text, starts in zip(batch.column("text"), batch.column("repeats")):
+            totals, removed, kept = [], [], []
+            for text, starts, counts in zip(_unpacked(batch), batch.column("starts"), batch.column("counts")):
                 # Splits bytes at ASCII white space only.
-                words = text.as_py().encode().split()
-                counts.append(len(words))
+                words = text.as_py().split()
+                totals.append(len(words))
                 if starts.is_valid:
                     change = np.zeros(len(words) + 1, dtype=np.int64)
-                    places = np.asarray(starts.values)
-                    change[places] += 1
-                    change[places + window] -= 1
+                    first = np.asarray(starts.values)
+                    np.add.at(change, first, 1)
+                    np.add.at(change, first + np.asarray(counts.values) - 1 + window, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()]
-                removed.append(counts[-1] - len(words))
+                removed.append(totals[-1] - len(words))
                 kept.append(b" ".join(words))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()),
                                               pa.array(kept, pa.binary()).cast(pa.string())],
                                              names=["id", "n_words", "n_removed", "kept_text"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return (texts.join(repeats, ["id", "version"], "left").select("id", "text", "repeats")
+    return (packed.join(repeats, ["id", "version"], "left").select("id", "size", "packed", "starts", "counts")
             .mapInArrow(strip, f"id {kind}, n_words long, n_removed long, kept_text string").withColumnRenamed("id", id_col))

@@ -118,9 +118,9 @@ def test_repair_report(spark):
         return hashlib.sha256("\n".join(lines).encode()).hexdigest()
 
     assert got == {
-        1: (2, 1, 1, 1, 2, 9, "KKDDKI", digest("user:Hi.", "assistant:Hello!", "user:Why", "assistant:")),
+        # To keep the last question and add an answer costs as much as to drop it.
+        1: (2, 1, 1, 1, 2, 9, "KKDDD", digest("user:Hi.", "assistant:Hello!")),
         2: (0, 0, 0, 0, 1, 2, "KKR", digest("system:Be kind.", "user:Well?", "assistant:Yes.\n")),
         3: (0, 1, 0, 0, 0, 3, "D", digest()),
-        # To keep the question and add an answer costs as much.
         None: (0, 0, 0, 1, 0, 3, "D", digest())}
     assert turn_repair.repair_report(table.limit(0)).collect() == []
