@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.settings import shared_folder
+from ledgerline.settings import new_work_folder, shared_folder
 
 # Largest number of rows of a small table that is sent to every executor.
 BROADCAST_ROWS = 100_000
@@ -23,6 +23,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like ``saved``, but as a Parquet table: smaller on disk, and later reads take only the columns they need."""
+    path = new_work_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table for broadcasting if it has at most ``limit`` rows.
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import saved, small_batches
+from ledgerline.llm.common import small_batches, written
 from ledgerline.llm.shingles import WordHasher, mix
 
 # A word's code: three letters of 32 kinds. The first comes from an alphabet of its own, which tells where words begin.
@@ -53,8 +53,9 @@ class Windows:
     def __init__(self, texts: pa.Array, hasher: WordHasher, window: int, phrase: int) -> None:
         self.words, self.ends = hasher.words(texts)
         self.phrase = phrase
-        self.powers = hasher.up, hasher.down
-        self.sums = [self._sums(self.words), self._sums(mix(self.words))]
+        self.down = hasher.down
+        self.sums = np.zeros(len(self.words) + 1, dtype=np.uint64)
+        np.cumsum(self.words * hasher.up[:len(self.words)], out=self.sums[1:])
         starts = np.arange(max(len(self.words) - window + 1, 0))
         last = np.repeat(self.ends[1:], np.diff(self.ends))[:len(starts)]
         # Windows don't run from one text into the next.
@@ -64,14 +65,9 @@ class Windows:
             begins = np.arange(len(self.words) - phrase + 1)
             self.picked = picked_phrases(self.hashes(begins, begins + phrase), window, phrase)[self.starts]
 
-    def _sums(self, words: np.ndarray) -> np.ndarray:
-        sums = np.zeros(len(words) + 1, dtype=np.uint64)
-        np.cumsum(words * self.powers[0][:len(words)], out=sums[1:])
-        return sums
-
-    def hashes(self, starts: np.ndarray, ends: np.ndarray, which: int = 0) -> np.ndarray:
-        """Hashes of the words from each start up to its end; ``which`` chooses between two independent ones."""
-        return mix((self.sums[which][ends] - self.sums[which][starts]) * self.powers[1][starts])
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the words from each start up to its end."""
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
     def text_of(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.ends, places, side="right") - 1
@@ -121,8 +117,8 @@ def _recurring_phrases(docs: DataFrame, window: int, phrase: int) -> DataFrame:
 def _stretches(texts: DataFrame, phrases: DataFrame, window: int, phrase: int) -> DataFrame:
     """Stretches of windows around recurring phrases.
 
-    Columns: ``a`` and ``b`` (hashes of the stretch), ``phrase``, the document, the first word,
-    the number of windows, and two hashes of each (``windows``, one after the other).
+    Columns: hashes of the picked ``phrase`` and of the whole stretch (``content``), which together
+    identify its text, the document, the first word, the number of windows and a hash of each.
     """
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,34 +134,33 @@ def _stretches(texts: DataFrame, phrases: DataFrame, window: int, phrase: int) -
             counts = np.diff(new, append=len(picked))
             first, until = places[new], places[new] + counts - 1 + window
             text = windows.text_of(first)
-            pairs = np.stack([windows.hashes(places, places + window, i) for i in (0, 1)], axis=1).ravel()
-            columns = [windows.hashes(first, until), windows.hashes(first, until, 1), windows.hashes(picked[new], picked[new] + phrase)]
+            columns = [windows.hashes(picked[new], picked[new] + phrase), windows.hashes(first, until)]
             yield pa.RecordBatch.from_arrays(
                 [*[pa.array(c.view(np.int64)) for c in columns], run.column("id").take(pa.array(text)),
                  run.column("version").take(pa.array(text)), pa.array((first - windows.ends[text]).astype(np.int32)),
                  pa.array(counts.astype(np.int32)),
-                 pa.ListArray.from_arrays(pa.array(np.append(2 * new, 2 * len(picked)).astype(np.int32)), pa.array(pairs.view(np.int64)))],
-                names=["a", "b", "phrase", "id", "version", "start", "count", "windows"])
+                 pa.ListArray.from_arrays(pa.array(np.append(new, len(picked)).astype(np.int32)),
+                                            pa.array(windows.hashes(places, places + window).view(np.int64)))],
+                names=["phrase", "content", "id", "version", "start", "count", "windows"])
 
     kind = texts.schema["id"].dataType.simpleString()
     return (texts.join(phrases, ["id", "version"]).select("id", "version", "size", "packed", "known")
-            .mapInArrow(locate, f"a long, b long, phrase long, id {kind}, version int, start int, count int, windows array<long>"))
+            .mapInArrow(locate, f"phrase long, content long, id {kind}, version int, start int, count int, windows array<long>"))
 
 
 def _repeats(stretches: DataFrame) -> DataFrame:
     """The windows of every text that an earlier document holds: ``starts`` and ``counts`` of neighbouring ones."""
-    contents = saved(stretches.groupBy("a", "b").agg(F.min("id").alias("first"), F.first("phrase").alias("phrase"),
-                                                     F.first("windows").alias("windows")))
+    contents = written(stretches.groupBy("phrase", "content").agg(F.min("id").alias("first"), F.first("windows").alias("windows")))
     # A phrase that lies in equal stretches only has no single windows to compare.
     mixed = contents.groupBy("phrase").agg(F.min("first").alias("low"), F.max("first").alias("high")).filter("low < high").select("phrase")
     single = (contents.join(mixed, "phrase", "left_semi")
-              .select("a", "b", "first", F.posexplode(F.expr("transform(sequence(0, size(windows) - 1, 2), i -> "
-                                                             "struct(windows[i] AS c, windows[i + 1] AS d))")).alias("at", "window")))
-    earliest = (single.groupBy("window").agg(F.min("first").alias("earliest"), F.max("first").alias("latest"))
-                .filter("earliest < latest").select("window", "earliest"))
-    edges = single.join(earliest, "window").filter("earliest < first").groupBy("a", "b").agg(F.collect_set("at").alias("edges"))
-    placed = (stretches.select("a", "b", "id", "version", "start", "count")
-              .join(contents.select("a", "b", "first").join(edges, ["a", "b"], "left"), ["a", "b"]))
+              .select("phrase", "content", "first", F.posexplode("windows").alias("at", "window")))
+    earliest = (single.groupBy("phrase", "window").agg(F.min("first").alias("earliest"), F.max("first").alias("latest"))
+                .filter("earliest < latest").select("phrase", "window", "earliest"))
+    edges = (single.join(earliest, ["phrase", "window"]).filter("earliest < first")
+             .groupBy("phrase", "content").agg(F.collect_set("at").alias("edges")))
+    placed = (stretches.select("phrase", "content", "id", "version", "start", "count")
+              .join(contents.select("phrase", "content", "first").join(edges, ["phrase", "content"], "left"), ["phrase", "content"]))
     whole = F.array(F.struct(F.col("start"), F.col("count")))
     some = F.transform("edges", lambda at: F.struct((F.col("start") + at).alias("start"), F.lit(1).alias("count")))
     return (placed.select("id", "version", F.explode(F.when(F.col("first") < F.col("id"), whole).otherwise(some)).alias("run"))
@@ -217,7 +212,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Texts that share an id are told apart by a checksum.
     texts = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("version"), F.coalesce(text_col, F.lit("")).alias("text"))
     phrase, packed, known = max(1, window // 4), _packed(texts), texts.filter("id IS NOT NULL")
-    repeats = _repeats(saved(_stretches(_packed(known), _recurring_phrases(known, window, phrase), window, phrase)))
+    repeats = _repeats(written(_stretches(_packed(known), _recurring_phrases(known, window, phrase), window, phrase)))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
