@@ -110,7 +110,8 @@ def _recurring_phrases(docs: DataFrame, window: int, phrase: int) -> DataFrame:
 
     kind = docs.schema["id"].dataType.simpleString()
     picked = docs.mapInArrow(pick, f"phrase long, id {kind}, version int, start int")
-    recurring = picked.groupBy("phrase").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").select("phrase")
+    # Stored before it is joined, as here and below only then Spark splits a phrase that very many texts hold.
+    recurring = written(picked.groupBy("phrase").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").select("phrase"))
     return picked.join(recurring, "phrase", "left_semi").groupBy("id", "version").agg(F.collect_set("start").alias("known"))
 
 
@@ -152,11 +153,11 @@ def _repeats(stretches: DataFrame) -> DataFrame:
     """The windows of every text that an earlier document holds: ``starts`` and ``counts`` of neighbouring ones."""
     contents = written(stretches.groupBy("phrase", "content").agg(F.min("id").alias("first"), F.first("windows").alias("windows")))
     # A phrase that lies in equal stretches only has no single windows to compare.
-    mixed = contents.groupBy("phrase").agg(F.min("first").alias("low"), F.max("first").alias("high")).filter("low < high").select("phrase")
+    mixed = written(contents.groupBy("phrase").agg(F.min("first").alias("low"), F.max("first").alias("high")).filter("low < high").select("phrase"))
     single = (contents.join(mixed, "phrase", "left_semi")
               .select("phrase", "content", "first", F.posexplode("windows").alias("at", "window")))
-    earliest = (single.groupBy("phrase", "window").agg(F.min("first").alias("earliest"), F.max("first").alias("latest"))
-                .filter("earliest < latest").select("phrase", "window", "earliest"))
+    earliest = written(single.groupBy("phrase", "window").agg(F.min("first").alias("earliest"), F.max("first").alias("latest"))
+                       .filter("earliest < latest").select("phrase", "window", "earliest"))
     edges = (single.join(earliest, ["phrase", "window"]).filter("earliest < first")
              .groupBy("phrase", "content").agg(F.collect_set("at").alias("edges")))
     placed = (stretches.select("phrase", "content", "id", "version", "start", "count")
