@@ -27,7 +27,8 @@ from ledgerline.llm.byte_bpe import kept_on_worker
 from ledgerline.llm.common import text_or_empty
 from ledgerline.llm.shingles import mix
 
-WINDOW, STRIDE = 48, 36
+# Every run of 25 words lies whole in some window.
+WINDOW, STRIDE = 48, 24
 TEXTS_AT_A_TIME = 500
 BUCKETS = 1 << 16
 WORD_DIMS, LETTER_DIMS, STATES = 4, 4, 8
@@ -43,7 +44,8 @@ def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of each word, and the buckets of its letter sequences with its edges marked (-1: none)."""
     width = max(map(len, words)) + 2
     letters = np.array([f"\x02{w}\x03" for w in words], dtype=f"U{width}").view(np.uint32).reshape(len(words), width).astype(np.uint64)
-    own, runs = np.zeros(len(words), dtype=np.uint64), []
+    # A word of signs alone may have no letter sequence at all.
+    own, runs = np.zeros(len(words), dtype=np.uint64), [np.full((len(words), 1), -1)]
     for i in range(width):
         own = np.where(letters[:, i] > 0, mix(own ^ letters[:, i]), own)
     for n in LETTER_RUNS:

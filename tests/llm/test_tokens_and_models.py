@@ -176,3 +176,17 @@ def test_toxicity_learns_words_and_finds_them_anywhere(spark):
     got = {r.doc_id: r for r in toxicity.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), network).collect()}
     assert [got[i].predicted for i in range(4)] == [1, 0, 0, 0]
     assert toxicity.train([], []).layers
+
+
+def test_toxicity_takes_texts_of_signs_only(spark):
+    # Texts made up for the test; words are stripped of signs, which leaves nothing of these.
+    signs = ["---", "!!! ???", "--- good", "", None]
+    network = toxicity.train(["!!!", "---", "...", "?"], [0, 1, 0, 1], passes=1)
+    assert toxicity.train(["good", "bad"] * 20, [0, 1] * 20, passes=2).layers
+    table = spark.createDataFrame(list(enumerate(["good", *signs])), "doc_id long, text string").coalesce(1)
+    scores = [r.score for r in toxicity.score_texts(table, network).collect()]
+    assert len(scores) == 6 and all(0 <= s <= 1 for s in scores)
+    words = toxicity.Words(network)
+    for text in ["good", *filter(None, signs)]:
+        words.windows([text])
+    assert toxicity.score_texts(table.limit(0), network).collect() == []
