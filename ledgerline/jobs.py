@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import audits, dimensions, reports
+from ledgerline.plans import audits, dimensions, histories, identities, reports
 from ledgerline.plans.warehouse import Warehouse
 
 
@@ -473,3 +473,26 @@ def merchant_spend_concentration(spark: SparkSession, folder: str, as_of=None) -
 def dispute_latency_by_reason(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Days from transaction to chargeback report, and fraud share, per reason and source."""
     return reports.dispute_latency_by_reason(Warehouse(spark, folder, as_of))
+
+
+# ---------------------------------------------------------------- account histories
+
+def fraud_history_features(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """What was known about user and merchant before each transaction, with the reviewed label."""
+    return histories.fraud_history_features(Warehouse(spark, folder, as_of))
+
+
+def tier_change_impact(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Spending in the 90 days before and after users moved to another customer tier."""
+    return histories.tier_change_impact(Warehouse(spark, folder, as_of))
+
+
+def account_statements(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Monthly balances per user and currency, quiet months included."""
+    return histories.account_statements(Warehouse(spark, folder, as_of))
+
+
+def user_identity_map(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """The person that each user id of the user files, batch and stream belongs to."""
+    w = Warehouse(spark, folder, as_of)
+    return identities.user_identity_map(w.raw("raw_users"), w.raw("raw_stream_tx"), w.raw("raw_batch_tx"))

@@ -228,14 +228,18 @@ def late_arrival_report(w: Warehouse) -> DataFrame:
 
 # ---------------------------------------------------------------- chargebacks
 
-def dispute_facts(w: Warehouse) -> DataFrame:
-    d = w.raw("disputes")
+def fraud_labels(disputes: DataFrame) -> DataFrame:
+    """Per disputed transaction: its reports and the latest reviewed outcome."""
     labelled_order = F.when(F.col("is_fraud").isNotNull(), F.struct("reported_at", "dispute_id"))
-    per_tx = d.groupBy("tx_id").agg(
+    return disputes.groupBy("tx_id").agg(
         F.count(F.lit(1)).alias("reports"),
         F.min("reported_at").alias("first_reported_at"),
         F.max("reported_at").alias("last_reported_at"),
         F.max_by("is_fraud", labelled_order).alias("is_fraud"))
+
+
+def dispute_facts(w: Warehouse) -> DataFrame:
+    per_tx = fraud_labels(w.raw("disputes"))
     x = cross_source_dedup(w).select(
         F.col("tx_id").alias("__tx"), "user_id", "merchant", "category", "currency", "amount",
         "timestamp", "source_system")

@@ -11,7 +11,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Default build time: after every load in the data the jobs are built for.
@@ -69,6 +69,13 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Compute a table once, as Parquet in the shared folder; later reads take only the columns they need."""
+    path = new_work_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_status(spark: SparkSession, path: str) -> str | None:
     """``"file"``, ``"folder"`` or None if there is nothing, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm

@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 RAW_TABLES = ["raw_stream_tx", "raw_batch_tx", "raw_users", "tx_landing", "tx_messages",
-              "incoming_lines", "disputes"]
+              "incoming_lines", "disputes", "live_tx"]
 
 
 def data_dir() -> str:
