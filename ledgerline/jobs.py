@@ -310,14 +310,20 @@ TOPIC_TABLE = "tx_messages.parquet"
 
 
 def _topic(spark: SparkSession, folder: str):
-    """The topic table as a stream, whether it is one file or a folder of part files."""
+    """The topic table as a stream."""
+    from ledgerline.streaming.consumer import TOPIC_SCHEMA
+
+    return _table_stream(spark, folder, TOPIC_TABLE, TOPIC_SCHEMA)
+
+
+def _table_stream(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
+    """A table as a stream, whether it is one file or a folder of part files."""
     from ledgerline.settings import path_status
-    from ledgerline.streaming.consumer import topic_stream
 
-    path = f"{folder}/{TOPIC_TABLE}"
+    reader, path = spark.readStream.schema(schema), f"{folder}/{table}"
     if path_status(spark, path) == "folder":
-        return topic_stream(spark, folder=path)
-    return topic_stream(spark, folder=folder, file_glob=TOPIC_TABLE)
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", table).parquet(folder)
 
 
 def _stream_folder(spark: SparkSession, purpose: str) -> str:
@@ -406,6 +412,16 @@ def stream_dedup_within_watermark(spark: SparkSession, folder: str, as_of=None)
     return dedup.records()
 
 
+def user_velocity_alerts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Hours in which a user paid far more often, or far more, than in the 30 days before."""
+    from ledgerline.streaming.velocity import LIVE_SCHEMA, VelocityAlerts
+
+    Warehouse(spark, folder, as_of)
+    alerts = VelocityAlerts(spark, _stream_folder(spark, "velocity-alerts"))
+    alerts.run(_table_stream(spark, folder, "live_tx.parquet", LIVE_SCHEMA))
+    return alerts.alerts()
+
+
 # ---------------------------------------------------------------- replays of nightly builds
 
 def int_transactions_load_replay(spark: SparkSession, folder: str, as_of=None) -> DataFrame:

@@ -176,6 +176,19 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 # ---------------------------------------------------------------- exact first record per tx_id
 
+# What the logs of ``FirstRecords`` and ``WindowedDedup`` hold; a topic without records leaves them without files.
+FIRST_LOG = (f"tx_id string, first struct<timestamp: timestamp, partition: int, offset: bigint, user_id: string, amount: {dec.AMOUNT_TYPE}, "
+             "currency: string, raw_timestamp: string>, copies bigint, batch_id bigint")
+DELTA_LOG = (f"event_date date, currency string, user_id string, d_count bigint, d_amount {dec.AMOUNT_TYPE}, d_amounts bigint, "
+             "batch_id bigint")
+RECORD_LOG = (f"tx_id string, partition int, offset bigint, timestamp timestamp, user_id string, amount {dec.AMOUNT_TYPE}, "
+              "currency string, batch_id bigint")
+
+
+def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if path_status(spark, path) else spark.createDataFrame([], schema)
+
+
 def first_record_state(records: DataFrame) -> DataFrame:
     """Streaming aggregation: per tx_id the earliest accepted record and its copies."""
     acc = dec.accepted(dec.decode(records))
@@ -219,7 +232,7 @@ class FirstRecords:
         batch = batch.persist()
         try:
             if self.daily_totals:
-                previous = (latest_per_tx(spark.read.parquet(self.log).filter(F.col("batch_id") < batch_id))
+                previous = (latest_per_tx(_read_log(spark, self.log, FIRST_LOG).filter(F.col("batch_id") < batch_id))
                             if path_status(spark, self.log) else None)
                 added = self._contribution(batch, 1)
                 if previous is not None:
@@ -239,11 +252,11 @@ class FirstRecords:
              self.checkpoint)
 
     def current(self) -> DataFrame:
-        return latest_per_tx(self.spark.read.parquet(self.log))
+        return latest_per_tx(_read_log(self.spark, self.log, FIRST_LOG))
 
     def totals(self) -> DataFrame:
         """Daily transactions, amount and distinct users per currency from the delta log."""
-        per_user = self.spark.read.parquet(self.deltas).groupBy("event_date", "currency", "user_id").agg(
+        per_user = _read_log(self.spark, self.deltas, DELTA_LOG).groupBy("event_date", "currency", "user_id").agg(
             *[F.sum(c).alias(c) for c in ["d_count", "d_amount", "d_amounts"]])
         g = per_user.groupBy("event_date", "currency").agg(
             F.sum("d_count").alias("transaction_count"),
@@ -345,7 +358,7 @@ class WindowedDedup:
         _run(records.writeStream.foreachBatch(self._process), self.checkpoint)
 
     def records(self) -> DataFrame:
-        return self.spark.read.parquet(self.out).drop("batch_id")
+        return _read_log(self.spark, self.out, RECORD_LOG).drop("batch_id")
 
 
 def counters_once(messages: DataFrame, landing: DataFrame) -> DataFrame:

@@ -82,3 +82,17 @@ SELECT CAST(r[8] AS DATE) AS event_date, r[5] AS currency, count(*) AS transacti
        CAST(sum(r[4]) AS DECIMAL(38,18)) AS total_amount, count(DISTINCT r[3]) AS users
 FROM firsts GROUP BY ALL""",
 }
+
+# Every payment's first report, added up by user and hour, and compared with the user's 30 days before.
+TOPIC_SQL["user_velocity_alerts"] = """
+WITH first AS (SELECT live_id, arg_min((user_id, amount, "timestamp"), received_at) AS r FROM live_tx GROUP BY live_id),
+hours AS (
+  SELECT r[1] AS user_id, date_trunc('hour', r[3]) AS h, count(*) AS n, coalesce(sum(abs(r[2])), 0) AS gross
+  FROM first WHERE r[1] IS NOT NULL AND r[3] IS NOT NULL GROUP BY ALL),
+judged AS (
+  SELECT a.user_id, a.h, a.n, a.gross, count(*) AS k, sum(b.n) AS counts, sum(b.gross) AS amounts
+  FROM hours a JOIN hours b ON b.user_id = a.user_id AND b.h < a.h AND b.h >= a.h - INTERVAL 720 HOURS GROUP BY ALL HAVING count(*) >= 5)
+SELECT user_id, h AS hour_start, n AS tx_count, CAST(gross AS DECIMAL(38,6)) AS gross_amount, k AS baseline_hours,
+       counts / k AS baseline_count, CAST(amounts AS DOUBLE) / k AS baseline_amount,
+       CASE WHEN n * k > 5 * counts AND gross * k > 5 * amounts THEN 'both' WHEN n * k > 5 * counts THEN 'count' ELSE 'amount' END AS alert
+FROM judged WHERE n * k > 5 * counts OR gross * k > 5 * amounts"""

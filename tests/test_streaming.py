@@ -173,3 +173,14 @@ def test_consumers_read_a_topic_folder_and_find_their_state_on_any_path(spark, s
     ingest.run(consumer.topic_stream(spark, folder=str(tmp_path / "tx_messages.parquet")))
     rows = ingest.table()
     assert rows.count() == rows.select("tx_id").distinct().count()
+
+
+def test_an_empty_topic_gives_empty_results(spark, tmp_path):
+    folder = str(tmp_path / "topic")
+    spark.createDataFrame([], consumer.TOPIC_SCHEMA).write.parquet(folder)
+    first = consumer.FirstRecords(spark, str(tmp_path / "first"), daily_totals=True)
+    first.run(consumer.topic_stream(spark, folder=folder))
+    assert consumer.dedup_first(first.current()).collect() == [] and first.totals().collect() == []
+    dedup = consumer.WindowedDedup(spark, str(tmp_path / "dedup"))
+    dedup.run(consumer.topic_stream(spark, folder=folder))
+    assert dedup.records().collect() == []
