@@ -283,10 +283,14 @@ def landing_extract_in_arrival_order(spark: SparkSession, folder: str, as_of=Non
 
 
 def landing_extract_to_raw(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """The rows one extract run appends to the raw stream table."""
+    """Copy the landing table into a new raw stream table, and return the rows that this run appended."""
+    from ledgerline.settings import new_work_folder
     from ledgerline.sources import landing
+    from ledgerline.sources.tables import read_table
 
-    return landing.extract_to_raw(Warehouse(spark, folder, as_of).raw("tx_landing"), as_of)
+    raw_folder = new_work_folder(spark, "raw")
+    landing.append_extract(spark, Warehouse(spark, folder, as_of).raw("tx_landing"), raw_folder, as_of)
+    return read_table(spark, raw_folder, "raw_stream_tx")
 
 
 def insert_if_absent(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -342,10 +346,11 @@ def stream_decode_events(spark: SparkSession, folder: str, as_of=None) -> DataFr
 
 
 def stream_reject_events(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """Topic records the consumer refuses, with the first reason that applies."""
+    """Set aside the topic records that the consumer refuses, with the first reason that applies."""
+    from ledgerline.settings import written
     from ledgerline.streaming import decode as dec
 
-    return dec.rejected(dec.decode(Warehouse(spark, folder, as_of).raw("tx_messages")))
+    return written(dec.rejected(dec.decode(Warehouse(spark, folder, as_of).raw("tx_messages"))))
 
 
 def stream_repair_timestamp(spark: SparkSession, folder: str, as_of=None) -> DataFrame:

@@ -29,7 +29,8 @@ NULL_TOKENS = ["NULL", "null", ""]
 
 # One CSV field: a double-quoted field (quotes doubled inside) or plain text up to the next comma.
 # Every field follows a comma, which a line gets in front. Possessive repeats need no stack for long fields.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# Text after a closing quote belongs to the field, which then stands as it is written, quotes included.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
@@ -106,8 +107,8 @@ def split_fields(line: Column) -> Column:
 
 def field_value(raw: Column) -> Column:
     """Unquote a raw field and map NULL tokens to NULL."""
-    quoted = raw.rlike(r'^".*"$')
-    text = F.when(quoted, F.regexp_replace(F.regexp_extract(raw, r'^"(.*)"$', 1), '""', '"')).otherwise(raw)
+    quoted = raw.rlike(r'(?s)^".*"\z')
+    text = F.when(quoted, F.regexp_replace(F.regexp_extract(raw, r'(?s)^"(.*)"\z', 1), '""', '"')).otherwise(raw)
     return F.when(text.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(text)
 
 
@@ -130,7 +131,8 @@ def _try_ts(c: str) -> Column:
 def _try_amount(c: str) -> Column:
     """Decimal text rounded to two places, half away from zero; NULL if it does not fit (18,2)."""
     col = F.col(c)
-    parsed = F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("decimal(38,10)"))
+    # Only the third decimal decides, so further ones are cut off rather than rounded first.
+    parsed = F.when(col.rlike(DECIMAL_PATTERN), F.regexp_replace(col, r"(\.\d{3})\d+$", "$1").try_cast("decimal(38,3)"))
     rounded = F.round(parsed, 2)
     return F.when(F.abs(rounded) < F.lit(10 ** 16), rounded.cast("decimal(18,2)"))
 
@@ -265,25 +267,3 @@ def report_totals(report: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "skipped").alias("files_skipped"),
         F.count_if(F.col("status") == "error").alias("files_error"),
         F.coalesce(F.sum(F.when(F.col("status") == "success", F.col("rows_loaded"))), F.lit(0)).alias("rows_loaded"))
-
-
-def load_new_files(spark: SparkSession, incoming_folder: str, raw_batch_path: str, raw_users_path: str,
-                   quarantine_path: str, as_of=None) -> dict:
-    """Append the files of ``incoming_folder`` not loaded before to the raw tables.
-
-    A file counts as loaded when its name is a ``source_file`` of either raw
-    table, so rerunning over the same folder appends nothing. Rejected lines
-    go to the quarantine table. Returns the per-file report rows and totals.
-    """
-    lines = read_lines(spark, incoming_folder)
-    # Freeze the set of loaded names before appending: the appends would change it.
-    loaded = loaded_file_names(spark.read.parquet(raw_batch_path),
-                               spark.read.parquet(raw_users_path)).checkpoint()
-    report = load_report(lines, loaded).collect()
-    fresh = new_file_lines(lines, loaded).join(unreadable_files(lines), "file_name", "left_anti")
-    scan_transactions(fresh, as_of).write.mode("append").parquet(raw_batch_path)
-    scan_users(fresh, as_of).write.mode("append").parquet(raw_users_path)
-    rejects(fresh).withColumn("quarantined_at", ts_literal(as_of)).write.mode("append").parquet(quarantine_path)
-    report_df = spark.createDataFrame(report, "file_name string, target string, status string, "
-                                              "rows_processed bigint, rows_loaded bigint, rows_rejected bigint")
-    return {"report": report, "totals": report_totals(report_df).collect()[0].asDict()}

@@ -8,9 +8,9 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.sources import csv_files
-from ledgerline.sources.tables import RAW_BATCH_SCHEMA, RAW_USERS_SCHEMA
 
 TX_HEADER = "tx_id,user_id,amount,currency,merchant,category,timestamp"
 USER_HEADER = ("user_id,first_name,last_name,email,age,income_bracket,customer_tier,risk_profile,city,state,"
@@ -93,23 +93,6 @@ def test_load_report(spark, incoming):
     assert "notes.txt" not in rep
 
 
-def test_load_new_files_twice_appends_once(spark, incoming, tmp_path):
-    batch, users, quarantine = (str(tmp_path / n) for n in ["raw_batch", "raw_users", "quarantine"])
-    spark.createDataFrame([], RAW_BATCH_SCHEMA).write.parquet(batch)
-    spark.createDataFrame([], RAW_USERS_SCHEMA).write.parquet(users)
-    first = csv_files.load_new_files(spark, incoming, batch, users, quarantine, AS_OF)
-    assert first["totals"]["rows_loaded"] == 4
-    assert spark.read.parquet(batch).count() == 3 and spark.read.parquet(users).count() == 1
-    assert spark.read.parquet(quarantine).count() == 5
-    second = csv_files.load_new_files(spark, incoming, batch, users, quarantine, AS_OF)
-    assert second["totals"]["rows_loaded"] == 0
-    assert spark.read.parquet(batch).count() == 3
-    (open(os.path.join(incoming, "transactions_2027_01.csv"), "w")
-     .write(TX_HEADER + "\nt9,u9,1,USD,Shop,rent,2027-01-01T00:00:00\n"))
-    csv_files.load_new_files(spark, incoming, batch, users, quarantine, AS_OF)
-    assert spark.read.parquet(batch).count() == 4
-
-
 def test_unreadable_file_is_an_error_and_not_loaded(spark, tmp_path):
     d = tmp_path / "incoming"
     d.mkdir()
@@ -145,12 +128,22 @@ def test_lines_of_a_file_read_by_several_tasks_keep_their_numbers(spark, tmp_pat
 
 
 def test_fields_may_be_empty_first_long_and_quoted(spark):
-    from pyspark.sql import functions as F
-
-    from ledgerline.sources import csv_files
-
     long = "x" * 1_000_000
     lines = [",u1,5.00", f'"{long}",b', 'a,"b ""c"", d",', f'"{"y" * 50 + chr(34) * 2}' + 'z",1']
     got = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "n int, line string").select(
         "n", F.transform(csv_files.split_fields(F.col("line")), csv_files.field_value).alias("f")).orderBy("n").collect()
     assert [r.f for r in got] == [[None, "u1", "5.00"], [long, "b"], ["a", 'b "c", d', None], ["y" * 50 + '"z', "1"]]
+
+
+def test_fields_with_line_separators_and_text_after_quotes(spark):
+    # Lines made up for the test.
+    lines = ['"a\rb","c\u0085d","e\u2028f"', '"Joe"s Bar,2', '""']
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "n int, line string").select(
+        "n", F.transform(csv_files.split_fields(F.col("line")), csv_files.field_value).alias("f")).orderBy("n").collect()
+    assert [r.f for r in got] == [["a\rb", "c\u0085d", "e\u2028f"], ['"Joe"s Bar', "2"], [None]]
+
+
+def test_amounts_are_rounded_once(spark):
+    texts = ["0.00499999999995", "0.005", "-0.0050", "1.0149999999999999999999999999999999999999", "12", ".5", "+3.", "9999999999999999.994"]
+    amounts = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, amount string").select("n", csv_files._try_amount("amount").alias("v"))
+    assert [str(r.v) for r in amounts.orderBy("n").collect()] == ["0.00", "0.01", "-0.01", "1.01", "12.00", "0.50", "3.00", "9999999999999999.99"]
