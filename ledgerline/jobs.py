@@ -517,3 +517,23 @@ def user_identity_map(spark: SparkSession, folder: str, as_of=None) -> DataFrame
     """The person that each user id of the user files, batch and stream belongs to."""
     w = Warehouse(spark, folder, as_of)
     return identities.user_identity_map(w.raw("raw_users"), w.raw("raw_stream_tx"), w.raw("raw_batch_tx"))
+
+
+# ---------------------------------------------------------------- builds that continue each other
+
+BUILD_TIMES = ["2025-07-01T00:00:00", "2026-07-01T00:00:00", "2027-02-01T00:00:00"]
+
+
+def successive_warehouse_builds(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Three builds, each on top of the stored tables, and what each did to every table."""
+    from ledgerline.plans import successive
+    from ledgerline.settings import new_work_folder
+
+    return successive.run_builds(spark, folder, new_work_folder(spark, "builds"), BUILD_TIMES)
+
+
+def stream_load_gaps(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Streamed transactions not yet in the raw table, or changed on the way there."""
+    from ledgerline.plans import load_gaps
+
+    return load_gaps.stream_load_gaps(Warehouse(spark, folder, as_of))

@@ -1,71 +1,50 @@
 """The quarter-hourly ingestion: landing rows and new CSV files into the raw tables.
 
-Raw tables as they were given stay untouched. Each attempt of a run writes its rows, its
-refused lines and the names of the files it read into folders of its own, and last of all
-one commit. Only what was committed can be seen, so a run that stopped half way is simply run
-again, and one that has finished does nothing a second time.
+Raw tables as they were given stay untouched. A run stores its rows, its refused lines and the
+names of the files it read, which all appear with its commit. So a run that stopped half
+way is simply run again, and one that has finished does nothing a second time.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.settings import as_datetime, path_status, ts_literal, written
+from ledgerline.operators.committed import CommittedTables, schema_text
+from ledgerline.settings import ts_literal, written
 from ledgerline.sources import csv_files, landing
 from ledgerline.sources.tables import RAW_SCHEMAS, table_path
 
 QUARANTINE = "file_name string, line_no int, line string, reason string, quarantined_at timestamp_ntz"
 FILES = "file_name string, target string, status string, rows_processed bigint, rows_loaded bigint, rows_rejected bigint"
 REPORT = "target string, rows_before bigint, rows_appended bigint, rows_rejected bigint, rows_after bigint"
-COMMITS = "attempt string, run_at timestamp_ntz"
 RAW_TABLES = ["raw_stream_tx", "raw_batch_tx", "raw_users"]
 
 
-class RawStore:
+class RawStore(CommittedTables):
     """Raw tables and what ingestion runs have added to them.
 
     ``given_folder`` holds the tables to start from, if any; ``folder`` what runs write.
     """
 
     def __init__(self, spark: SparkSession, folder: str, given_folder: str | None = None) -> None:
-        self.spark, self.folder, self.given_folder = spark, folder, given_folder
-        self.schemas = {name: ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMAS[name].fields) for name in RAW_TABLES}
-        self.schemas |= {"quarantine": QUARANTINE, "files": FILES, "reports": REPORT}
-
-    def _commits(self) -> DataFrame:
-        path = os.path.join(self.folder, "commits")
-        return self.spark.read.schema(COMMITS).parquet(path) if path_status(self.spark, path) else self.spark.createDataFrame([], COMMITS)
-
-    def _write(self, df: DataFrame, name: str, attempt: str) -> None:
-        df.write.parquet(os.path.join(self.folder, name, f"attempt={attempt}"))
-
-    def added(self, name: str, run_at=None) -> DataFrame:
-        """What committed runs, or the one of ``run_at``, wrote to a raw table, ``quarantine``, ``files`` or ``reports``."""
-        path = os.path.join(self.folder, name)
-        if not path_status(self.spark, path):
-            return self.spark.createDataFrame([], self.schemas[name])
-        # One row per run, so this is small whatever the tables hold, and only these folders are read.
-        commits = self._commits()
-        if run_at is not None:
-            commits = commits.filter(F.col("run_at") == ts_literal(run_at))
-        rows = self.spark.read.schema(f"{self.schemas[name]}, attempt string").parquet(path)
-        return rows.join(F.broadcast(commits), "attempt", "left_semi").drop("attempt")
+        super().__init__(spark, folder, {name: schema_text(RAW_SCHEMAS[name].fields) for name in RAW_TABLES}
+                         | {"quarantine": QUARANTINE, "files": FILES, "reports": REPORT})
+        self.given_folder = given_folder
 
     def table(self, name: str) -> DataFrame:
         """A raw table with all rows added so far."""
         if self.given_folder is None:
-            return self.added(name)
+            return self.read(name)
         given = self.spark.read.parquet(table_path(self.given_folder, name))
-        return given.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS[name].fields]).unionByName(self.added(name))
+        return given.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS[name].fields]).unionByName(self.read(name))
 
     def known_files(self) -> DataFrame:
         """Names of all files that were read before, whether or not any of their lines loaded."""
         return (csv_files.loaded_file_names(self.table("raw_batch_tx"), self.table("raw_users"))
-                .union(self.added("files").filter("status != 'error'").select("file_name")).distinct())
+                .union(self.read("files").filter("status != 'error'").select("file_name")).distinct())
 
     def ingest(self, run_at, landing_table: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
         """One run: append the landing table and all files not read before, and report per raw table.
@@ -73,32 +52,26 @@ class RawStore:
         ``lines`` are those of the incoming folder (``csv_files.read_lines``).
         Files that aren't valid text are reported and tried again by the next run.
         """
-        if not self._commits().filter(F.col("run_at") == ts_literal(run_at)).isEmpty():
-            return self.added("reports", run_at)
+        if self.finished(run_at):
+            return self.read("reports", run_at)
         attempt = uuid.uuid4().hex
-        before = {name: self.table(name).count() for name in RAW_TABLES}
-        refused = dict.fromkeys(RAW_TABLES, 0)
+        appended, refused = dict.fromkeys(RAW_TABLES, 0), dict.fromkeys(RAW_TABLES, 0)
         if landing_table is not None:
-            self._write(landing.extract_to_raw(landing_table, run_at), "raw_stream_tx", attempt)
+            appended["raw_stream_tx"] = self.write(landing.extract_to_raw(landing_table, run_at), "raw_stream_tx", attempt).count()
+            refused["raw_stream_tx"] = landing_table.count() - appended["raw_stream_tx"]
         if lines is not None:
             lines, known = written(lines), written(self.known_files())
             report = written(csv_files.load_report(lines, known))
             fresh = lines.join(report.filter("status = 'success'").select("file_name"), "file_name", "left_semi")
-            self._write(csv_files.scan_transactions(fresh, run_at), "raw_batch_tx", attempt)
-            self._write(csv_files.scan_users(fresh, run_at), "raw_users", attempt)
-            self._write(csv_files.rejects(fresh).withColumn("quarantined_at", ts_literal(run_at)), "quarantine", attempt)
-            self._write(report, "files", attempt)
+            appended["raw_batch_tx"] = self.write(csv_files.scan_transactions(fresh, run_at), "raw_batch_tx", attempt).count()
+            appended["raw_users"] = self.write(csv_files.scan_users(fresh, run_at), "raw_users", attempt).count()
+            self.write(csv_files.rejects(fresh).withColumn("quarantined_at", ts_literal(run_at)), "quarantine", attempt)
+            self.write(report, "files", attempt)
             for row in report.groupBy("target").agg(F.sum("rows_rejected").alias("n")).collect():
                 refused["raw_users" if row.target == csv_files.USERS else "raw_batch_tx"] = row.n
 
-        rows = []
-        for name in RAW_TABLES:
-            path = os.path.join(self.folder, name, f"attempt={attempt}")
-            appended = self.spark.read.schema(self.schemas[name]).parquet(path).count() if path_status(self.spark, path) else 0
-            if name == "raw_stream_tx" and landing_table is not None:
-                refused[name] = landing_table.count() - appended
-            rows.append((name, before[name], appended, refused[name], before[name] + appended))
-        self._write(self.spark.createDataFrame(rows, REPORT).coalesce(1), "reports", attempt)
-        commit = self.spark.createDataFrame([(attempt, as_datetime(run_at))], COMMITS)
-        commit.coalesce(1).write.mode("append").parquet(os.path.join(self.folder, "commits"))
-        return self.added("reports", run_at)
+        before = {name: self.table(name).count() for name in RAW_TABLES}
+        rows = [(name, before[name], appended[name], refused[name], before[name] + appended[name]) for name in RAW_TABLES]
+        self.write(self.spark.createDataFrame(rows, REPORT).coalesce(1), "reports", attempt)
+        self.commit(attempt, run_at)
+        return self.read("reports", run_at)

@@ -36,14 +36,14 @@ def test_two_runs_and_a_late_file(spark, sf_dir, tmp_path, incoming):
     assert first == {"raw_stream_tx": (start["raw_stream_tx"], 50, 0, start["raw_stream_tx"] + 50),
                      "raw_batch_tx": (start["raw_batch_tx"], 1, 2, start["raw_batch_tx"] + 1),
                      "raw_users": (start["raw_users"], 0, 0, start["raw_users"])}
-    assert store.added("raw_batch_tx").select("tx_id", "source_file", "ingested_at").collect() == [("t1", "transactions_2026_10.csv", RUNS[0])]
-    assert {(r.file_name, r.line_no, r.reason) for r in store.added("quarantine").collect()} == {
+    assert store.read("raw_batch_tx").select("tx_id", "source_file", "ingested_at").collect() == [("t1", "transactions_2026_10.csv", RUNS[0])]
+    assert {(r.file_name, r.line_no, r.reason) for r in store.read("quarantine").collect()} == {
         ("transactions_2026_10.csv", 3, "bad_value"), ("transactions_2026_11.csv", 2, "field_count")}
     (tmp_path / "incoming" / "transactions_2027_01.csv").write_text(HEADER + "t9,u9,1,USD,Shop,rent,2027-01-01T00:00:00\n")
     second = rows(store.ingest(RUNS[1], landing, csv_files.read_lines(spark, incoming)))
     assert second["raw_stream_tx"] == (start["raw_stream_tx"] + 50, 50, 0, start["raw_stream_tx"] + 100)
     assert second["raw_batch_tx"] == (start["raw_batch_tx"] + 1, 1, 0, start["raw_batch_tx"] + 2)
-    assert [r.tx_id for r in store.added("raw_batch_tx", RUNS[1]).collect()] == ["t9"]
+    assert [r.tx_id for r in store.read("raw_batch_tx", RUNS[1]).collect()] == ["t9"]
     assert store.table("raw_stream_tx").count() == second["raw_stream_tx"][3]
     # A finished run that is called again reports what it did.
     assert rows(store.ingest(RUNS[1], landing)) == second and store.table("raw_stream_tx").count() == second["raw_stream_tx"][3]
@@ -52,17 +52,17 @@ def test_two_runs_and_a_late_file(spark, sf_dir, tmp_path, incoming):
 def test_a_stopped_run_leaves_nothing_behind(spark, tmp_path, incoming, monkeypatch):
     store = RawStore(spark, str(tmp_path / "raw"))
     lines = csv_files.read_lines(spark, incoming)
-    write = store._write
+    write = store.write
 
     def stop(df, name, attempt):
         if name == "quarantine":
             raise RuntimeError("stopped")
-        write(df, name, attempt)
+        return write(df, name, attempt)
 
-    monkeypatch.setattr(store, "_write", stop)
+    monkeypatch.setattr(store, "write", stop)
     with pytest.raises(RuntimeError):
         store.ingest(RUNS[0], None, lines)
     assert store.table("raw_batch_tx").count() == 0 and store.known_files().count() == 0
-    monkeypatch.setattr(store, "_write", write)
+    monkeypatch.setattr(store, "write", write)
     assert rows(store.ingest(RUNS[0], None, lines))["raw_batch_tx"] == (0, 1, 2, 1)
-    assert store.table("raw_batch_tx").count() == 1 and store.added("quarantine").count() == 2
+    assert store.table("raw_batch_tx").count() == 1 and store.read("quarantine").count() == 2

@@ -5,6 +5,7 @@ import pytest
 from ledgerline import jobs
 from ledgerline.operators.history import ConflictingSourceRows
 from ledgerline.plans.histories_sql import HISTORY_SQL
+from ledgerline.plans.load_gaps import LOAD_GAPS_SQL
 from ledgerline.plans.reference_sql import REFERENCE_SQL
 from ledgerline.plans.replay_sql import REPLAY_SQL
 from ledgerline.plans.reports_sql import REPORT_SQL
@@ -23,7 +24,7 @@ READS_USER_HISTORY = {
     "registration_cohort_retention",
     "unusual_spending_users", "dim_locations", "dim_user_segments", "user_category_bridge",
     "quality_report", "referential_integrity_checks"}
-ALL_SQL = {**REFERENCE_SQL, **REPORT_SQL, **HISTORY_SQL, **LANDING_SQL, **TOPIC_SQL, **REPLAY_SQL, **CSV_SQL}
+ALL_SQL = {**REFERENCE_SQL, **REPORT_SQL, **HISTORY_SQL, **LANDING_SQL, **TOPIC_SQL, **REPLAY_SQL, **CSV_SQL, "stream_load_gaps": LOAD_GAPS_SQL}
 
 
 def _has_user_conflict(con) -> bool:
