@@ -13,7 +13,7 @@ import mmap
 import struct
 import uuid
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from ledgerline.llm.byte_bpe import (INNER_SPACE, PIECES, BatchMerger, TokenRuns, Vocabulary, by_length, gather,
                                      kept_on_worker, stretches)
 from ledgerline.llm.common import limit_text_batches, small_batches, text_or_empty
-from ledgerline.settings import new_work_folder
+from ledgerline.settings import new_work_folder, written
 
 
 def compile_lexicon(entries: Iterable[tuple[bytes, list[int]]]) -> bytes:
@@ -177,11 +177,24 @@ class Encoder:
         return ids, np.concatenate([[0], ends])[text_ends[1:]]
 
 
-def frequent_words(docs: DataFrame, limit: int, text_col: str = "text") -> list[str]:
-    """The most frequent words between single spaces, over all texts; ties in alphabetical order."""
-    words = docs.select(F.explode(F.split(text_or_empty(text_col), " ")).alias("word")).filter("word != ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit)
-    return [row.word for row in top.collect()]
+def frequent_words(docs: DataFrame, limit: int, text_col: str = "text", longest: int = 64) -> list[str]:
+    """Up to ``limit`` of the most frequent words between single spaces, over all texts.
+
+    Words are first counted by how frequent they are, in steps of a ninth, which
+    tells from where on they fit. So no more than the result leaves the
+    executors. Words of over ``longest`` characters and those met once are left
+    out; where texts have no spaces, a word may be a whole text.
+    """
+    words = docs.select(F.explode(F.split(text_or_empty(text_col), " ")).alias("word")).filter(F.length("word").between(1, longest))
+    step = F.floor(F.log2("count") * 8).cast("int")
+    counted = written(words.groupBy("word").count().filter("count > 1").withColumn("step", step))
+    total, lowest = 0, None
+    for row in counted.groupBy("step").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("step")).collect():
+        total += row.words
+        if total > limit:
+            break
+        lowest = row.step
+    return [] if lowest is None else [row.word for row in counted.filter(F.col("step") >= lowest).select("word").collect()]
 
 
 def ship_lexicon(spark: SparkSession, words: Iterable[str], vocabulary: Vocabulary) -> str:
@@ -200,6 +213,33 @@ def ship_lexicon(spark: SparkSession, words: Iterable[str], vocabulary: Vocabula
     return name
 
 
+def _encoder_for(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int, text_col: str) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from texts to their token ids, for use in tasks, with a lexicon of the table's frequent words."""
+    spark = docs.sparkSession
+    limit_text_batches(spark)
+    name = ship_lexicon(spark, frequent_words(docs, lexicon_words, text_col), vocabulary)
+    shared = spark.sparkContext.broadcast({"data": vars(vocabulary)})
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        encoder = kept_on_worker(shared, lambda data: Encoder(Vocabulary(**data), Lexicon.open(SparkFiles.get(name))))
+        ids, ends = encoder.encode(texts)
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(ids))
+
+    return encode
+
+
+def _texts_of(ids: pa.ListArray, known: pa.Array) -> pa.Array:
+    """The texts of token ids, given the bytes of every token."""
+    tokens = ids.flatten()
+    inside = pc.and_(pc.greater_equal(tokens, 0), pc.less(tokens, len(known)))
+    _, starts, data = known.take(tokens.filter(inside)).buffers()
+    # Where each text ends: first in tokens, then in bytes.
+    ends = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(False))]).astype(np.int64)
+    kept = np.concatenate([[0], np.cumsum(inside.fill_null(False).to_numpy(False))])[ends].astype(np.int64)
+    cuts = np.frombuffer(starts, dtype=np.int64)[kept].tolist()
+    return pa.array([str(data[start:end], "utf-8", "replace") for start, end in zip(cuts, cuts[1:])], pa.string())
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 50_000, text_col: str = "text",
                  ids_col: str = "token_ids") -> DataFrame:
     """The input with a column of token ids, as the tokenizer's own library gives them.
@@ -209,24 +249,16 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 5
     are; a column already named ``ids_col`` is replaced. An empty table gives
     an empty result.
 
-    The lexicon holds the ``lexicon_words`` most frequent words of the whole
-    table. Its size changes the speed only, never the ids.
+    The lexicon holds up to ``lexicon_words`` of the most frequent words of the
+    whole table. Its size changes the speed only, never the ids.
     """
-    spark = docs.sparkSession
-    limit_text_batches(spark)
-    name = ship_lexicon(spark, frequent_words(docs, lexicon_words, text_col), vocabulary)
-    shared = spark.sparkContext.broadcast({"data": vars(vocabulary)})
-
+    encoded = _encoder_for(docs, vocabulary, lexicon_words, text_col)
     rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != ids_col])
     text_at = rows.columns.index(text_col)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = kept_on_worker(shared, lambda data: Encoder(Vocabulary(**data), Lexicon.open(SparkFiles.get(name))))
         for batch in small_batches(batches):
-            ids, ends = encoder.encode(batch.column(text_at))
-            ends = pa.array(np.concatenate([[0], ends]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, pa.array(ids))],
-                                             names=[*batch.schema.names, ids_col])
+            yield pa.RecordBatch.from_arrays([*batch.columns, encoded(batch.column(text_at))], names=[*batch.schema.names, ids_col])
 
     return rows.mapInArrow(encode, T.StructType([*rows.schema.fields, T.StructField(ids_col, T.ArrayType(T.IntegerType()))]))
 
@@ -237,25 +269,36 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token
 
     Null or empty ids give an empty text; unknown ids and null elements stand
     for nothing. Bytes that are no valid UTF-8 become U+FFFD. A column already
-    named ``text_col`` is replaced.
+    named ``text_col`` is replaced. An empty table gives an empty result.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.token_bytes)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(shared.value, pa.large_binary())
         for batch in small_batches(batches):
-            ids = batch.column(batch.num_columns - 1)
-            tokens = ids.flatten()
-            inside = pc.and_(pc.greater_equal(tokens, 0), pc.less(tokens, len(known)))
-            _, starts, data = known.take(tokens.filter(inside)).buffers()
-            # Where each text ends: first in tokens, then in bytes.
-            ends = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(False))]).astype(np.int64)
-            kept = np.concatenate([[0], np.cumsum(inside.fill_null(False).to_numpy(False))])[ends].astype(np.int64)
-            cuts = np.frombuffer(starts, dtype=np.int64)[kept].tolist()
-            texts = [str(data[start:end], "utf-8", "replace") for start, end in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())],
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], _texts_of(batch.column(batch.num_columns - 1), known)],
                                              names=[*batch.schema.names[:-1], text_col])
 
     rest = [F.col(f"`{c}`") for c in encoded.columns if c != text_col]
     rows = encoded.select(*rest, F.col(ids_col).alias("__ids"))
     return rows.mapInArrow(decode, rows.drop("__ids").schema.add(text_col, "string"))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 50_000, text_col: str = "text") -> DataFrame:
+    """Texts replaced by their ``token_ids`` and what these decode to (``decoded``).
+
+    The same as ``encode_texts`` and then ``decode_ids``, odd cases included,
+    but in one step, so that each core runs one Python process.
+    """
+    encoded = _encoder_for(docs, vocabulary, lexicon_words, text_col)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.token_bytes)
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "token_ids", "decoded")]
+    rows = docs.select(*rest, F.col(text_col).alias("__text"))
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.array(shared.value, pa.large_binary())
+        for batch in small_batches(batches):
+            ids = encoded(batch.column(batch.num_columns - 1))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids, _texts_of(ids, known)], names=[*batch.schema.names[:-1], "token_ids", "decoded"])
+
+    return rows.mapInArrow(both, rows.drop("__text").schema.add("token_ids", "array<int>").add("decoded", "string"))

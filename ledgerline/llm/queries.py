@@ -73,7 +73,7 @@ def document_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     known = vocabulary()
     docs = table(spark, folder, "documents").select("doc_id", text_or_empty("text").alias("text"))
-    decoded = lexicon.decode_ids(lexicon.encode_texts(docs, known).drop("text"), known)
+    decoded = lexicon.encode_and_decode(docs, known)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

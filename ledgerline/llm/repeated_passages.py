@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import small_batches, written
+from ledgerline.llm.common import small_batches
 from ledgerline.llm.shingles import WordHasher, mix
+from ledgerline.settings import written
 
 # A word's code: three letters of 32 kinds. The first comes from an alphabet of its own, which tells where words begin.
 CODE_LETTERS, CODE_BITS = 3, 5

@@ -71,6 +71,22 @@ def test_round_trip_with_any_lexicon(spark, docs, vocabulary, library, words):
         assert r.decoded == (TEXTS[r.doc_id] or "")
 
 
+def test_encoding_and_decoding_in_one_step(spark, docs, vocabulary):
+    two_steps = lexicon.decode_ids(lexicon.encode_texts(docs, vocabulary).drop("text"), vocabulary)
+    one_step = lexicon.encode_and_decode(docs, vocabulary)
+    assert one_step.columns == two_steps.columns and sorted(map(str, one_step.collect())) == sorted(map(str, two_steps.collect()))
+    assert lexicon.encode_and_decode(docs.limit(0), vocabulary).collect() == []
+
+
+def test_frequent_words_fit_the_limit(spark):
+    # Words made up for the test; "w9" occurs most often. One text has no spaces at all.
+    texts = [" ".join(f"w{i}" for i in range(10) for _ in range(2 ** i)), "x" * 100_000, "x" * 100_000]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert set(lexicon.frequent_words(table, 3)) == {"w9", "w8", "w7"}
+    assert set(lexicon.frequent_words(table, 100)) == {f"w{i}" for i in range(1, 10)}
+    assert lexicon.frequent_words(table, 0) == lexicon.frequent_words(table.limit(0), 5) == []
+
+
 def test_lexicon_shares_endings_and_finds_only_its_words():
     words = {b"king": [1], b"kings": [2, 3], b"ring": [], b"rings": [4]}
     compiled = lexicon.Lexicon(lexicon.compile_lexicon(sorted(words.items())))
