@@ -43,7 +43,7 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     texts = docs.select("doc_id", "source", "lang", "text", digest.alias("text_sha256"))
     # Only the digest goes along to be compared, not a second copy of the text.
-    decoded = lexicon.decode_ids(lexicon.encode_texts(texts, vocabulary).drop("text"), vocabulary)
+    decoded = lexicon.encode_and_decode(texts, vocabulary)
     return decoded.select("doc_id", "source", "lang", "token_ids", F.size("token_ids").alias("n_tokens"),
                           (F.sha2("decoded", 256) == F.col("text_sha256")).alias("exact"))
 
