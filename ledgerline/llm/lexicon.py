@@ -301,4 +301,4 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: in
             ids = encoded(batch.column(batch.num_columns - 1))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids, _texts_of(ids, known)], names=[*batch.schema.names[:-1], "token_ids", "decoded"])
 
-    return rows.mapInArrow(both, rows.drop("__text").schema.add("token_ids", "array<int>").add("decoded", "string"))
+    return rows.mapInArrow(both, rows.drop("__text").schema.add("token_ids", T.ArrayType(T.IntegerType())).add("decoded", "string"))
