@@ -161,8 +161,9 @@ def _repeats(stretches: DataFrame) -> DataFrame:
                        .filter("earliest < latest").select("phrase", "window", "earliest"))
     edges = (single.join(earliest, ["phrase", "window"]).filter("earliest < first")
              .groupBy("phrase", "content").agg(F.collect_set("at").alias("edges")))
+    verdicts = written(contents.select("phrase", "content", "first").join(edges, ["phrase", "content"], "left"))
     placed = (stretches.select("phrase", "content", "id", "version", "start", "count")
-              .join(contents.select("phrase", "content", "first").join(edges, ["phrase", "content"], "left"), ["phrase", "content"]))
+              .join(verdicts, ["phrase", "content"]))
     whole = F.array(F.struct(F.col("start"), F.col("count")))
     some = F.transform("edges", lambda at: F.struct((F.col("start") + at).alias("start"), F.lit(1).alias("count")))
     return (placed.select("id", "version", F.explode(F.when(F.col("first") < F.col("id"), whole).otherwise(some)).alias("run"))
