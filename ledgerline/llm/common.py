@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,15 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterato
             yield batch.slice(at, rows)
 
 
+def batches_by_size(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes in ``column``, however long single texts are."""
+    for batch in filter(len, batches):
+        ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // size)) + 1
+        for start, end in zip((0, *cuts), (*cuts, batch.num_rows)):
+            yield batch.slice(start, end - start)
+
+
 def limit_text_batches(spark: SparkSession, rows: int = 500) -> None:
     """Send at most so many rows at a time to Python in this session: each holds a whole text."""
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"

@@ -9,15 +9,16 @@ background model is closer to the target than the corpus is.
 The models grow with the corpus, so no process holds them. Pairs of two frequent words
 are counted in a small table that every task has. Every other pair has a rarer word,
 and goes with its text's number to the group that this word belongs to. There both
-models' counts of the word and its pairs come together, and give the pair's loss. How
-many words are called frequent changes the work of a group, not the result.
+models' counts of the word and its pairs come together, and give the pair's loss. What a
+group's pairs cost goes back to the batch of texts that they came from. How many words are
+called frequent, and how large groups and batches are, changes the memory of a task, not the result.
 """
 
 from __future__ import annotations
 
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from hashlib import blake2b
 from itertools import chain
@@ -30,18 +31,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.byte_bpe import kept_on_worker
-from ledgerline.llm.common import saved, small_batches, text_or_empty
+from ledgerline.llm.common import batches_by_size, saved, small_batches, text_or_empty
 
 # What stands before the first word of a text and after its last.
 BOUNDARY = 0
 # Words of the corpus for each group of rarer words.
-GROUP_WORDS = 2_000_000
+GROUP_WORDS = 500_000
 # How many times more a bigram's second word counts as seen after the first.
 STRENGTH = 50.0
-TEXTS_AT_ONCE = 2000
-# Columns of packed pairs, and of all that is dealt to the groups.
-PACKED = {"word": np.uint64, "other": np.uint64, "text": np.int32, "n": np.int32}
-DEALT = ["part", "wanted", "start", *PACKED, "id", "n_words", "target_loss", "background_loss"]
+# Bytes of text whose words are looked at together.
+TEXT_BYTES = 3 << 20
+# Packed columns: pairs on their way to the groups, and what they cost on their way back.
+PAIRS = {"word": np.uint64, "other": np.uint64, "text": np.int32, "n": np.int32}
+COSTS = {"text": np.int32, "target": np.float32, "background": np.float32}
+# A text, by its batch and its place there, with what its frequent words cost.
+TEXT = ["batch", "place", "id", "n_words", "target_loss", "background_loss"]
 
 
 class WordNumbers(dict):
@@ -97,7 +101,7 @@ def count_frequent(docs: DataFrame, shared: Broadcast, size: int, text_col: str
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = kept_on_worker(shared, WordNumbers)
         total = np.zeros(size * size, dtype=np.int64)
-        for batch in small_batches(batches, TEXTS_AT_ONCE):
+        for batch in batches_by_size(batches, "text", TEXT_BYTES):
             first, second, _ = numbers.pairs(batch.column(0).to_pylist())
             total += np.bincount(np.minimum(first, size - 1) * size + np.minimum(second, size - 1), minlength=size * size)
         cells = np.flatnonzero(total)
@@ -177,6 +181,15 @@ def rare_losses(models: list[Model], word: np.ndarray, other: np.ndarray, counts
     return losses
 
 
+def pack(columns: Iterable[np.ndarray], starts: np.ndarray) -> list[pa.Array]:
+    """One binary value for each stretch of every column."""
+    return [pa.array([x.tobytes() for x in np.split(column, starts[1:])][:len(starts)], pa.binary()) for column in columns]
+
+
+def unpack(table: pa.Table, kinds: dict[str, type]) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind) for name, kind in kinds.items()]
+
+
 def score_domain(docs: DataFrame, target: DataFrame, frequent: int = 1500, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: the id, ``n_words``, ``target_loss``, ``background_loss`` and ``difference``.
@@ -203,47 +216,59 @@ def score_domain(docs: DataFrame, target: DataFrame, frequent: int = 1500, id_co
     def deal(batches: Iterator[pa.RecordBatch], is_target: bool) -> Iterator[pa.RecordBatch]:
         """Pairs with a rarer word, packed by group, and a row per text to score with what frequent words cost."""
         numbers = kept_on_worker(shared, WordNumbers)
-        start = TaskContext.get().partitionId() << 33
-        for batch in small_batches(batches, TEXTS_AT_ONCE):
+        at = TaskContext.get().partitionId() << 33
+        for batch in batches_by_size(batches, "text", TEXT_BYTES):
             first, second, lengths = numbers.pairs(batch.column(1).to_pylist())
-            text, rows = np.repeat(np.arange(len(lengths)), lengths + (lengths > 0)), start + np.arange(len(lengths))
+            places = np.arange(len(lengths), dtype=np.int32)
+            text = np.repeat(places, lengths + (lengths > 0))
             found = rare_pairs(numbers, first, second, text * (not is_target))
             part = (found[0] % np.uint64(groups)).astype(np.int32)
             order = np.argsort(part, kind="stable")
             parts, starts = np.unique(part[order], return_index=True)
-            packed = [pa.array([x.tobytes() for x in np.split(column[order], starts[1:])][:len(parts)], pa.binary()) for column in found]
-            none = [pa.nulls(len(parts), kind) for kind in (batch.column(0).type, pa.int64(), pa.float64(), pa.float64())]
-            yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(np.full(len(parts), is_target)),
-                                              pa.array(np.full(len(parts), start)), *packed, *none], names=DEALT)
+            none = [pa.nulls(len(parts), kind) for kind in (pa.int32(), batch.column(0).type, pa.int64(), pa.float64(), pa.float64())]
+            yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(np.full(len(parts), is_target)), *pack((x[order] for x in found), starts),
+                                              pa.array(np.full(len(parts), at)), *none], names=["part", "wanted", *PAIRS, *TEXT])
             if not is_target:
                 cells = np.minimum(first, size - 1) * size + np.minimum(second, size - 1)
                 sums = [pa.array(np.bincount(text, m.frequent.ravel()[cells], len(lengths))) for m in models.value]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((rows % groups).astype(np.int32)), pa.array(np.full(len(rows), False)), pa.array(rows),
-                     *[pa.nulls(len(rows), pa.binary())] * 4, batch.column(0), pa.array(lengths), *sums], names=DEALT)
-            start += len(lengths)
+                    [pa.array(((at % groups + places) % groups).astype(np.int32)), pa.array(np.full(len(places), False)),
+                     *[pa.nulls(len(places), pa.binary())] * len(PAIRS), pa.array(np.full(len(places), at)), pa.array(places),
+                     batch.column(0), pa.array(lengths), *sums], names=["part", "wanted", *PAIRS, *TEXT])
+            at += len(lengths)
 
     def add_rare(group: pa.Table) -> pa.Table:
-        """The rows of texts as they are, and a row per text with what its pairs in this group cost."""
-        texts = group.filter(pc.is_null(group["word"])).select(["start", *DEALT[-4:]])
-        packed = group.filter(pc.is_valid(group["word"]))
-        word, other, text, n = (np.frombuffer(b"".join(packed[name].to_pylist()), dtype=kind) for name, kind in PACKED.items())
+        """The rows of texts as they are, and per batch of texts what its pairs in this group cost, packed."""
+        texts, packed = group.filter(pc.is_null(group["word"])), group.filter(pc.is_valid(group["word"]))
+        word, other, text, n = unpack(packed, PAIRS)
         sizes = pc.binary_length(packed["n"]).to_numpy() // n.itemsize
-        is_target, rows = np.repeat(packed["wanted"].to_numpy(), sizes), np.repeat(packed["start"].to_numpy(), sizes) + text
+        is_target = np.repeat(packed["wanted"].to_numpy(), sizes)
         losses = rare_losses(models.value, word, other, [n * is_target, n * ~is_target])
-        rows, at = np.unique(rows[~is_target], return_inverse=True)
-        sums = [pa.array(np.bincount(at, (loss * n)[~is_target], len(rows))) for loss in losses]
-        none = [pa.nulls(len(rows), texts.schema.field(i).type) for i in (1, 2)]
-        return pa.concat_tables([texts, pa.Table.from_arrays([pa.array(rows), *none, *sums], schema=texts.schema)])
+        rows = np.repeat(np.arange(len(sizes)) << 32, sizes) + text
+        keys, at = np.unique(rows[~is_target], return_inverse=True)
+        sums = [np.bincount(at, (loss * n)[~is_target], len(keys)).astype(np.float32) for loss in losses]
+        rows, starts = np.unique(keys >> 32, return_index=True)
+        costs = pack([(keys & 0xFFFFFFFF).astype(np.int32), *sums], starts)
+        none = [pa.nulls(len(rows), texts.schema.field(name).type) for name in TEXT[1:]]
+        costly = pa.Table.from_arrays([*costs, packed["batch"].take(pa.array(rows)), *none], names=[*COSTS, *TEXT])
+        plain = [pa.nulls(len(texts), pa.binary())] * len(COSTS)
+        return pa.concat_tables([costly, pa.Table.from_arrays([*plain, *(texts[name] for name in TEXT)], names=costly.column_names)])
+
+    def add_up(group: pa.Table) -> pa.Table:
+        """The mean losses of a batch of texts, from what all groups say."""
+        texts = group.filter(pc.is_valid(group["place"]))
+        text, *costs = unpack(group.filter(pc.is_valid(group["text"])), COSTS)
+        places, n_words = texts["place"].to_numpy(), texts["n_words"].to_numpy()
+        # Texts without words have a sum of 0.
+        means = [(texts[name].to_numpy() + np.bincount(text, cost, len(texts))[places]) / (n_words + 1) for name, cost in zip(TEXT[-2:], costs)]
+        return pa.Table.from_arrays([texts["id"], texts["n_words"], *map(pa.array, (*means, means[0] - means[1]))],
+                                    names=["id", "n_words", "target_loss", "background_loss", "difference"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    costs = f"id {kind}, n_words long, target_loss double, background_loss double"
+    losses = "n_words long, target_loss double, background_loss double"
+    row = f"batch long, place int, id {kind}, {losses}"
     dealt = [df.select(F.lit(None).cast(kind).alias("id") if is_target else F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
-             .mapInArrow(partial(deal, is_target=is_target),
-                         f"part int, wanted boolean, start long, word binary, other binary, text binary, n binary, {costs}")
+             .mapInArrow(partial(deal, is_target=is_target), f"part int, wanted boolean, word binary, other binary, text binary, n binary, {row}")
              for df, is_target in ((target, True), (docs, False))]
-    # Texts without words have a sum of 0.
-    means = [(F.sum(name) / (F.max("n_words") + 1)).alias(name) for name in ("target_loss", "background_loss")]
-    return (dealt[0].union(dealt[1]).groupBy("part").applyInArrow(add_rare, f"start long, {costs}")
-            .groupBy("start").agg(F.first("id", ignorenulls=True).alias(id_col), F.max("n_words").alias("n_words"), *means)
-            .drop("start").withColumn("difference", F.col("target_loss") - F.col("background_loss")))
+    return (dealt[0].union(dealt[1]).groupBy("part").applyInArrow(add_rare, f"text binary, target binary, background binary, {row}")
+            .groupBy("batch").applyInArrow(add_up, f"id {kind}, {losses}, difference double").withColumnRenamed("id", id_col))
