@@ -8,6 +8,8 @@ built from the raw tables in ``folder`` (``raw_stream_tx``, ``raw_batch_tx``,
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import audits, dimensions, histories, identities, reports
@@ -513,6 +515,24 @@ def account_statements(spark: SparkSession, folder: str, as_of=None) -> DataFram
     return histories.account_statements(Warehouse(spark, folder, as_of))
 
 
+def common_purchase_points(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Merchants where unusually many users had paid shortly before their first fraud."""
+    return histories.common_purchase_points(Warehouse(spark, folder, as_of))
+
+
+def tier_revenue_restated(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Monthly revenue by customer tier at payment and today."""
+    return histories.tier_revenue_restated(Warehouse(spark, folder, as_of))
+
+
+def transaction_audit_trail(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Every change of a transaction's values by a later load."""
+    from ledgerline.plans import audit_trail
+
+    w = Warehouse(spark, folder, as_of)
+    return audit_trail.transaction_audit_trail(w.raw("raw_batch_tx"), w.raw("raw_stream_tx"))
+
+
 def user_identity_map(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """The person that each user id of the user files, batch and stream belongs to."""
     w = Warehouse(spark, folder, as_of)
@@ -532,6 +552,18 @@ def successive_warehouse_builds(spark: SparkSession, folder: str, as_of=None) ->
     return successive.run_builds(spark, folder, new_work_folder(spark, "builds"), BUILD_TIMES)
 
 
+def checked_publishing(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Monthly publishing runs from February 2024 to the build time, each with its checks."""
+    import datetime as dt
+
+    from ledgerline.plans import publishing
+    from ledgerline.settings import as_datetime, new_work_folder
+
+    firsts = (dt.datetime(2024 + n // 12, n % 12 + 1, 1) for n in range(1, 12 * 100))
+    times = list(itertools.takewhile(lambda t: t <= as_datetime(as_of), firsts))
+    return publishing.publish_runs(spark, folder, new_work_folder(spark, "publishing"), times)
+
+
 def stream_load_gaps(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Streamed transactions not yet in the raw table, or changed on the way there."""
     from ledgerline.plans import load_gaps

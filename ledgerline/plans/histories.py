@@ -115,3 +115,43 @@ def account_statements(w: Warehouse) -> DataFrame:
     opening = F.when(busy, F.col("closing_balance") - F.col("money_in") - F.col("money_out")).otherwise(F.col("closing_balance"))
     return filled.select("user_id", "currency", F.col("month").alias("month_start"), if_busy("transaction_count", F.lit(0)),
                          opening.cast(SUM_TYPE).alias("opening_balance"), if_busy("money_in", zero), if_busy("money_out", zero), "closing_balance")
+
+
+def common_purchase_points(w: Warehouse) -> DataFrame:
+    """Merchants and months after whose visits unusually many users had their first fraud within 90 days."""
+    x = cross_source_dedup(w).filter("user_id IS NOT NULL AND timestamp IS NOT NULL").select("tx_id", "user_id", "merchant", "timestamp")
+    frauds = fraud_labels(w.raw("disputes")).filter("is_fraud").select("tx_id")
+    first_fraud = x.join(frauds, "tx_id", "left_semi").groupBy("user_id").agg(F.min("timestamp").alias("first_fraud"))
+    # A busy user has one row per merchant and month from here on.
+    visits = written(x.groupBy("user_id", "merchant", F.trunc("timestamp", "month").alias("month_start")).agg(F.min("timestamp").alias("visit"))
+                     .join(first_fraud, "user_id", "left"))
+
+    def counted(rows: DataFrame, keys: list[str], users: str, hits: str) -> DataFrame:
+        wait = micros("first_fraud") - micros("visit")
+        return rows.filter("first_fraud IS NULL OR first_fraud > visit").groupBy(*keys).agg(
+            F.count(F.lit(1)).alias(users), F.count_if(wait <= 90 * DAY).alias(hits))
+
+    anywhere = visits.groupBy("user_id", "month_start").agg(F.min("visit").alias("visit"), F.first("first_fraud").alias("first_fraud"))
+    at_merchants = counted(visits.filter("merchant IS NOT NULL"), ["merchant", "month_start"], "users", "hit_users").filter("hit_users > 0")
+    shares = [F.col(hits).cast("double") / F.col(users) for hits, users in (("hit_users", "users"), ("all_hit_users", "all_users"))]
+    return (at_merchants.join(counted(anywhere, ["month_start"], "all_users", "all_hit_users"), "month_start")
+            .select("merchant", "month_start", "users", "hit_users", "all_users", "all_hit_users",
+                    F.when(F.col("all_hit_users") > 0, shares[0] / shares[1]).alias("lift")))
+
+
+def tier_revenue_restated(w: Warehouse) -> DataFrame:
+    """Monthly revenue by the tier that users had when they paid, and by their tier today."""
+    # A user has at most one version per load of the user files, so all of them fit into one row.
+    version = F.struct(F.col("effective_date").alias("since"), F.col("customer_tier").alias("tier"), "is_current")
+    tiers = w.dim_users_history.groupBy("user_id").agg(F.array_sort(F.collect_list(version)).alias("versions"))
+    x = (w.int_transactions.filter("timestamp IS NOT NULL").select("user_id", "timestamp", "amount")
+         .join(tiers, "user_id", "left"))
+    # The last version that had begun; the first one before that.
+    then = F.coalesce(F.try_element_at(F.filter("versions", lambda v: v.since <= F.col("timestamp")), F.lit(-1)), F.try_element_at("versions", F.lit(1)))
+    now = F.try_element_at(F.filter("versions", lambda v: v.is_current), F.lit(-1))
+
+    def known(version: Column) -> Column:
+        return F.when(version.isNull(), "Unknown").otherwise(version.tier)
+
+    return (x.groupBy(F.trunc("timestamp", "month").alias("month_start"), known(then).alias("tier_then"), known(now).alias("tier_now"))
+            .agg(F.count(F.lit(1)).alias("transaction_count"), F.coalesce(F.sum("amount"), F.lit(0)).cast(SUM_TYPE).alias("total_amount")))

@@ -5,6 +5,7 @@ Each constant compares every transaction with every earlier one of its user or m
 
 from __future__ import annotations
 
+from ledgerline.plans.reference_sql import _tx_hash
 from ledgerline.plans.reports_sql import D38, DISPUTES, XDEDUP, _withx
 
 HISTORY_SQL: dict[str, str] = {
@@ -55,4 +56,44 @@ SELECT s.user_id, s.currency, s.m AS month_start, count(x.m) FILTER (WHERE x.m =
        CAST(coalesce(sum(x.amount), 0) AS {D38}) AS closing_balance
 FROM months s JOIN x ON x.user_id = s.user_id AND x.currency IS NOT DISTINCT FROM s.currency AND x.m <= s.m
 GROUP BY s.user_id, s.currency, s.m"""),
+
+    "common_purchase_points": _withx(f"""{XDEDUP}, {DISPUTES},
+x AS (SELECT user_id, merchant, "timestamp" AS t, CAST(date_trunc('month', "timestamp") AS DATE) AS m FROM xdedup
+      WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL),
+fraud AS (SELECT user_id, min("timestamp") AS f FROM dispute_facts WHERE is_fraud AND user_id IS NOT NULL GROUP BY user_id),
+visits AS (SELECT merchant, m, t, f FROM (SELECT user_id, merchant, m, min(t) AS t FROM x WHERE merchant IS NOT NULL GROUP BY ALL)
+           LEFT JOIN fraud USING (user_id) WHERE f IS NULL OR f > t),
+anywhere AS (SELECT m, t, f FROM (SELECT user_id, m, min(t) AS t FROM x GROUP BY ALL) LEFT JOIN fraud USING (user_id) WHERE f IS NULL OR f > t),
+months AS (SELECT m, count(*) AS n, count(*) FILTER (WHERE f <= t + INTERVAL 90 DAYS) AS hits FROM anywhere GROUP BY m)""", """
+SELECT v.merchant, v.m AS month_start, count(*) AS users, count(*) FILTER (WHERE v.f <= v.t + INTERVAL 90 DAYS) AS hit_users,
+       any_value(a.n) AS all_users, any_value(a.hits) AS all_hit_users,
+       (count(*) FILTER (WHERE v.f <= v.t + INTERVAL 90 DAYS) / count(*)) / nullif(any_value(a.hits) / any_value(a.n), 0) AS lift
+FROM visits v JOIN months a USING (m) GROUP BY v.merchant, v.m HAVING count(*) FILTER (WHERE v.f <= v.t + INTERVAL 90 DAYS) > 0"""),
+
+    "tier_revenue_restated": _withx("""
+firsts AS (SELECT user_id, min(effective_date) AS since FROM dim_users_history GROUP BY user_id)""", f"""
+SELECT CAST(date_trunc('month', t."timestamp") AS DATE) AS month_start,
+       CASE WHEN h.user_id IS NULL THEN 'Unknown' ELSE h.customer_tier END AS tier_then,
+       CASE WHEN u.user_id IS NULL THEN 'Unknown' ELSE u.customer_tier END AS tier_now,
+       count(*) AS transaction_count, CAST(coalesce(sum(t.amount), 0) AS {D38}) AS total_amount
+FROM unified t LEFT JOIN firsts f ON f.user_id = t.user_id
+LEFT JOIN dim_users_history h ON h.user_id = t.user_id AND h.effective_date <= greatest(t."timestamp", f.since)
+  AND (h.end_date IS NULL OR h.end_date > greatest(t."timestamp", f.since))
+LEFT JOIN dim_users u ON u.user_id = t.user_id
+WHERE t."timestamp" IS NOT NULL GROUP BY ALL"""),
+
+    "transaction_audit_trail": _withx(f"""
+loads AS (
+  SELECT tx_id, ingested_at AS load_time, 'batch_csv' AS source_system, source_file, user_id, amount, currency, merchant, category, "timestamp",
+         {_tx_hash('source_file', False)} AS hash_key FROM raw_batch_tx
+  UNION ALL
+  SELECT tx_id, loaded_at, 'streaming_kafka', NULL, user_id, amount, currency, merchant, category, "timestamp",
+         {_tx_hash('ingested_at', True)} FROM raw_stream_tx),
+one AS (SELECT * FROM loads QUALIFY row_number() OVER (PARTITION BY tx_id, load_time, source_system ORDER BY hash_key) = 1),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY load_time, source_system) AS n FROM one)""", " UNION ALL ".join(f"""
+SELECT b.tx_id, b.load_time AS changed_at, b.source_system, '{field}' AS field, {text.format(a='a')} AS old_value, {text.format(a='b')} AS new_value, b.source_file
+FROM numbered a JOIN numbered b ON b.tx_id = a.tx_id AND b.n = a.n + 1 WHERE a."{field}" IS DISTINCT FROM b."{field}" """
+        for field, text in {
+            "user_id": "{a}.user_id", "amount": "CAST({a}.amount AS VARCHAR)", "currency": "{a}.currency", "merchant": "{a}.merchant",
+            "category": "{a}.category", "timestamp": "strftime({a}.\"timestamp\", '%Y-%m-%d %H:%M:%S.%f')"}.items())),
 }

@@ -43,26 +43,40 @@ def _typed_tx(raw: DataFrame) -> list:
     ]
 
 
-def stg_transactions_batch(raw_batch: DataFrame, strip_extension: bool = False) -> DataFrame:
-    """Newest load per tx_id: latest ingested_at (NULL first), then smallest hash_key.
+def hashed_batch(raw_batch: DataFrame) -> DataFrame:
+    """Typed batch rows with their row hash, dealt by tx_id.
 
     Rows are shuffled by tx_id before the row hash is computed: copies of a
     transaction arrive in different loads (files), so a partial top-1 before
     the shuffle would save little, while hashing after it spreads the work
-    over all shuffle partitions even when the input has few splits. The
-    window then reuses that partitioning without a second exchange.
-
-    ``month`` is the third '_'-separated part of the file name, extension
-    included ('06.csv'); ``strip_extension`` drops a trailing '.csv'.
+    over all shuffle partitions even when the input has few splits. A
+    window by tx_id then reuses that partitioning without a second exchange.
     """
     typed = raw_batch.select(
         *_typed_tx(raw_batch),
         F.col("source_file").cast("string").alias("source_file"),
         F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"),
     ).repartition("tx_id")
-    hashed = typed.withColumn(
-        "hash_key", keys.row_hash(typed.schema, TX_COLUMNS + ["source_file"]))
-    winners = latest_per_key(hashed, ["tx_id"], [
+    return typed.withColumn("hash_key", keys.row_hash(typed.schema, TX_COLUMNS + ["source_file"]))
+
+
+def hashed_stream(raw_stream: DataFrame) -> DataFrame:
+    """Typed stream rows with their row hash, dealt by tx_id."""
+    typed = raw_stream.select(
+        *_typed_tx(raw_stream),
+        F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"),
+        F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+    ).repartition("tx_id")
+    return typed.withColumn("hash_key", keys.row_hash(typed.schema, TX_COLUMNS + ["ingested_at"]))
+
+
+def stg_transactions_batch(raw_batch: DataFrame, strip_extension: bool = False) -> DataFrame:
+    """Newest load per tx_id: latest ingested_at (NULL first), then smallest hash_key.
+
+    ``month`` is the third '_'-separated part of the file name, extension
+    included ('06.csv'); ``strip_extension`` drops a trailing '.csv'.
+    """
+    winners = latest_per_key(hashed_batch(raw_batch), ["tx_id"], [
         F.col("ingested_at").desc_nulls_first(), F.col("hash_key").asc()])
     return winners.select(
         *TX_COLUMNS, "source_file", "ingested_at",
@@ -76,14 +90,7 @@ def stg_transactions_batch(raw_batch: DataFrame, strip_extension: bool = False)
 
 def stg_transactions_stream(raw_stream: DataFrame) -> DataFrame:
     """Newest extract per tx_id: latest loaded_at (NULL first), then smallest hash_key."""
-    typed = raw_stream.select(
-        *_typed_tx(raw_stream),
-        F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"),
-        F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
-    ).repartition("tx_id")
-    hashed = typed.withColumn(
-        "hash_key", keys.row_hash(typed.schema, TX_COLUMNS + ["ingested_at"]))
-    winners = latest_per_key(hashed, ["tx_id"], [
+    winners = latest_per_key(hashed_stream(raw_stream), ["tx_id"], [
         F.col("loaded_at").desc_nulls_first(), F.col("hash_key").asc()])
     return winners.select(*TX_COLUMNS, "ingested_at", "loaded_at", "hash_key")
 

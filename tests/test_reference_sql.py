@@ -23,7 +23,7 @@ READS_USER_HISTORY = {
     "volume_by_hour_and_region", "risk_profile_by_merchant_type", "high_risk_geography",
     "registration_cohort_retention",
     "unusual_spending_users", "dim_locations", "dim_user_segments", "user_category_bridge",
-    "quality_report", "referential_integrity_checks"}
+    "quality_report", "referential_integrity_checks", "tier_revenue_restated"}
 ALL_SQL = {**REFERENCE_SQL, **REPORT_SQL, **HISTORY_SQL, **LANDING_SQL, **TOPIC_SQL, **REPLAY_SQL, **CSV_SQL, "stream_load_gaps": LOAD_GAPS_SQL}
 
 
