@@ -18,8 +18,8 @@ one centre. Members that this leaves in different classes are then compared with
 each other, unless a link is ruled out: by their distances from the centre (the
 distance is a metric), by the shingles that only one of them has, or by signatures
 that differ by more than four standard deviations. So a bucket of
-thousands of near copies takes about one comparison per member, and no link found
-by the bands is lost.
+thousands of near copies takes about one comparison per member. The bound on signatures
+loses up to 7 in 100,000 links of similarity 0.8 between such members.
 """
 
 from __future__ import annotations
