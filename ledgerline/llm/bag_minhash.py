@@ -14,12 +14,12 @@ horizon by which every place is filled, and most shingles draw a single number.
 
 Signatures are cut into bands, texts with an equal band meet in a bucket, and
 every link is verified on the whole bags. In a bucket, members are compared with
-one centre. Members that this leaves in different classes are then compared with
-each other, unless a link is ruled out: by their distances from the centre (the
-distance is a metric), by the shingles that only one of them has, or by signatures
-that differ by more than four standard deviations. So a bucket of
-thousands of near copies takes about one comparison per member. The bound on signatures
-loses up to 7 in 100,000 links of similarity 0.8 between such members.
+one centre. Members that this leaves in different classes may still be linked. A
+member is then described by its edits, the shingles in which it differs from the
+centre. Two members of which one isn't linked to the centre are only as similar as
+a link asks for if they have many edits in common, so a pair is compared only if it
+shares one of its rarest edits. No link in a bucket is lost by that, and a bucket of
+thousands of near copies takes about one comparison per member.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import broadcast_if_small, saved
@@ -96,15 +96,14 @@ def bag_similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.nda
 
 
 def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int, bands: int, rows: int) -> DataFrame:
-    """Per row: id, a key of its word sequence, its number of shingles, one hash per band (none for an
-    empty text), and the last byte of every value of the signature."""
+    """Per row: id, a key of its word sequence, and one hash per band (none for an empty text)."""
     bags = BagMinHash(bands * rows)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salt, hasher = mix(np.arange(bands, dtype=np.uint64)), WordHasher()
         for batch in batches:
             hashes, ends = hasher.words(batch.column(1))
-            keys, found, places = [], [], []
+            keys, found = [], []
             for start, end in zip(ends[:-1], ends[1:]):
                 text = hashes[start:end]
                 spots = mix(np.arange(len(text), dtype=np.uint64))
@@ -112,20 +111,23 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int, bands: in
                                       mix(text ^ spots).sum(dtype=np.uint64)], dtype=np.uint64).tobytes())
                 if not len(text):
                     found.append([])
-                    places.append(b"")
                     continue
                 signature = bags.signature(*np.unique(shingle_hashes(text, words), return_counts=True)).reshape(bands, rows)
-                places.append((signature & np.uint64(0xFF)).astype(np.uint8).tobytes())
                 band = salt
                 for i in range(rows):
                     band = mix(band ^ signature[:, i])
                 found.append(band.view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary()),
-                                              pa.array(np.maximum(np.diff(ends) - words + 1, 1)), pa.array(found, pa.list_(pa.int64())), pa.array(places, pa.binary())],
-                                             names=["id", "text_key", "shingles", "bands", "places"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary()), pa.array(found, pa.list_(pa.int64()))],
+                                             names=["id", "text_key", "bands"])
 
     rows_in = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows_in.mapInArrow(sketch, f"id {rows_in.schema['id'].dataType.simpleString()}, text_key binary, shingles long, bands array<long>, places binary")
+    return rows_in.mapInArrow(sketch, f"id {rows_in.schema['id'].dataType.simpleString()}, text_key binary, bands array<long>")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    return (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+            .select("a", "b", "text_a", "text_b"))
 
 
 def _similarities(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
@@ -144,29 +146,64 @@ def _similarities(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())],
                                              names=["a", "b", "similarity"])
 
-    both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b"))
     kind = pairs.schema["a"].dataType.simpleString()
-    return both.mapInArrow(compare, f"a {kind}, b {kind}, similarity double")
+    return _with_texts(pairs, texts).mapInArrow(compare, f"a {kind}, b {kind}, similarity double")
+
+
+def _occurrences(shingles: np.ndarray) -> np.ndarray:
+    """A bag as a set: the first, second, ... occurrence of a shingle are elements of their own."""
+    found, counts = np.unique(shingles, return_counts=True)
+    nth = np.arange(len(shingles)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.sort(mix(np.repeat(found, counts) ^ mix(nth.astype(np.uint64))))
+
 
+def _edits(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """What tells each text ``a`` from its centre ``b``: ``edits`` (elements that only one of them has), and both sizes.
 
-def _own_shingles(texts: DataFrame, words: int) -> DataFrame:
-    """How many shingles (``own``) of each text occur in no other one of these texts. Texts without any are left out."""
+    Equal edits of two texts are equal numbers only if they have the centre's text in common.
+    """
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            hashes, ends = hasher.words(batch.column(1))
-            for i, node in enumerate(batch.column(0)):
-                found, counts = np.unique(shingle_hashes(hashes[ends[i]:ends[i + 1]], words), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.repeat(node, len(found)), pa.array(found.view(np.int64)), pa.array(counts)],
-                                                 names=["node", "shingle", "n"])
+            (left, left_ends), (right, right_ends) = hasher.words(batch.column(2)), hasher.words(batch.column(3))
+            edits, sizes = [], []
+            for i in range(batch.num_rows):
+                own, centre = (_occurrences(shingle_hashes(h[ends[i]:ends[i + 1]], words)) for h, ends in ((left, left_ends), (right, right_ends)))
+                edits.append(mix(np.setxor1d(own, centre, assume_unique=True) ^ mix(centre).sum(dtype=np.uint64)).view(np.int64))
+                sizes.append((len(own), len(centre)))
+            own, centre = zip(*sizes) if sizes else ((), ())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(edits, pa.list_(pa.int64())), pa.array(own, pa.int64()), pa.array(centre, pa.int64())],
+                                             names=["node", "edits", "size", "centre_size"])
 
-    kind = texts.schema["node"].dataType.simpleString()
-    return (texts.select("node", "text").mapInArrow(split, f"node {kind}, shingle long, n long")
-            .groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("node").alias("node"), F.sum("n").alias("n"))
-            .filter("texts = 1").groupBy("node").agg(F.sum("n").alias("own")))
+    kind = pairs.schema["a"].dataType.simpleString()
+    return _with_texts(pairs, texts).mapInArrow(compare, f"node {kind}, edits array<long>, size long, centre_size long")
+
+
+def _pairs_by_edits(edits: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts with different ``label`` that can be linked, given their edits of a centre.
+
+    With s and d for a text's numbers of elements and edits, a link of two texts needs
+    at least (d1 - r * s1 + d2 - r * s2) / 2 common edits, where r = (1 - threshold) / (1 + threshold).
+    Texts put their edits in one order, the rarest first. The first edit that two texts have in
+    common tells how many more there can be: those that follow it in the shorter list.
+    """
+    ratio = (1 - threshold) / (1 + threshold)
+    listed = saved(edits.withColumn("version", F.monotonically_increasing_id())
+                   .select("version", "node", "label", (F.size("edits") - ratio * F.col("size")).alias("far"),
+                           (ratio * F.col("centre_size")).alias("reach"), F.explode("edits").alias("edit")))
+    common = listed.groupBy("edit").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+    order = Window.partitionBy("version").orderBy("texts", "edit").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    ranked = listed.join(common, "edit").withColumn("following", F.count(F.lit(1)).over(order)).drop("texts")
+    slack = 1e-6
+    # One text of each pair isn't linked to the centre: that with more edits for its size.
+    ranked = saved(ranked.filter(F.col("following") >= (F.col("far") - F.col("reach")) / 2 - slack))
+    near = ranked.filter(F.col("following") >= F.greatest("far", (F.col("far") + F.col("reach")) / 2) - slack)
+    apart = ranked.filter(F.col("far") > F.col("reach") - slack).select("edit", *[F.col(c).alias(f"{c}_b") for c in ("node", "label", "far", "following")])
+    return (near.join(apart, "edit")
+            .filter((F.col("label") != F.col("label_b")) & (F.col("far") <= F.col("far_b"))
+                    & (F.least("following", "following_b") >= (F.col("far") + F.col("far_b")) / 2 - slack))
+            .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct())
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -204,8 +241,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sketches = saved(_sketches(docs, id_col, text_col, words, bands, rows))
     known = sketches.filter("id IS NOT NULL")
     # Texts with the same words are one node, named by the smallest id.
-    nodes = known.groupBy("text_key").agg(F.min("id").alias("node"), F.first("bands").alias("bands"), F.first("shingles").alias("shingles"),
-                                         F.first("places").alias("places"))
+    nodes = known.groupBy("text_key").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
     in_bucket = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = in_bucket.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     members = saved(in_bucket.join(shared, "bucket"))
@@ -222,31 +258,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     checked = saved(_similarities(first_pairs, texts, words).groupBy("a", "b").agg(F.max("similarity").alias("similarity")))
     links = checked.filter(F.col("similarity") >= threshold)
     labels = connected(links)
-    # What is left: members of one bucket in different classes, at distances from the centre that allow a link.
-    apart = saved(placed.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-                  .join(checked.select(F.col("a").alias("node"), F.col("b").alias("centre"), "similarity"), ["node", "centre"], "left")
-                  .filter("node != centre")
-                  .select("bucket", "node", "label", "similarity"))
-    mixed = apart.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("bucket")
-    rest = saved(apart.join(mixed, "bucket"))
-    crowd = saved(rest.select("node").distinct())
-    own = _own_shingles(texts.join(broadcast_if_small(crowd), "node", "left_semi"), words)
-    # Shingles that another text can share, at most.
-    open_to_others = (nodes.select("node", "shingles", "bands", "places").join(own, "node", "left")
-                      .select("node", "shingles", "bands", F.split(F.hex("places"), "(?<=\\G..)").alias("places"), (F.col("shingles") - F.coalesce("own", F.lit(0))).alias("common")))
-    rest = saved(rest.join(open_to_others, "node").filter(F.col("common") >= threshold * F.col("shingles")))
-    other = rest.select("bucket", *[F.col(c).alias(f"{c}_b") for c in rest.columns if c != "bucket"])
-    overlap = F.least("common", "common_b")
-    # A pair is looked at in the first bucket that it shares.
-    first_shared = F.element_at("bands", F.array_position(F.zip_with("bands", "bands_b", lambda a, b: a == b), True).cast("int"))
-    alike = F.size(F.filter(F.zip_with("places", "places_b", lambda a, b: a == b), lambda same: same))
-    enough = bands * rows * threshold - 4 * math.sqrt(bands * rows * threshold * (1 - threshold))
-    second_pairs = (rest.join(other, "bucket")
-                    .filter((F.col("label") != F.col("label_b")) & (F.col("node") < F.col("node_b"))
-                            & (F.abs(F.col("similarity") - F.col("similarity_b")) <= 1 - threshold + 1e-9)
-                            & (overlap >= threshold * (F.col("shingles") + F.col("shingles_b") - overlap))
-                            & (first_shared == F.col("bucket")) & (alike >= enough))
-                    .select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
+    # What is left: members around one centre in different classes.
+    apart = saved(first_pairs.join(labels.withColumnRenamed("node", "a"), "a", "left").withColumn("label", F.coalesce("label", "a")))
+    mixed = apart.groupBy("b").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("b")
+    edits = _edits(apart.join(mixed, "b").select("a", "b"), texts, words)
+    second_pairs = saved(_pairs_by_edits(edits.join(apart.select(F.col("a").alias("node"), "label").distinct(), "node"), threshold))
     more = saved(_similarities(second_pairs, texts, words).filter(F.col("similarity") >= threshold).select("a", "b").distinct())
     if not more.isEmpty():
         labels = connected(links.select("a", "b").union(more))

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,31 @@ def test_near_copies(spark, near_rows):
     assert sorted(r.doc_id for r in bag_minhash.drop_near_copies(docs(spark, near_rows)).collect()) == [10, 13, 14, 15, 17, 19]
 
 
+def test_edited_copies_are_compared_only_if_they_share_edits(spark, monkeypatch):
+    import numpy as np
+
+    # Made-up copies of one text with one or four of 200 possible edits each. With four, they are too far from the original to be linked to it.
+    random, hasher, rows = np.random.default_rng(5), bag_minhash.WordHasher(), []
+    for i in range(200):
+        words = [f"word{n}" for n in range(150)]
+        for at in random.choice(25, (1, 4)[i % 2] if i else 0, replace=False):
+            words[6 * at] = f"edit{random.integers(8)}"
+        rows.append((i, " ".join(words), "s"))
+    hashes, ends = hasher.words(pa.array([text for _, text, _ in rows]))
+    bags = [np.unique(bag_minhash.shingle_hashes(hashes[a:b], 5), return_counts=True) for a, b in zip(ends, ends[1:])]
+    classes = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if bag_minhash.bag_similarity(bags[a], bags[b]) >= 0.8:
+                low, high = sorted((classes[a], classes[b]))
+                classes = [low if c == high else c for c in classes]
+    compared, similarities = [], bag_minhash._similarities
+    monkeypatch.setattr(bag_minhash, "_similarities", lambda pairs, *rest: compared.append(pairs.count()) or similarities(pairs, *rest))
+    got = {r.doc_id: r.class_id for r in bag_minhash.near_copies(docs(spark, rows)).collect()}
+    assert got == dict(enumerate(classes)) and 1 < len(set(classes)) < 100
+    assert compared[1] < 3 * len(rows)
+
+
 def test_signatures_agree_as_often_as_bags_overlap():
     import numpy as np
 
