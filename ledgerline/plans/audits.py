@@ -146,7 +146,8 @@ def quality_report(w: Warehouse, tables: dict[str, DataFrame] | None = None) ->
 
 
 def referential_integrity_checks(w: Warehouse) -> DataFrame:
-    w.share("int_transactions", "dim_users")
+    # The core table and three dimensions are made from the unified staging.
+    w.share("stg_transactions_unified", "dim_users")
     k = w.keyed_transactions
     pairs = [("user_key", "user_id"), ("merchant_key", "merchant"), ("category_key", "category"),
              ("currency_key", "currency"), ("date_key", "timestamp")]

@@ -11,27 +11,36 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.plans import core, dimensions, facts, staging
-from ledgerline.settings import as_datetime, prepare_session, shared_folder
+from ledgerline.settings import as_datetime, prepare_session, written
 from ledgerline.sources.tables import read_table
 
+# Largest number of rows of a dimension that is sent to every task.
+BROADCAST_ROWS = 100_000
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, folder: str, as_of=None):
         self.spark = prepare_session(spark)
         self.folder = folder
         self.as_of = as_datetime(as_of)
+        self.stored: set[str] = set()
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
     def share(self, *names: str) -> "Warehouse":
-        """Write the named layers once (a reliable checkpoint in the shared
-        folder) so that a job reading them many times does not recompute them."""
-        shared_folder(self.spark)
+        """Write the named layers once, as Parquet in the shared folder, so that a
+        job reading them many times does not recompute them.
+
+        Unlike a checkpoint, later reads take only the columns they need, and large
+        files are split over tasks.
+        """
         for name in names:
-            self.__dict__[name] = getattr(self, name).checkpoint()
+            self.__dict__[name] = written(getattr(self, name))
+            self.stored.add(name)
         return self
 
     # staging
@@ -99,11 +108,24 @@ class Warehouse:
         one exchange for them. For these the staging is written once instead of
         reading and shuffling the raw tables again for each.
         """
-        if {"merchant", "category", "currency"} & set(dimensions) and "int_transactions" not in self.__dict__:
+        given = "int_transactions" in self.__dict__ or "stg_transactions_unified" in self.stored
+        if {"merchant", "category", "currency"} & set(dimensions) and not given:
             self.share("stg_transactions_unified")
         tables = {"user": "dim_users", "merchant": "dim_merchants", "category": "dim_categories",
                   "currency": "dim_currencies", "date": "dim_dates"}
-        return facts.attach_keys(self.int_transactions, {name: getattr(self, tables[name]) for name in dimensions})
+        return facts.attach_keys(self.int_transactions, {
+            name: self._small(tables[name]) if name in ("category", "currency") else getattr(self, tables[name]) for name in dimensions})
+
+    def _small(self, name: str) -> DataFrame:
+        """A dimension to be sent to all tasks, if it is as small as expected.
+
+        Most transactions have the same few currencies and categories, so a
+        shuffle by them would put most rows into one task.
+        """
+        if name not in self.stored:
+            self.share(name)
+        table = getattr(self, name)
+        return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
 
     @cached_property
     def keyed_transactions(self) -> DataFrame:

@@ -61,3 +61,8 @@ def test_the_top_k_report_is_the_only_global_ordering(spark, sf_dir):
 def test_reports_look_up_only_the_keys_they_use(spark, sf_dir):
     plan = jobs.segment_category_revenue(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "category_key" in plan and "merchant_key" not in plan and "date_key" not in plan
+
+
+def test_facts_are_not_dealt_by_currency_or_category(spark, sf_dir):
+    plan = _plan(jobs.referential_integrity_checks(spark, sf_dir))
+    assert "hashpartitioning(currency" not in plan and "hashpartitioning(category" not in plan
