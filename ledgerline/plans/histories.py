@@ -37,31 +37,28 @@ def _value(moment: str, value: str) -> Column:
 
 def fraud_history_features(w: Warehouse) -> DataFrame:
     """What was known about user and merchant before each transaction, with the reviewed label."""
-    x = written(cross_source_dedup(w).select("tx_id", "user_id", "merchant", "amount", "timestamp"))
-    moments = _at_moments(x, "user_id", ["tx_id"], "timestamp", {"now": 0, "day": 1, "month": 30})
-    before = totals_before(_payments(x), moments, "user_id", PAYMENT_VALUES)
-    amounts = _value("now", "n_amounts") - _value("month", "n_amounts")
-    spent = (_value("now", "total") - _value("month", "total")).cast("double")
-    by_user = before.groupBy("tx_id").agg(
-        (_value("now", "n") - _value("day", "n")).alias("user_count_24h"),
-        F.when(amounts > 0, spent / amounts).alias("user_avg_amount_30d"),
-        F.floor((_value("now", "at") - _value("now", "last_at")) / 1_000_000).alias("seconds_since_last"))
-
-    # A merchant is new to a user up to the first payment there. Stored, so that a join with a busy pair can be split.
-    first = written(x.filter("user_id IS NOT NULL AND merchant IS NOT NULL AND timestamp IS NOT NULL")
-                    .groupBy("user_id", "merchant").agg(F.min("timestamp").alias("first_payment")))
-
     disputes = w.raw("disputes")
-    reports = (disputes.select("tx_id", micros("reported_at").alias("at"), F.lit(1).alias("n"))
-               .join(x.select("tx_id", "merchant"), "tx_id"))
-    at_merchant = _at_moments(x, "merchant", ["tx_id"], "timestamp", {"now": 0, "quarter": 90})
-    by_merchant = (totals_before(reports, at_merchant, "merchant", ["n"]).groupBy("tx_id")
-                   .agg((_value("now", "n") - _value("quarter", "n")).alias("merchant_reports_90d")))
+    reported = disputes.groupBy("tx_id").agg(F.collect_list(micros("reported_at")).alias("reported"))
+    # Both are joined while the transactions are still dealt by tx_id.
+    x = written(cross_source_dedup(w).select("tx_id", "user_id", "merchant", "amount", micros("timestamp").alias("at"))
+                .join(fraud_labels(disputes).select("tx_id", "is_fraud"), "tx_id", "left").join(reported, "tx_id", "left"))
+
+    payments = x.select("tx_id", "user_id", "at", F.lit(1).alias("n"), F.coalesce("amount", F.lit(0)).alias("total"),
+                        F.col("amount").isNotNull().cast("int").alias("n_amounts"))
+    by_user = totals_before(None, payments, "user_id", [], recent={
+        "user_count_24h": ("n", DAY), "spent": ("total", 30 * DAY), "amounts": ("n_amounts", 30 * DAY)}).select(
+        "tx_id", "user_count_24h", F.when(F.col("amounts") > 0, F.col("spent").cast("double") / F.col("amounts")).alias("user_avg_amount_30d"),
+        F.floor((F.col("at") - F.col("last_at")) / 1_000_000).alias("seconds_since_last"))
+
+    by_pair = totals_before(None, x.select("tx_id", "user_id", "merchant", "at"), ["user_id", "merchant"], []).select(
+        "tx_id", F.col("last_at").isNull().alias("new_merchant"))
+
+    reports = x.select("merchant", F.explode("reported").alias("at"), F.lit(1).alias("n"))
+    by_merchant = totals_before(reports, x.select("tx_id", "merchant", "at"), "merchant", [],
+                                recent={"merchant_reports_90d": ("n", 90 * DAY)}).select("tx_id", "merchant_reports_90d")
 
-    return (x.join(first, ["user_id", "merchant"], "left").join(by_user, "tx_id", "left").join(by_merchant, "tx_id", "left")
-            .join(fraud_labels(disputes).select("tx_id", "is_fraud"), "tx_id", "left")
-            .select("tx_id", "user_count_24h", "user_avg_amount_30d", "seconds_since_last",
-                    (F.col("first_payment") >= F.col("timestamp")).alias("new_merchant"), "merchant_reports_90d", "is_fraud"))
+    return (x.select("tx_id", "is_fraud").join(by_user, "tx_id", "left").join(by_pair, "tx_id", "left").join(by_merchant, "tx_id", "left")
+            .select("tx_id", "user_count_24h", "user_avg_amount_30d", "seconds_since_last", "new_merchant", "merchant_reports_90d", "is_fraud"))
 
 
 def tier_changes(raw_users: DataFrame) -> DataFrame:
@@ -76,8 +73,8 @@ def tier_changes(raw_users: DataFrame) -> DataFrame:
 def tier_change_impact(w: Warehouse) -> DataFrame:
     """Spending in the 90 days before and after users moved to another tier, per pair of tiers."""
     changes = written(tier_changes(w.raw("raw_users")).filter(F.col("changed_at") <= ts_literal(w.as_of) - F.expr("INTERVAL 90 DAYS")))
-    x = (cross_source_dedup(w).select("user_id", "timestamp", "amount").filter("amount IS NOT NULL")
-         .join(changes.select("user_id").distinct(), "user_id", "left_semi"))
+    x = written(cross_source_dedup(w).select("user_id", "timestamp", "amount").filter("amount IS NOT NULL")
+                .join(changes.select("user_id").distinct(), "user_id", "left_semi"))
     moments = _at_moments(changes, "user_id", ["changed_at", "from_tier", "to_tier"], "changed_at", {"before": 90, "change": 0, "after": -90})
     totals = totals_before(_payments(x), moments, "user_id", PAYMENT_VALUES)
     each = totals.groupBy("user_id", "changed_at", "from_tier", "to_tier").agg(
