@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 _RANK = "__rank"
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str | Column], order: list[Column]) -> DataFrame:
     """One row per ``keys``: the first row under ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)

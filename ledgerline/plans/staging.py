@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,13 +72,13 @@ def hashed_stream(raw_stream: DataFrame) -> DataFrame:
     return typed.withColumn("hash_key", keys.row_hash(typed.schema, TX_COLUMNS + ["ingested_at"]))
 
 
-def stg_transactions_batch(raw_batch: DataFrame, strip_extension: bool = False) -> DataFrame:
-    """Newest load per tx_id: latest ingested_at (NULL first), then smallest hash_key.
+def stg_transactions_batch(raw_batch: DataFrame, strip_extension: bool = False, per: Sequence[Column] = ()) -> DataFrame:
+    """Newest load per tx_id (and ``per``): latest ingested_at (NULL first), then smallest hash_key.
 
     ``month`` is the third '_'-separated part of the file name, extension
     included ('06.csv'); ``strip_extension`` drops a trailing '.csv'.
     """
-    winners = latest_per_key(hashed_batch(raw_batch), ["tx_id"], [
+    winners = latest_per_key(hashed_batch(raw_batch), ["tx_id", *per], [
         F.col("ingested_at").desc_nulls_first(), F.col("hash_key").asc()])
     return winners.select(
         *TX_COLUMNS, "source_file", "ingested_at",
@@ -88,9 +90,9 @@ def stg_transactions_batch(raw_batch: DataFrame, strip_extension: bool = False)
     )
 
 
-def stg_transactions_stream(raw_stream: DataFrame) -> DataFrame:
-    """Newest extract per tx_id: latest loaded_at (NULL first), then smallest hash_key."""
-    winners = latest_per_key(hashed_stream(raw_stream), ["tx_id"], [
+def stg_transactions_stream(raw_stream: DataFrame, per: Sequence[Column] = ()) -> DataFrame:
+    """Newest extract per tx_id (and ``per``): latest loaded_at (NULL first), then smallest hash_key."""
+    winners = latest_per_key(hashed_stream(raw_stream), ["tx_id", *per], [
         F.col("loaded_at").desc_nulls_first(), F.col("hash_key").asc()])
     return winners.select(*TX_COLUMNS, "ingested_at", "loaded_at", "hash_key")
 

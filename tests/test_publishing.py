@@ -2,12 +2,15 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import duckdb
 import pytest
 
-from ledgerline.plans.publishing import FAULTY_SHARE, CheckedPublishing
+from ledgerline.plans.publishing import FAULTY_SHARE, CheckedPublishing, publish_runs
 from ledgerline.plans.reference_sql import UNIFIED_CTE
+from ledgerline.plans.warehouse import Warehouse
+from ledgerline.sources.tables import RAW_SCHEMAS, create_if_missing
 
 TIMES = [dt.datetime(2024, 6, 1), dt.datetime(2025, 3, 1), dt.datetime(2025, 4, 1), dt.datetime(2026, 9, 1), dt.datetime(2027, 2, 1)]
 
@@ -46,3 +49,23 @@ def test_runs_match_a_plain_replay_and_survive_a_stop(spark, request, which, tmp
     assert publishing.live().count() == sum(r[-1] for r in got[-2:])
     # A finished run does nothing again.
     assert sorted(map(tuple, publishing.run(TIMES[-1]).collect())) == got[-2:]
+
+
+def test_runs_in_a_row_read_the_raw_tables_once(spark, tmp_path, monkeypatch):
+    raw, out, first = str(tmp_path / "raw"), str(tmp_path / "out"), dt.datetime(2024, 1, 1)
+    # Made up for the test: month of the load, tx_id and amount. Content comes back unchanged, changes, and changes back.
+    loads = [(1, "same", 1), (3, "same", 1), (1, "back", 1), (2, "back", 2), (3, "back", 1), (2, "mended", None), (3, "mended", 5), (4, "faulty", None)]
+    rows = [(tx, "u", None if amount is None else Decimal(amount), "USD", "m", "c", first, first, dt.datetime(2024, month, 10)) for month, tx, amount in loads]
+    spark.createDataFrame(rows, RAW_SCHEMAS["raw_stream_tx"]).write.parquet(f"{raw}/raw_stream_tx.parquet")
+    create_if_missing(spark, raw, "raw_batch_tx")
+    read, reads = Warehouse.raw, []
+    monkeypatch.setattr(Warehouse, "raw", lambda self, name: reads.append(name) or read(self, name))
+
+    times = [dt.datetime(2024, month, 1) for month in range(2, 7)]
+    publish_runs(spark, raw, out, times[:2])
+    report = publish_runs(spark, raw, out, times)
+    got = [tuple(r)[2:] for r in report.filter("source_system = 'streaming_kafka'").orderBy("run_at").collect()]
+    assert got == [(2, 0, True, 2), (2, 1, False, 2), (1, 0, True, 3), (1, 1, False, 3), (1, 1, False, 3)]
+    assert sorted(r.tx_id for r in CheckedPublishing(spark, raw, out).live().collect()) == ["back", "mended", "same"]
+    # Each call reads both tables for their columns and for the staging, whatever the number of runs.
+    assert len(reads) <= 2 * 4 + 2
